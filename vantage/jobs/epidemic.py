@@ -9,9 +9,11 @@ the functions of :mod:`vantage.plans.epidemic` directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vantage.plans import epidemic as plan
 from vantage.session import new_work_dir
+from vantage.sources.sinks import write_table
 from vantage.sources.tables import read_table
 
 # Default parameters: a location to report on, a wildcard over location
@@ -132,3 +134,46 @@ def feed_infected_series(spark: SparkSession, root: str, locations=DASHBOARD_LOC
 
 def feed_before_after(spark: SparkSession, root: str, locations=DASHBOARD_LOCATIONS) -> DataFrame:
     return plan.before_after_feed(_deaths(spark, root), _vaccinations(spark, root), locations)
+
+
+def run_dashboard_refresh(
+    spark: SparkSession,
+    deaths_path: str,
+    vaccinations_path: str,
+    out_dir: str,
+    locations=DASHBOARD_LOCATIONS,
+) -> DataFrame:
+    """The whole dashboard job: from the two daily feeds, write the five dashboard data sets.
+
+    Writes ``continent_deaths``, ``infection_map``, ``vaccinated_series``,
+    ``infected_series`` and ``before_after`` as Parquet under ``out_dir`` and
+    returns ``(dataset, rows, path)`` read back from what was written.
+    """
+    deaths = spark.read.parquet(deaths_path)
+    vaccinations = spark.read.parquet(vaccinations_path)
+    out = out_dir.rstrip("/")
+    datasets = {
+        "continent_deaths": plan.continent_deaths(deaths),
+        "infection_map": plan.infection_map(deaths),
+        "vaccinated_series": plan.vaccinated_series(deaths, vaccinations, locations),
+        "infected_series": plan.infected_series(deaths, locations),
+        "before_after": plan.before_after_feed(deaths, vaccinations, locations),
+    }
+    summary = None
+    for name, df in datasets.items():
+        path = write_table(df, f"{out}/{name}")
+        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("dataset"), "rows", F.lit(path).alias("path")
+        )
+        summary = counted if summary is None else summary.unionByName(counted)
+    return summary
+
+
+def covid_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    base = root.rstrip("/")
+    return run_dashboard_refresh(
+        spark,
+        f"{base}/covid_deaths.parquet",
+        f"{base}/covid_vaccinations.parquet",
+        new_work_dir(spark, "dashboard"),
+    )

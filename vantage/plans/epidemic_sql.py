@@ -232,3 +232,7 @@ SELECT location,
 FROM ({COVID_DAILY_LATEST_SQL}) t
 GROUP BY location
 """
+
+COVID_DEATHS_ROWS_SQL = "SELECT * FROM covid_deaths"
+
+COVID_VACCINATIONS_ROWS_SQL = "SELECT * FROM covid_vaccinations"

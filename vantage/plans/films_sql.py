@@ -155,3 +155,5 @@ SELECT point, x, fit,
        CASE WHEN n > 2 AND sxx <> 0 THEN fit + 1.959964 * se END AS upper
 FROM f
 """
+
+MOVIES_ROWS_SQL = "SELECT * FROM movies"

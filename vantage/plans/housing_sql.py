@@ -116,3 +116,5 @@ SELECT UniqueID, ParcelID, LandUse, SalePrice, LegalReference, SoldAsVacant, Own
 FROM numbered
 WHERE row_num = 1
 """
+
+HOUSING_SALES_ROWS_SQL = "SELECT * FROM housing_sales"

@@ -36,6 +36,8 @@ def _reader(spark: SparkSession, schema: T.StructType, multiline: bool):
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", DATE_FORMAT)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -60,7 +62,8 @@ def read_csv_typed(
     ``true``/``false``).  A row goes to the quarantine, with its file, raw line
     when the parser kept it, and a reason, when it has the wrong number of
     fields or a value that does not parse, when a ``required`` column is
-    NULL, or when its ``unique`` key is shared with another row.
+    NULL, or when its ``unique`` key is shared with another row; ``parsed``
+    keeps whatever fields of it did parse.
 
     ``multiline`` allows line breaks inside quoted text, at the cost of one
     task per file.
@@ -108,7 +111,10 @@ def read_csv_typed(
 
     rows = checked.filter(F.col("_reason").isNull()).select(*[f.name for f in schema.fields])
     quarantine = checked.filter(F.col("_reason").isNotNull()).select(
-        F.col("_file").alias("file"), F.col(CORRUPT).alias("line"), F.col("_reason").alias("reason")
+        F.col("_file").alias("file"),
+        F.col(CORRUPT).alias("line"),
+        F.col("_reason").alias("reason"),
+        F.struct(*[f.name for f in schema.fields]).alias("parsed"),
     )
     return LoadResult(rows=rows, quarantine=quarantine)
 
