@@ -44,12 +44,14 @@ def schema_profile(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column_name string, position int, data_type string")
 
 
-def approx_cardinality(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def approx_cardinality(df: DataFrame, cols: Sequence[str] | None = None, lg_config_k: int = 14) -> DataFrame:
     """Estimated number of distinct non-NULL values per column → ``(column_name, approx_distinct)``.
 
-    A HyperLogLog++ sketch per column, merged across tasks, so the memory used
-    does not grow with the data; ``rsd`` is the relative standard deviation.
+    One HyperLogLog sketch per column (``2**lg_config_k`` buckets, about
+    ``1.04 / sqrt(2**lg_config_k)`` relative standard error, 0.8% at the
+    default), built in each task and merged, so memory does not grow with the
+    data.  Small columns are counted exactly by the sketch's list mode.
     """
     cols = list(cols) if cols is not None else text_columns(df)
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(c) for c in cols])
     return wide.unpivot([], cols, "column_name", "approx_distinct")

@@ -37,26 +37,32 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    # Rows are keyed by the pair's index (an int hashes faster than two names);
+    # the names are looked up after the aggregation, on one row per pair.
     expanded = df.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(a).alias("feature_x"),
-                        F.lit(b).alias("feature_y"),
-                        _double(a).alias("x"),
-                        _double(b).alias("y"),
-                    )
-                    for a, b in pairs
+                    F.struct(F.lit(k).alias("pair"), _double(a).alias("x"), _double(b).alias("y"))
+                    for k, (a, b) in enumerate(pairs)
                 ]
             )
         )
     )
-    moments = expanded.groupBy("feature_x", "feature_y").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
+    moments = (
+        expanded.groupBy("pair")
+        .agg(
+            F.regr_count("y", "x").alias("n"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+            F.regr_sxy("y", "x").alias("sxy"),
+        )
+        .withColumns(
+            {
+                "feature_x": F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("pair") + 1),
+                "feature_y": F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("pair") + 1),
+            }
+        )
     )
     raw_r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
     # least/greatest skip NULLs, so the clamp to [-1, 1] is spelled out.
