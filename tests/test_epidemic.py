@@ -39,6 +39,7 @@ CASES = [
     (jobs.vaccination_reporting_gaps, sql.VACCINATION_REPORTING_GAPS_SQL, []),
     (jobs.covid_daily_latest, sql.COVID_DAILY_LATEST_SQL, []),
     (jobs.cumulative_count_audit, sql.CUMULATIVE_COUNT_AUDIT_SQL, []),
+    (jobs.continent_death_totals, sql.CONTINENT_DEATH_TOTALS_SQL, ["CountryDeathSum"]),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (jobs.housing_duplicate_audit, sql.HOUSING_DUPLICATE_AUDIT_SQL, ["ParcelID", "PropertyAddress"]),
     (jobs.housing_deduplicate, sql.HOUSING_DEDUPLICATE_SQL, []),
     (jobs.housing_clean, sql.HOUSING_CLEAN_SQL, []),
+    (jobs.housing_owner_split_differences, sql.HOUSING_OWNER_SPLIT_DIFFERENCES_SQL, []),
 ]
 
 

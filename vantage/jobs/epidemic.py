@@ -177,3 +177,7 @@ def covid_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
         f"{base}/covid_vaccinations.parquet",
         new_work_dir(spark, "dashboard"),
     )
+
+
+def continent_death_totals(spark: SparkSession, root: str) -> DataFrame:
+    return plan.continent_death_totals(_deaths(spark, root))

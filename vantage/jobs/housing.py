@@ -74,3 +74,7 @@ def run_housing_clean(spark: SparkSession, input_path: str, output_path: str) ->
 
 def housing_clean(spark: SparkSession, root: str) -> DataFrame:
     return run_housing_clean(spark, f"{root.rstrip('/')}/housing_sales.parquet", new_work_dir(spark, "housing_clean"))
+
+
+def housing_owner_split_differences(spark: SparkSession, root: str) -> DataFrame:
+    return plan.owner_split_differences(_sales(spark, root))

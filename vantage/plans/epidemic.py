@@ -390,3 +390,23 @@ def cumulative_count_audit(deaths: DataFrame) -> DataFrame:
             F.max("total_deaths").alias("max_total_deaths"),
         )
     )
+
+
+def continent_death_totals(deaths: DataFrame) -> DataFrame:
+    """Per continent: the sum of its countries' peak death counts beside its own aggregate row's peak.
+
+    The bar chart of deaths by continent reads the pre-aggregated continent
+    rows; this cross-check rebuilds the figure from the countries, so a gap
+    between the two columns shows countries missing from, or reported
+    differently in, the aggregate rows.
+    """
+    country_peaks = countries(deaths).groupBy("continent", "location").agg(F.max("total_deaths").alias("peak"))
+    summed = country_peaks.groupBy("continent").agg(
+        F.count(F.lit(1)).alias("countries"), F.sum("peak").alias("CountryDeathSum")
+    )
+    own_rows = (
+        aggregates_only(deaths)
+        .groupBy(F.col("location").alias("continent"))
+        .agg(F.max("total_deaths").alias("AggregateRowDeaths"))
+    )
+    return summed.join(own_rows, on="continent", how="left").orderBy(F.col("CountryDeathSum").desc_nulls_last())

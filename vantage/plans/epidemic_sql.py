@@ -236,3 +236,21 @@ GROUP BY location
 COVID_DEATHS_ROWS_SQL = "SELECT * FROM covid_deaths"
 
 COVID_VACCINATIONS_ROWS_SQL = "SELECT * FROM covid_vaccinations"
+
+CONTINENT_DEATH_TOTALS_SQL = """
+WITH peaks AS (
+  SELECT continent, location, max(total_deaths) AS peak
+  FROM covid_deaths WHERE continent IS NOT NULL GROUP BY continent, location
+),
+summed AS (
+  SELECT continent, count(*) AS countries, CAST(sum(peak) AS BIGINT) AS CountryDeathSum
+  FROM peaks GROUP BY continent
+),
+own_rows AS (
+  SELECT location AS continent, max(total_deaths) AS AggregateRowDeaths
+  FROM covid_deaths WHERE continent IS NULL GROUP BY location
+)
+SELECT s.continent, s.countries, s.CountryDeathSum, o.AggregateRowDeaths
+FROM summed s LEFT JOIN own_rows o ON s.continent = o.continent
+ORDER BY CountryDeathSum DESC NULLS LAST
+"""

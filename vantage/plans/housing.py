@@ -118,3 +118,23 @@ def clean(sales: DataFrame, drop: Sequence[str] = REPLACED_COLUMNS) -> DataFrame
         .transform(deduplicate)
         .drop(*drop)
     )
+
+
+def owner_split_differences(sales: DataFrame) -> DataFrame:
+    """Sales whose owner address splits differently at commas only than with periods as separators.
+
+    These are the addresses the original split damages (periods inside a
+    street, ``P.O. BOX``, more than four parts): a list to review before
+    choosing a split.
+    """
+    compat = split_owner_address(sales.select("UniqueID", "OwnerAddress"), mode="compat")
+    comma = split_owner_address(sales.select("UniqueID", "OwnerAddress"), mode="comma")
+    parts = ["OwnerSplitAddress", "OwnerSplitCity", "OwnerSplitState"]
+    both = compat.select(
+        "UniqueID", "OwnerAddress", *[F.col(p).alias(f"period_{p}") for p in parts]
+    ).join(comma.select("UniqueID", *[F.col(p).alias(f"comma_{p}") for p in parts]), on="UniqueID")
+    differs = None
+    for p in parts:
+        cond = ~F.col(f"period_{p}").eqNullSafe(F.col(f"comma_{p}"))
+        differs = cond if differs is None else differs | cond
+    return both.filter(differs)

@@ -118,3 +118,26 @@ WHERE row_num = 1
 """
 
 HOUSING_SALES_ROWS_SQL = "SELECT * FROM housing_sales"
+
+HOUSING_OWNER_SPLIT_DIFFERENCES_SQL = """
+WITH s AS (
+  SELECT UniqueID, OwnerAddress,
+         string_split(replace(OwnerAddress, ',', '.'), '.') AS p,
+         string_split(OwnerAddress, ',') AS c
+  FROM housing_sales
+),
+parts AS (
+  SELECT UniqueID, OwnerAddress,
+         CASE WHEN len(p) <= 4 THEN nullif(p[-3], '') END AS period_OwnerSplitAddress,
+         CASE WHEN len(p) <= 4 THEN nullif(p[-2], '') END AS period_OwnerSplitCity,
+         CASE WHEN len(p) <= 4 THEN nullif(p[-1], '') END AS period_OwnerSplitState,
+         nullif(c[-3], '') AS comma_OwnerSplitAddress,
+         nullif(c[-2], '') AS comma_OwnerSplitCity,
+         nullif(c[-1], '') AS comma_OwnerSplitState
+  FROM s
+)
+SELECT * FROM parts
+WHERE period_OwnerSplitAddress IS DISTINCT FROM comma_OwnerSplitAddress
+   OR period_OwnerSplitCity IS DISTINCT FROM comma_OwnerSplitCity
+   OR period_OwnerSplitState IS DISTINCT FROM comma_OwnerSplitState
+"""
