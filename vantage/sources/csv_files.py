@@ -15,6 +15,10 @@ CORRUPT = "_corrupt_record"
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 TRUE_TOKENS = ("1", "true", "True", "TRUE")
+# A quoted empty field is read as this private-use character and turned back
+# into the empty string, because the reader would otherwise treat it like an
+# unquoted empty field, which means NULL.
+EMPTY_MARK = "\ue000"
 FALSE_TOKENS = ("0", "false", "False", "FALSE")
 
 
@@ -35,7 +39,7 @@ def _reader(spark: SparkSession, schema: T.StructType, multiline: bool):
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", DATE_FORMAT)
@@ -76,7 +80,13 @@ def read_csv_typed(
     paths = [path] if isinstance(path, str) else list(path)
     raw = _reader(spark, raw_schema, multiline).csv(paths).withColumn("_file", F.col("_metadata.file_path"))
 
-    reasons: list[Column] = [F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed: wrong field count or unparseable value"))]
+    # Spark refuses queries over raw CSV that keep only the corrupt-record
+    # column (a count of the quarantine would), so the test also reads the
+    # first parsed field; the extra term is always true.
+    keeps_a_field = F.length(F.concat_ws("", F.col(schema.fields[0].name).cast("string"))) >= 0
+    reasons: list[Column] = [
+        F.when(F.col(CORRUPT).isNotNull() & keeps_a_field, F.lit("malformed: wrong field count or unparseable value"))
+    ]
     typed_cols = []
     for field in schema.fields:
         if field.name in flags:
@@ -86,6 +96,9 @@ def read_csv_typed(
                 F.when(text.isNotNull() & parsed.isNull(), F.lit(f"unparseable flag in {field.name}"))
             )
             typed_cols.append(parsed.alias(field.name))
+        elif isinstance(field.dataType, T.StringType):
+            text = F.col(field.name)
+            typed_cols.append(F.when(text == EMPTY_MARK, F.lit("")).otherwise(text).alias(field.name))
         else:
             typed_cols.append(F.col(field.name))
     for name in required:

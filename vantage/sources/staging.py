@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,7 +25,7 @@ class StagingTable:
         self.schema = schema
         self.location = location.rstrip("/")
         self._parts: list[str] = []
-        self._generation = 0
+        self._run = uuid.uuid4().hex
 
     def drop_if_exists(self) -> bool:
         """Forgets the table; no error when it does not exist."""
@@ -33,7 +35,7 @@ class StagingTable:
     def create(self) -> None:
         """Declares the table empty with its column types."""
         self._parts = []
-        self._generation += 1
+        self._run = uuid.uuid4().hex
         self.spark.createDataFrame([], self.schema).createOrReplaceTempView(self.name)
 
     def insert_select(self, df: DataFrame) -> None:
@@ -45,7 +47,7 @@ class StagingTable:
         typed = df.select(
             *[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, self.schema.fields)]
         )
-        part = f"{self.location}/{self.name}-g{self._generation}-p{len(self._parts)}"
+        part = f"{self.location}/{self.name}-{self._run}-p{len(self._parts)}"
         typed.write.mode("errorifexists").parquet(part)
         self._parts.append(part)
         self.read().createOrReplaceTempView(self.name)
