@@ -33,22 +33,21 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Each row is expanded into one row per unordered pair inside its task and
     aggregated per pair, so the shuffle carries one partial row per pair and
-    task; the triangle is then mirrored.
+    task; the triangle is then mirrored.  Pairs are keyed by their index.
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    # Rows are keyed by the pair's index (an int hashes faster than two names);
-    # the names are looked up after the aggregation, on one row per pair.
-    expanded = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(k).alias("pair"), _double(a).alias("x"), _double(b).alias("y"))
-                    for k, (a, b) in enumerate(pairs)
-                ]
-            )
-        )
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    # Each row becomes one row per pair, found by index into the row's values,
+    # so the generated code grows with the number of columns, not of pairs.
+    values = F.array(*[_double(c) for c in cols])
+    first = F.array(*[F.lit(i + 1) for i, _ in pairs])
+    second = F.array(*[F.lit(j + 1) for _, j in pairs])
+    expanded = df.select(values.alias("v"), F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("pair")).select(
+        "pair",
+        F.element_at("v", F.element_at(first, F.col("pair"))).alias("x"),
+        F.element_at("v", F.element_at(second, F.col("pair"))).alias("y"),
     )
+    names = F.array(*[F.lit(c) for c in cols])
     moments = (
         expanded.groupBy("pair")
         .agg(
@@ -59,8 +58,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         )
         .withColumns(
             {
-                "feature_x": F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("pair") + 1),
-                "feature_y": F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("pair") + 1),
+                "feature_x": F.element_at(names, F.element_at(first, F.col("pair"))),
+                "feature_y": F.element_at(names, F.element_at(second, F.col("pair"))),
             }
         )
     )
