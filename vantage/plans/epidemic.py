@@ -192,8 +192,23 @@ def paired_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame
     )
 
 
-def _with_running_vaccinations(pairs: DataFrame) -> DataFrame:
-    return running_sum(pairs, "new_vaccinations", ["location"], ["date"], "RollingPeopleVaccinated")
+def _with_running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The pairs of :func:`paired_vaccinations` with their running vaccination total.
+
+    The pairs of one location and day add ``rows of deaths x summed doses``
+    to the total, so the daily steps come from two grouped counts of the
+    inputs (combined map-side) rather than from the pairs.  The window then
+    runs over one row per location and day, however many rows a location has,
+    and the large pair table is shuffled once, for its own join; the totals
+    join it on the same (location, date) key.
+    """
+    day_rows = deaths.groupBy(*DAILY_KEY).agg(F.count(F.lit(1)).alias("__rows"))
+    day_doses = vaccinations.groupBy(*DAILY_KEY).agg(F.sum("new_vaccinations").alias("__doses"))
+    steps = day_rows.join(day_doses, on=DAILY_KEY, how="inner").select(
+        *DAILY_KEY, (F.col("__rows") * F.col("__doses")).alias("__step")
+    )
+    totals = running_sum(steps, "__step", ["location"], ["date"], "RollingPeopleVaccinated").drop("__step")
+    return paired_vaccinations(deaths, vaccinations).join(totals, on=DAILY_KEY, how="inner")
 
 
 def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -202,7 +217,7 @@ def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
     The running total covers the location's pairs dated on or before the row,
     so rows sharing a date share one total.
     """
-    rolling = _with_running_vaccinations(paired_vaccinations(countries(deaths), vaccinations))
+    rolling = _with_running_vaccinations(countries(deaths), vaccinations)
     return rolling.select(
         F.col("continent").alias("Continent"),
         F.col("location").alias("Location"),
@@ -263,7 +278,7 @@ def vaccination_progress_view(
     deaths: DataFrame, vaccinations: DataFrame, name: str = "PercentPopulationVaccinated2"
 ) -> DataFrame:
     """Publishes the country running-vaccination rows as a temporary view and reads it back."""
-    rolling = _with_running_vaccinations(paired_vaccinations(countries(deaths), vaccinations))
+    rolling = _with_running_vaccinations(countries(deaths), vaccinations)
     rolling.select(
         "continent", "location", "date", "population", "new_vaccinations", "RollingPeopleVaccinated"
     ).createOrReplaceTempView(name)
@@ -287,7 +302,7 @@ def vaccination_progress_staged(
     table = StagingTable(spark, name, PERCENT_POPULATION_VACCINATED, location)
     table.drop_if_exists()
     table.create()
-    rolling = _with_running_vaccinations(paired_vaccinations(deaths, vaccinations))
+    rolling = _with_running_vaccinations(deaths, vaccinations)
     table.insert_select(
         rolling.select("continent", "location", "date", "population", "new_vaccinations", "RollingPeopleVaccinated")
     )
