@@ -101,3 +101,27 @@ def test_before_after_keeps_else_zero_and_drops_locations_without_cutoff(spark):
     # B starts vaccinating on its first day: nothing before, so C = 0 and the rate is NULL.
     assert out["B"].DeathRate_BeforeVax is None
     assert out["B"].DeathRate_AfterVax == pytest.approx(10.0)
+
+
+def test_dashboard_refresh_writes_the_five_feeds(spark, small_root):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/dashboard"
+    summary = {
+        r.dataset: r
+        for r in jobs.run_dashboard_refresh(
+            spark, f"{small_root}/covid_deaths.parquet", f"{small_root}/covid_vaccinations.parquet", out
+        ).collect()
+    }
+    expected = {
+        "continent_deaths": jobs.feed_continent_deaths(spark, small_root),
+        "infection_map": jobs.feed_infection_map(spark, small_root),
+        "vaccinated_series": jobs.feed_vaccinated_series(spark, small_root),
+        "infected_series": jobs.feed_infected_series(spark, small_root),
+        "before_after": jobs.feed_before_after(spark, small_root),
+    }
+    assert set(summary) == set(expected)
+    for name, df in expected.items():
+        written = spark.read.parquet(summary[name].path)
+        assert summary[name].rows == written.count()
+        assert_rows_equal(rows_of(written), rows_of(df))
