@@ -32,107 +32,133 @@ def _vaccinations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily row's cases, deaths and population, ordered by location and date."""
     return plan.daily_listing(_deaths(spark, root))
 
 
 def aggregate_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Which locations are pre-aggregated rows, with the distinct death totals they report."""
     return plan.aggregate_row_audit(_deaths(spark, root))
 
 
 def death_percentage(spark: SparkSession, root: str, place: str = DEFAULT_PLACE) -> DataFrame:
+    """One location's daily cumulative cases, deaths and share of cases that ended in death."""
     return plan.death_percentage(_deaths(spark, root), place)
 
 
 def infection_percentage(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Daily cumulative cases as a share of population for locations matching a pattern."""
     return plan.infection_percentage(_deaths(spark, root), pattern)
 
 
 def infection_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every location ranked by its peak share of population infected."""
     return plan.infection_ranking(_deaths(spark, root))
 
 
 def death_count_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-aggregated locations ranked by their highest cumulative death count."""
     return plan.death_count_ranking(_deaths(spark, root), level="aggregate")
 
 
 def country_death_count_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Countries ranked by their highest cumulative death count."""
     return plan.death_count_ranking(_deaths(spark, root), level="country")
 
 
 def continent_peak_deaths(spark: SparkSession, root: str) -> DataFrame:
+    """Per continent, the worst single country's cumulative death count."""
     return plan.continent_peak_deaths(_deaths(spark, root))
 
 
 def global_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Global new cases and deaths over country rows and their death percentage."""
     return plan.global_totals(_deaths(spark, root))
 
 
 def global_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Global new cases, deaths and death percentage per day over country rows."""
     return plan.global_daily_totals(_deaths(spark, root))
 
 
 def vaccination_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and day, running vaccinations and the share of the population."""
     return plan.vaccination_progress(_deaths(spark, root), _vaccinations(spark, root))
 
 
 def vaccination_progress_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Running vaccinations through a typed staging table, read back with the share."""
     location = new_work_dir(spark, "staging")
     return plan.vaccination_progress_staged(spark, _deaths(spark, root), _vaccinations(spark, root), location)
 
 
 def vaccination_progress_view(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the country running-vaccination rows as a view for dashboards."""
     return plan.vaccination_progress_view(_deaths(spark, root), _vaccinations(spark, root))
 
 
 def death_rate_before_after(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, deaths per case before and after its first vaccination day."""
     return plan.death_rate_before_after(_deaths(spark, root), _vaccinations(spark, root))
 
 
 def first_vaccination_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Per location, the first day with a positive number of vaccinations."""
     return plan.first_vaccination_dates(_vaccinations(spark, root))
 
 
 def vaccination_report_count(spark: SparkSession, root: str, place: str = DEFAULT_PLACE) -> DataFrame:
+    """How many of one location's rows report a positive number of doses."""
     return plan.vaccination_report_count(_vaccinations(spark, root), place)
 
 
 def vaccination_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per location, how sparsely daily doses and cumulative snapshots are reported."""
     return plan.vaccination_reporting_gaps(_vaccinations(spark, root))
 
 
 def covid_daily_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The current daily table: each location and day at its newest published version."""
     return plan.daily_latest(_deaths(spark, root))
 
 
 def cumulative_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per location, summed daily increments against the largest published totals."""
     return plan.cumulative_count_audit(_deaths(spark, root))
 
 
 def latest_vaccinated_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's running vaccinations and share on its last paired date."""
     return plan.latest_vaccinated_share(_deaths(spark, root), _vaccinations(spark, root))
 
 
 def latest_infected_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's share of population infected on its latest reported date."""
     return plan.latest_infected_share(_deaths(spark, root))
 
 
 def feed_continent_deaths(spark: SparkSession, root: str) -> DataFrame:
+    """Bar-chart data: the highest death count of each continent's own aggregate row."""
     return plan.continent_deaths(_deaths(spark, root))
 
 
 def feed_infection_map(spark: SparkSession, root: str) -> DataFrame:
+    """Map data: each country's peak share infected and peak case count."""
     return plan.infection_map(_deaths(spark, root))
 
 
 def feed_vaccinated_series(spark: SparkSession, root: str, locations=DASHBOARD_LOCATIONS) -> DataFrame:
+    """Line-chart data: running vaccinated share per day for the dashboard countries."""
     return plan.vaccinated_series(_deaths(spark, root), _vaccinations(spark, root), locations)
 
 
 def feed_infected_series(spark: SparkSession, root: str, locations=DASHBOARD_LOCATIONS) -> DataFrame:
+    """Line-chart data: share of population infected per day for the dashboard countries."""
     return plan.infected_series(_deaths(spark, root), locations)
 
 
 def feed_before_after(spark: SparkSession, root: str, locations=DASHBOARD_LOCATIONS) -> DataFrame:
+    """Dashboard data: before/after vaccination death rates, to two decimals."""
     return plan.before_after_feed(_deaths(spark, root), _vaccinations(spark, root), locations)
 
 
@@ -170,6 +196,7 @@ def run_dashboard_refresh(
 
 
 def covid_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the five dashboard data sets and returns what was written."""
     base = root.rstrip("/")
     return run_dashboard_refresh(
         spark,
@@ -180,4 +207,5 @@ def covid_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def continent_death_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per continent, its countries' summed peak deaths beside its own aggregate row."""
     return plan.continent_death_totals(_deaths(spark, root))

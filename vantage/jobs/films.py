@@ -19,70 +19,87 @@ def _films(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movies_missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of missing values in every column of the raw film list."""
     return plan.missing_profile(_films(spark, root))
 
 
 def movies_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type and position of every column of the film list."""
     return plan.schema_profile(_films(spark, root))
 
 
 def films_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned film list, highest gross first."""
     return plan.clean(_films(spark, root))
 
 
 def films_clean_release_year(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned film list with the year taken as the first four-digit number."""
     return plan.clean(_films(spark, root), year_mode="regex")
 
 
 def films_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct production companies in descending order."""
     return plan.companies(_films(spark, root))
 
 
 def films_year_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned films whose listed year differs from the release-text year."""
     return plan.year_mismatch(_films(spark, root))
 
 
 def films_encode_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned films with every text column replaced by category codes."""
     return plan.encode_categories(_films(spark, root))
 
 
 def films_numeric_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation between every pair of the six numeric columns."""
     return plan.numeric_correlation(_films(spark, root))
 
 
 def films_encoded_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation between every pair of all sixteen cleaned columns."""
     return plan.encoded_correlation(_films(spark, root))
 
 
 def films_correlation_grid(spark: SparkSession, root: str) -> DataFrame:
+    """The square numeric correlation table behind the heatmap."""
     return plan.correlation_grid(_films(spark, root))
 
 
 def films_strongest_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The three most strongly correlated pairs of numeric columns."""
     return plan.strongest_pairs(_films(spark, root))
 
 
 def films_scatter_density(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned films per cell of an equal-width budget/gross grid."""
     return plan.scatter_density(_films(spark, root))
 
 
 def films_linear_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of gross on budget with its fit quality."""
     return plan.linear_fit(_films(spark, root))
 
 
 def films_fit_band(spark: SparkSession, root: str) -> DataFrame:
+    """Trend of gross on budget with a 95% confidence band on a grid of budgets."""
     return plan.fit_band(_films(spark, root))
 
 
 def films_bootstrap_band(spark: SparkSession, root: str) -> DataFrame:
+    """Percentile band of the gross-on-budget trend over bootstrap resamples."""
     return plan.bootstrap_band(_films(spark, root))
 
 
 def films_gross_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares weights of budget, votes, score, runtime and year on gross."""
     return plan.gross_regression(_films(spark, root))
 
 
 def films_cardinality_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct values of each text column of the film list."""
     return plan.cardinality_approx(_films(spark, root))
 
 

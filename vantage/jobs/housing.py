@@ -18,46 +18,57 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def housing_fill_address(spark: SparkSession, root: str) -> DataFrame:
+    """Fills missing property addresses from another sale of the same parcel."""
     return plan.fill_address(_sales(spark, root))
 
 
 def housing_fill_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The sales the fill repairs, with the address each gets and its donor sale."""
     return plan.fill_audit(_sales(spark, root))
 
 
 def housing_address_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels whose sales carry more than one distinct address."""
     return plan.address_conflicts(_sales(spark, root))
 
 
 def housing_split_property(spark: SparkSession, root: str) -> DataFrame:
+    """Splits property addresses at the first comma into street and city."""
     return plan.split_property_address(_sales(spark, root))
 
 
 def housing_split_property_trimmed(spark: SparkSession, root: str) -> DataFrame:
+    """Splits property addresses at the first comma, trimming both parts."""
     return plan.split_property_address(_sales(spark, root), trim=True)
 
 
 def housing_split_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Splits owner addresses into street, city and state, periods counting as separators."""
     return plan.split_owner_address(_sales(spark, root), mode="compat")
 
 
 def housing_split_owner_comma(spark: SparkSession, root: str) -> DataFrame:
+    """Splits owner addresses into street, city and state at commas only."""
     return plan.split_owner_address(_sales(spark, root), mode="comma")
 
 
 def housing_label_vacant(spark: SparkSession, root: str) -> DataFrame:
+    """Adds a Yes/No label for the sold-as-vacant flag."""
     return plan.label_vacant(_sales(spark, root))
 
 
 def housing_vacant_values(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct values of the sold-as-vacant flag."""
     return plan.vacant_values(_sales(spark, root))
 
 
 def housing_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The surplus copies of repeated sales, numbered within their sale."""
     return plan.duplicate_audit(_sales(spark, root))
 
 
 def housing_deduplicate(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps the earliest-recorded row of each sale."""
     return plan.deduplicate(_sales(spark, root))
 
 
@@ -73,8 +84,10 @@ def run_housing_clean(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def housing_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The whole cleaning job, written to a new location and read back."""
     return run_housing_clean(spark, f"{root.rstrip('/')}/housing_sales.parquet", new_work_dir(spark, "housing_clean"))
 
 
 def housing_owner_split_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose owner address splits differently at commas than at periods."""
     return plan.owner_split_differences(_sales(spark, root))
