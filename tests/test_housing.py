@@ -119,3 +119,16 @@ def test_clean_writer_refuses_to_overwrite_its_input(spark, small_root):
     path = f"{small_root}/housing_sales.parquet"
     with pytest.raises(ValueError):
         write_table(plan.clean(spark.read.schema(HOUSING_SALES).parquet(path)), path)
+
+
+def test_audit_numbering_splits_large_sales_exactly(spark, odd_root):
+    sales = read_table(spark, odd_root, "housing_sales")
+    # Copies of one sale, as if it were entered a great many times (made up for the test).
+    many = sales.limit(1).crossJoin(spark.range(1, 41).withColumnRenamed("id", "k")).select(
+        *[(F.col("UniqueID") * 1000 + F.col("k")).alias("UniqueID") if c == "UniqueID" else F.col(c) for c in sales.columns]
+    )
+    data = sales.unionByName(many)
+    whole = rows_of(plan.duplicate_audit(data, rows_per_task=10**9))
+    split = rows_of(plan.duplicate_audit(data, rows_per_task=3))
+    assert_rows_equal(split, whole)
+    assert len(whole) >= 40

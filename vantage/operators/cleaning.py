@@ -113,3 +113,62 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 def fill_missing(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
     """Replaces NULL (and NaN in floating columns) by ``value`` in ``cols``."""
     return df.fillna(value, subset=list(cols))
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(right[f"{prefix}{k}"])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def number_rows_by_ranges(
+    df: DataFrame, keys: Sequence[str], order_col: str, name: str = "row_num", rows_per_task: int = 1_000_000
+) -> DataFrame:
+    """Like :func:`number_rows` ordered by ``order_col``, with large keys split across tasks.
+
+    ``order_col`` must be numeric and unique within a key (a row id).  A key
+    with more than ``rows_per_task`` rows is cut into contiguous ranges of
+    ``order_col``, about ``rows_per_task`` rows each; every range is numbered
+    in its own task and shifted by the number of rows in the ranges before
+    it, which a small per-(key, range) table provides.  Other keys are
+    numbered by an ordinary window.  NULL key values group together.
+    """
+    keys = list(keys)
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi")
+    )
+    hot = stats.filter(F.col("__n") > rows_per_task).select(
+        *[F.col(k).alias(f"__h_{k}") for k in keys],
+        "__lo",
+        "__hi",
+        F.ceil(F.col("__n") / F.lit(rows_per_task)).alias("__ranges"),
+    )
+    cold = df.join(hot, _null_safe_on(df, hot, keys, "__h_"), "left_anti")
+    cold_numbered = number_rows(cold, keys, [F.col(order_col)], name)
+
+    hot_rows = df.join(hot, _null_safe_on(df, hot, keys, "__h_"), "inner")
+    span = (F.col("__hi") - F.col("__lo")).cast("double") + F.lit(1.0)
+    position = (F.col(order_col) - F.col("__lo")).cast("double") * F.col("__ranges").cast("double") / span
+    ranged = hot_rows.withColumn("__range", F.floor(position).cast("bigint")).drop(
+        *[f"__h_{k}" for k in keys], "__lo", "__hi", "__ranges"
+    )
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(*keys, "__range").orderBy(F.col(order_col)))
+    )
+    # One row per (key, range): as many as the ranges of the large keys.
+    sizes = ranged.groupBy(*keys, "__range").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *[F.col(k).alias(f"__o_{k}") for k in keys],
+        F.col("__range").alias("__o_range"),
+        F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
+    )
+    on = _null_safe_on(local, offsets, keys, "__o_") & (local["__range"] == offsets["__o_range"])
+    hot_numbered = (
+        local.join(offsets, on, "inner")
+        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
+        .select(*df.columns, name)
+    )
+    return cold_numbered.unionByName(hot_numbered)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions import flag_label, part_from_right, replace_text, split_first
 from vantage.operators.cleaning import fill_audit as _fill_audit
-from vantage.operators.cleaning import fill_from_siblings, find_duplicates, remove_duplicates
+from vantage.operators.cleaning import fill_from_siblings, number_rows_by_ranges, remove_duplicates
 
 # The columns that together identify one sale.
 SALE_KEY = ["ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference"]
@@ -94,9 +94,14 @@ def vacant_values(sales: DataFrame) -> DataFrame:
     return sales.select("SoldAsVacant").distinct()
 
 
-def duplicate_audit(sales: DataFrame) -> DataFrame:
-    """The surplus copies of repeated sales, numbered within their sale, ordered by the sale key."""
-    return find_duplicates(sales, SALE_KEY, [F.col("UniqueID")]).orderBy(*SALE_KEY)
+def duplicate_audit(sales: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """The surplus copies of repeated sales, numbered within their sale, ordered by the sale key.
+
+    A sale repeated more than ``rows_per_task`` times is numbered in
+    UniqueID ranges across several tasks rather than in one.
+    """
+    numbered = number_rows_by_ranges(sales, SALE_KEY, "UniqueID", "row_num", rows_per_task)
+    return numbered.filter(F.col("row_num") > 1).orderBy(*SALE_KEY)
 
 
 def deduplicate(sales: DataFrame) -> DataFrame:
