@@ -87,3 +87,18 @@ def test_staging_table_is_recreated_on_each_run(spark, tiny_root):
     table.create()
     with pytest.raises(ValueError):
         table.insert_select(deaths)
+
+
+def test_current_state_table_upserts_and_reruns_change_nothing(spark, odd_root):
+    from vantage.plans import epidemic
+    from vantage.sources.state_table import CurrentStateTable
+
+    deaths = read_table(spark, odd_root, "covid_deaths")
+    early = deaths.filter("reported_at < timestamp_ntz'2021-06-01 00:00:00'")
+    late = deaths.filter("reported_at >= timestamp_ntz'2021-06-01 00:00:00'")
+    table = CurrentStateTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), ["location", "date"], "reported_at")
+    table.upsert(early)
+    table.upsert(late)
+    again = table.upsert(late)
+    assert_rows_equal(rows_of(again), rows_of(epidemic.daily_latest(deaths)))
+    assert_rows_equal(rows_of(table.upsert(again)), rows_of(again))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vantage.plans import epidemic as plan
 from vantage.session import new_work_dir
 from vantage.sources.sinks import write_table
+from vantage.sources.state_table import CurrentStateTable
 from vantage.sources.tables import read_table
 
 # Default parameters: a location to report on, a wildcard over location
@@ -118,8 +119,13 @@ def vaccination_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def covid_daily_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The current daily table: each location and day at its newest published version."""
-    return plan.daily_latest(_deaths(spark, root))
+    """The current daily table: each location and day at its newest published version.
+
+    The feed is upserted into a current-state table keyed by (location, date)
+    in a fresh folder of the shared work folder, which is returned.
+    """
+    table = CurrentStateTable(spark, new_work_dir(spark, "covid_daily_latest"), plan.DAILY_KEY, "reported_at")
+    return table.upsert(_deaths(spark, root))
 
 
 def cumulative_count_audit(spark: SparkSession, root: str) -> DataFrame:

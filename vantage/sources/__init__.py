@@ -3,9 +3,11 @@
 from vantage.sources.csv_files import LoadResult, load_csv_table, read_csv_typed
 from vantage.sources.sinks import write_table
 from vantage.sources.staging import StagingTable
+from vantage.sources.state_table import CurrentStateTable
 from vantage.sources.tables import create_view, drop_view_if_exists, named_subquery, read_table, scan_table
 
 __all__ = [
+    "CurrentStateTable",
     "LoadResult",
     "StagingTable",
     "create_view",
