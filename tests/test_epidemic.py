@@ -40,6 +40,7 @@ CASES = [
     (jobs.covid_daily_latest, sql.COVID_DAILY_LATEST_SQL, []),
     (jobs.cumulative_count_audit, sql.CUMULATIVE_COUNT_AUDIT_SQL, []),
     (jobs.continent_death_totals, sql.CONTINENT_DEATH_TOTALS_SQL, ["CountryDeathSum"]),
+    (jobs.continent_daily_deaths_check, sql.CONTINENT_DAILY_DEATHS_CHECK_SQL, ["continent", "date"]),
 ]
 
 

@@ -215,3 +215,8 @@ def covid_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 def continent_death_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per continent, its countries' summed peak deaths beside its own aggregate row."""
     return plan.continent_death_totals(_deaths(spark, root))
+
+
+def continent_daily_deaths_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per continent and day, its countries' summed new deaths beside its own aggregate row's."""
+    return plan.continent_daily_deaths_check(_deaths(spark, root))

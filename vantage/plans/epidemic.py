@@ -425,3 +425,27 @@ def continent_death_totals(deaths: DataFrame) -> DataFrame:
         .agg(F.max("total_deaths").alias("AggregateRowDeaths"))
     )
     return summed.join(own_rows, on="continent", how="left").orderBy(F.col("CountryDeathSum").desc_nulls_last())
+
+
+def continent_daily_deaths_check(deaths: DataFrame) -> DataFrame:
+    """Per continent and day: its countries' summed new deaths beside its own aggregate row's.
+
+    Shows when the two grains drift apart.  Days present on one side only
+    appear with NULL on the other; ``difference`` is aggregate minus countries.
+    Both sides are grouped sums, combined map-side before the join.
+    """
+    from_countries = (
+        countries(deaths).groupBy("continent", "date").agg(F.sum("new_deaths").alias("country_new_deaths"))
+    )
+    continent_names = countries(deaths).select(F.col("continent").alias("location")).distinct()
+    from_aggregates = (
+        aggregates_only(deaths)
+        .join(continent_names, on="location", how="left_semi")
+        .groupBy(F.col("location").alias("continent"), "date")
+        .agg(F.sum("new_deaths").alias("aggregate_new_deaths"))
+    )
+    return (
+        from_countries.join(from_aggregates, on=["continent", "date"], how="full_outer")
+        .withColumn("difference", F.col("aggregate_new_deaths") - F.col("country_new_deaths"))
+        .orderBy("continent", "date")
+    )

@@ -254,3 +254,22 @@ SELECT s.continent, s.countries, s.CountryDeathSum, o.AggregateRowDeaths
 FROM summed s LEFT JOIN own_rows o ON s.continent = o.continent
 ORDER BY CountryDeathSum DESC NULLS LAST
 """
+
+CONTINENT_DAILY_DEATHS_CHECK_SQL = """
+WITH c AS (
+  SELECT continent, date, CAST(sum(new_deaths) AS BIGINT) AS country_new_deaths
+  FROM covid_deaths WHERE continent IS NOT NULL GROUP BY continent, date
+),
+a AS (
+  SELECT location AS continent, date, CAST(sum(new_deaths) AS BIGINT) AS aggregate_new_deaths
+  FROM covid_deaths
+  WHERE continent IS NULL
+    AND location IN (SELECT continent FROM covid_deaths WHERE continent IS NOT NULL)
+  GROUP BY location, date
+)
+SELECT coalesce(c.continent, a.continent) AS continent, coalesce(c.date, a.date) AS date,
+       c.country_new_deaths, a.aggregate_new_deaths,
+       a.aggregate_new_deaths - c.country_new_deaths AS difference
+FROM c FULL OUTER JOIN a ON c.continent = a.continent AND c.date = a.date
+ORDER BY continent, date
+"""
