@@ -96,6 +96,19 @@ def remove_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return number_rows(df, keys, order, marker).filter(F.col(marker) == 1).drop(marker)
 
 
+def keep_lowest_id(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Keeps the row with the lowest ``row_id`` of each key (NULL key values equal).
+
+    ``row_id`` must be unique and non-NULL.  The lowest id per key is found by
+    a hash aggregate combined map-side, so a key repeated very many times
+    costs one partial row per task; the rows are then picked by a semi join
+    on the id, which is unique and so spreads evenly.  Neither step sorts:
+    the join builds a hash table of ids per partition.
+    """
+    keep = df.groupBy(*keys).agg(F.min(row_id).alias(row_id)).select(row_id)
+    return df.join(keep.hint("shuffle_hash"), on=row_id, how="left_semi")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keeps, for each key, the row with the greatest ``version`` (an upsert's result).
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions import flag_label, part_from_right, replace_text, split_first
 from vantage.operators.cleaning import fill_audit as _fill_audit
-from vantage.operators.cleaning import fill_from_siblings, number_rows_by_ranges, remove_duplicates
+from vantage.operators.cleaning import fill_from_siblings, keep_lowest_id, number_rows_by_ranges
 
 # The columns that together identify one sale.
 SALE_KEY = ["ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference"]
@@ -106,7 +106,7 @@ def duplicate_audit(sales: DataFrame, rows_per_task: int = 1_000_000) -> DataFra
 
 def deduplicate(sales: DataFrame) -> DataFrame:
     """Keeps the lowest-UniqueID row of each sale; NULL key values count as equal."""
-    return remove_duplicates(sales, SALE_KEY, [F.col("UniqueID")])
+    return keep_lowest_id(sales, SALE_KEY, "UniqueID")
 
 
 def clean(sales: DataFrame, drop: Sequence[str] = REPLACED_COLUMNS) -> DataFrame:
