@@ -24,8 +24,9 @@ BROADCAST_MAX_VALUES = 200_000
 def category_dictionary(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``(column_name, value, code)`` for every distinct non-NULL value of each of ``cols``.
 
-    The result is checkpointed to the session's checkpoint folder, which cuts
-    its lineage and pins the numbering: a recomputed task sees the same rows.
+    The numbered values are checkpointed to the session's checkpoint folder,
+    which cuts their lineage and pins the numbering (a recomputed task sees the
+    same rows); the finished codes are checkpointed too.
     """
     spark = df.sparkSession
     values = (
@@ -49,10 +50,16 @@ def category_dictionary(df: DataFrame, cols: Sequence[str], partitions: int | No
     )
     before = Window.partitionBy("column_name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    return numbered.join(F.broadcast(offsets), on=["column_name", "slice"]).select(
-        "column_name",
-        "value",
-        (F.col("offset") + F.col("position") - F.col("first_position")).alias("code"),
+    # Stored once more with the codes, so that each column's join reads a small
+    # finished table instead of recomputing the offsets for its own filter.
+    return (
+        numbered.join(F.broadcast(offsets), on=["column_name", "slice"])
+        .select(
+            "column_name",
+            "value",
+            (F.col("offset") + F.col("position") - F.col("first_position")).alias("code"),
+        )
+        .checkpoint(eager=True)
     )
 
 
