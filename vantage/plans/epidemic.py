@@ -192,32 +192,31 @@ def paired_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame
     )
 
 
-def _with_running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """The pairs of :func:`paired_vaccinations` with their running vaccination total.
+def vaccination_days(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per location and day present on both sides: ``death_rows`` and summed ``doses``.
 
-    The pairs of one location and day add ``rows of deaths x summed doses``
-    to the total, so the daily steps come from two grouped counts of the
-    inputs (combined map-side) rather than from the pairs.  The window then
-    runs over one row per location and day, however many rows a location has,
-    and the large pair table is shuffled once, for its own join; the totals
-    join it on the same (location, date) key.
+    Both are grouped counts of the inputs, combined map-side; ``doses`` is
+    NULL when the day's vaccination rows carry no value.
     """
-    day_rows = deaths.groupBy(*DAILY_KEY).agg(F.count(F.lit(1)).alias("__rows"))
-    day_doses = vaccinations.groupBy(*DAILY_KEY).agg(F.sum("new_vaccinations").alias("__doses"))
-    steps = day_rows.join(day_doses, on=DAILY_KEY, how="inner").select(
-        *DAILY_KEY, (F.col("__rows") * F.col("__doses")).alias("__step")
-    )
-    totals = running_sum(steps, "__step", ["location"], ["date"], "RollingPeopleVaccinated").drop("__step")
-    return paired_vaccinations(deaths, vaccinations).join(totals, on=DAILY_KEY, how="inner")
+    day_rows = deaths.groupBy(*DAILY_KEY).agg(F.count(F.lit(1)).alias("death_rows"))
+    day_doses = vaccinations.groupBy(*DAILY_KEY).agg(F.sum("new_vaccinations").alias("doses"))
+    return day_rows.join(day_doses, on=DAILY_KEY, how="inner")
 
 
-def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Per country pair row: running vaccinations and the share of the population they represent.
+def running_vaccinations(days: DataFrame) -> DataFrame:
+    """``(location, date, RollingPeopleVaccinated)`` from :func:`vaccination_days`.
 
-    The running total covers the location's pairs dated on or before the row,
-    so rows sharing a date share one total.
+    The pairs of one location and day add ``death_rows x doses`` to the
+    total, so the window runs over one row per location and day, however
+    many rows a location has.
     """
-    rolling = _with_running_vaccinations(countries(deaths), vaccinations)
+    steps = days.select(*DAILY_KEY, (F.col("death_rows") * F.col("doses")).alias("__step"))
+    return running_sum(steps, "__step", ["location"], ["date"], "RollingPeopleVaccinated").drop("__step")
+
+
+def progress_rows(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """The published columns of running vaccinations: pairs joined to their day's running total."""
+    rolling = pairs.join(totals, on=DAILY_KEY, how="inner")
     return rolling.select(
         F.col("continent").alias("Continent"),
         F.col("location").alias("Location"),
@@ -229,6 +228,26 @@ def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
     )
 
 
+def _with_running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The pairs of :func:`paired_vaccinations` with their running vaccination total.
+
+    The large pair table is shuffled once, for its own join; the running
+    totals come from per-day counts and join it on the same (location, date) key.
+    """
+    totals = running_vaccinations(vaccination_days(deaths, vaccinations))
+    return paired_vaccinations(deaths, vaccinations).join(totals, on=DAILY_KEY, how="inner")
+
+
+def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per country pair row: running vaccinations and the share of the population they represent.
+
+    The running total covers the location's pairs dated on or before the row,
+    so rows sharing a date share one total.
+    """
+    c = countries(deaths)
+    return progress_rows(paired_vaccinations(c, vaccinations), running_vaccinations(vaccination_days(c, vaccinations)))
+
+
 def vaccinated_series(deaths: DataFrame, vaccinations: DataFrame, locations: Sequence[str]) -> DataFrame:
     """Line-chart data: running vaccinated share per day for chosen countries.
 

@@ -18,10 +18,6 @@ from vantage.plans import epidemic as plan
 from vantage.schemas import COVID_DEATHS, COVID_VACCINATIONS
 from vantage.streaming import changelog
 
-# Locations are spread over this many hash buckets in the raw log, so a batch
-# re-reads only the buckets of the locations it touched.
-LOCATION_BUCKETS = 64
-
 
 def _stream(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
@@ -90,46 +86,59 @@ def run_vaccination_progress(
     checkpoint: str,
     files_per_batch: int = 1,
 ):
-    """Maintains per-country running vaccinations while both feeds arrive.
+    """Keeps what running vaccinations need while both feeds arrive.
 
-    Both feeds form one stream.  Each batch appends its rows to a raw log
-    bucketed by location, then recomputes the running totals of the locations
-    it touched from their full history (read from the touched buckets only)
-    and logs them.  A late row thus revises every later total of its location.
+    Both feeds form one stream.  Each batch writes, under its batch number,
+    its rows (``raw``) and its per location-day counts: rows of country
+    deaths, rows of vaccinations and summed doses (``days``).  A batch costs
+    work in proportion to its own size; a late row lands in its day's counts,
+    so every later running total of its location is revised when read.
     """
-    raw = f"{table.rstrip('/')}/raw"
-    out = f"{table.rstrip('/')}/progress"
-    d = _stream(spark, deaths_source, COVID_DEATHS, files_per_batch).select(
-        F.lit("d").alias("side"), "continent", "location", "date", "population",
-        F.lit(None).cast("bigint").alias("new_vaccinations"),
+    base = table.rstrip("/")
+    d = (
+        _stream(spark, deaths_source, COVID_DEATHS, files_per_batch)
+        .filter(F.col("continent").isNotNull())
+        .select(
+            F.lit("d").alias("side"), "continent", "location", "date", "population",
+            F.lit(None).cast("bigint").alias("new_vaccinations"),
+        )
     )
     v = _stream(spark, vaccinations_source, COVID_VACCINATIONS, files_per_batch).select(
         F.lit("v").alias("side"), F.lit(None).cast("string").alias("continent"), "location", "date",
         F.lit(None).cast("bigint").alias("population"), "new_vaccinations",
     )
-    bucket = F.pmod(F.xxhash64("location"), F.lit(LOCATION_BUCKETS)).alias("bucket")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("*", bucket)
-        changelog.write_batch(batch, batch_id, raw, partition_by=["bucket"])
-        touched_buckets = [r.bucket for r in batch.select("bucket").distinct().collect()]
-        if not touched_buckets:
-            return
-        touched = batch.select("location").distinct()
-        history = (
-            spark.read.parquet(raw)
-            .filter(F.col("bucket").isin(touched_buckets))
-            .join(touched, on="location", how="left_semi")
+        changelog.write_batch(batch, batch_id, f"{base}/raw")
+        counts = batch.groupBy(*plan.DAILY_KEY).agg(
+            F.count(F.when(F.col("side") == "d", F.lit(1))).alias("death_rows"),
+            F.count(F.when(F.col("side") == "v", F.lit(1))).alias("vaccination_rows"),
+            F.sum("new_vaccinations").alias("doses"),
         )
-        deaths = history.filter(F.col("side") == "d")
-        vaccinations = history.filter(F.col("side") == "v")
-        changelog.write_batch(plan.vaccination_progress(deaths, vaccinations), batch_id, out)
+        changelog.write_batch(counts, batch_id, f"{base}/days")
 
     builder = d.unionByName(v).writeStream.foreachBatch(apply)
     return changelog.run_available(builder, checkpoint)
 
 
 def read_vaccination_progress(spark: SparkSession, table: str) -> DataFrame:
-    """The current running vaccinations: each location as its newest recomputation left it."""
-    log = changelog.read_log(spark, f"{table.rstrip('/')}/progress")
-    return changelog.latest_batch_rows(log, ["Location"])
+    """The current running vaccinations over everything received.
+
+    The day counts of all batches are summed (one row per location and day),
+    the running totals are taken over them, and the received rows are paired
+    and joined to their day's total.
+    """
+    base = table.rstrip("/")
+    raw = changelog.read_log(spark, f"{base}/raw").drop(changelog.BATCH)
+    days = (
+        changelog.read_log(spark, f"{base}/days")
+        .groupBy(*plan.DAILY_KEY)
+        .agg(
+            F.sum("death_rows").alias("death_rows"),
+            F.sum("vaccination_rows").alias("vaccination_rows"),
+            F.sum("doses").alias("doses"),
+        )
+        .filter((F.col("death_rows") > 0) & (F.col("vaccination_rows") > 0))
+    )
+    pairs = plan.paired_vaccinations(raw.filter(F.col("side") == "d"), raw.filter(F.col("side") == "v"))
+    return plan.progress_rows(pairs, plan.running_vaccinations(days))
