@@ -27,6 +27,7 @@ CASES = [
     (jobs.films_scatter_density, sql.FILMS_SCATTER_DENSITY_SQL, []),
     (jobs.films_linear_fit, sql.FILMS_LINEAR_FIT_SQL, []),
     (jobs.films_fit_band, sql.FILMS_FIT_BAND_SQL, []),
+    (jobs.films_gross_drivers, sql.FILMS_GROSS_DRIVERS_SQL, ["feature"]),
 ]
 
 

@@ -132,3 +132,8 @@ def run_films_analysis(spark: SparkSession, csv_path: str, out_dir: str) -> Data
         f"{out}/films_fit_band"
     )
     return cleaned
+
+
+def films_gross_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Every other cleaned column's correlation with gross, strongest first."""
+    return plan.gross_drivers(_films(spark, root))

@@ -120,3 +120,18 @@ def schema_profile(films: DataFrame) -> DataFrame:
 def cardinality_approx(films: DataFrame) -> DataFrame:
     """Estimated distinct values of each text column of the raw list."""
     return profiling.approx_cardinality(films, profiling.text_columns(films))
+
+
+def gross_drivers(films: DataFrame) -> DataFrame:
+    """Every other cleaned column's Pearson r with gross, strongest first → ``(feature, r, n)``.
+
+    Text columns enter as category codes, whose order carries no meaning, so
+    their r only flags a dependence worth a closer look.  Columns whose r is
+    NULL come last.
+    """
+    matrix = encoded_correlation(films)
+    return (
+        matrix.filter((F.col("feature_y") == "gross") & (F.col("feature_x") != "gross"))
+        .select(F.col("feature_x").alias("feature"), "r", "n")
+        .orderBy(F.abs(F.col("r")).desc_nulls_last(), F.col("feature"))
+    )

@@ -157,3 +157,10 @@ FROM f
 """
 
 MOVIES_ROWS_SQL = "SELECT * FROM movies"
+
+FILMS_GROSS_DRIVERS_SQL = f"""
+SELECT feature_x AS feature, r, n
+FROM ({FILMS_ENCODED_CORRELATION_SQL}) m
+WHERE feature_y = 'gross' AND feature_x <> 'gross'
+ORDER BY abs(r) DESC NULLS LAST, feature
+"""
