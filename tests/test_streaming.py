@@ -31,9 +31,11 @@ def _halves(df, order: str):
     return df.filter(F.col(order) <= middle), df.filter(F.col(order) > middle)
 
 
-def _run_in_two_deliveries(first, second, source, run):
+def _run_in_two_deliveries(first, second, source, run, between=None):
     first.coalesce(1).write.mode("append").parquet(source)
     run()
+    if between is not None:
+        between()
     second.coalesce(1).write.mode("append").parquet(source)
     run()
     run()
@@ -49,7 +51,13 @@ def test_daily_latest_and_global_totals_survive_a_restart(spark, odd_root):
         epidemic_streams.run_daily_latest(spark, f"{work}/source", f"{work}/latest", f"{work}/ck-latest")
         epidemic_streams.run_global_daily_totals(spark, f"{work}/source", f"{work}/totals", f"{work}/ck-totals")
 
-    _run_in_two_deliveries(first, second, f"{work}/source", run)
+    def compact():
+        epidemic_streams.snapshot_daily_latest(spark, f"{work}/latest")
+        epidemic_streams.snapshot_global_daily_totals(spark, f"{work}/totals")
+        # A second snapshot with nothing new changes nothing.
+        epidemic_streams.snapshot_daily_latest(spark, f"{work}/latest")
+
+    _run_in_two_deliveries(first, second, f"{work}/source", run, between=compact)
     assert_rows_equal(
         rows_of(epidemic_streams.read_daily_latest(spark, f"{work}/latest")), rows_of(epidemic_plan.daily_latest(deaths))
     )
@@ -92,6 +100,7 @@ def test_dedup_stream_keeps_the_earliest_recorded_sale(spark, odd_root):
         first,
         f"{work}/source",
         lambda: housing_streams.run_dedup_stream(spark, f"{work}/source", f"{work}/kept", f"{work}/ck"),
+        between=lambda: housing_streams.snapshot_dedup_stream(spark, f"{work}/kept"),
     )
     assert_rows_equal(
         rows_of(housing_streams.read_dedup_stream(spark, f"{work}/kept")), rows_of(housing_plan.deduplicate(sales))

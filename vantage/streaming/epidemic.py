@@ -40,10 +40,18 @@ def run_daily_latest(spark: SparkSession, source: str, table: str, checkpoint: s
     return changelog.run_available(builder, checkpoint)
 
 
+def _newest_version(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, plan.DAILY_KEY, "reported_at")
+
+
 def read_daily_latest(spark: SparkSession, table: str) -> DataFrame:
     """The current daily table: each (location, date) at its newest ``reported_at``."""
-    rows = changelog.read_log(spark, table).drop(changelog.BATCH)
-    return latest_per_key(rows, plan.DAILY_KEY, "reported_at").select(*COVID_DEATHS.fieldNames())
+    return changelog.read_current(spark, table, _newest_version).select(*COVID_DEATHS.fieldNames())
+
+
+def snapshot_daily_latest(spark: SparkSession, table: str) -> int | None:
+    """Stores the current daily table so that later reads start from it."""
+    return changelog.snapshot(spark, table, _newest_version)
 
 
 # ------------------------------------------------------------ global daily totals
@@ -67,14 +75,23 @@ def run_global_daily_totals(spark: SparkSession, source: str, table: str, checkp
     return changelog.run_available(builder, checkpoint)
 
 
+def _newest_per_date(rows: DataFrame) -> DataFrame:
+    return changelog.newest_batch_rows(rows, ["date"])
+
+
 def read_global_daily_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current per-day totals with their death percentage, by date."""
-    current = changelog.latest_batch_rows(changelog.read_log(spark, table), ["date"])
+    current = changelog.read_current(spark, table, _newest_per_date)
     return current.select(
         "date", "total_cases", "total_deaths", percentage("total_deaths", "total_cases").alias("DeathPercentage")
     ).orderBy("date")
 
 
+def snapshot_global_daily_totals(spark: SparkSession, table: str) -> int | None:
+    """Stores the current per-day totals so that later reads start from them."""
+    return changelog.snapshot(spark, table, _newest_per_date)
+
+
 # ------------------------------------------------------------ running vaccinations
 
 

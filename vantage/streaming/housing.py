@@ -32,8 +32,12 @@ def run_dedup_stream(spark: SparkSession, source: str, table: str, checkpoint: s
 
 def read_dedup_stream(spark: SparkSession, table: str) -> DataFrame:
     """The kept rows: the lowest UniqueID of each sale key over everything received."""
-    rows = changelog.read_log(spark, table).drop(changelog.BATCH)
-    return plan.deduplicate(rows).select(*HOUSING_SALES.fieldNames())
+    return changelog.read_current(spark, table, plan.deduplicate).select(*HOUSING_SALES.fieldNames())
+
+
+def snapshot_dedup_stream(spark: SparkSession, table: str) -> int | None:
+    """Stores the current kept rows so that later reads start from them."""
+    return changelog.snapshot(spark, table, plan.deduplicate)
 
 
 # ------------------------------------------------------------ incremental clean
