@@ -66,7 +66,7 @@ def split_property_address(sales: DataFrame, trim: bool = False) -> DataFrame:
 def split_owner_address(sales: DataFrame, mode: str = "compat") -> DataFrame:
     """Adds OwnerSplitAddress, OwnerSplitCity and OwnerSplitState.
 
-    ``mode='compat'`` reproduces the original cleaning: commas become periods
+    ``mode='compat'`` is the object-name style split: commas become periods
     and the text splits at periods, so a period inside the street splits it
     too, and more than four parts give three NULLs.  ``mode='comma'`` splits
     at commas only, whatever the number of parts.  A missing or empty part is
@@ -128,7 +128,7 @@ def clean(sales: DataFrame, drop: Sequence[str] = REPLACED_COLUMNS) -> DataFrame
 def owner_split_differences(sales: DataFrame) -> DataFrame:
     """Sales whose owner address splits differently at commas only than with periods as separators.
 
-    These are the addresses the original split damages (periods inside a
+    These are the addresses the period-style split damages (periods inside a
     street, ``P.O. BOX``, more than four parts): a list to review before
     choosing a split.
     """

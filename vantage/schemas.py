@@ -75,7 +75,7 @@ MOVIES = T.StructType(
 )
 
 # The typed staging table of running vaccinations.  Bare ``numeric`` in the
-# original declaration means decimal(18, 0); the precision is written out
+# SQL declaration means decimal(18, 0); the precision is written out
 # because Spark's default decimal precision is 10.
 PERCENT_POPULATION_VACCINATED = T.StructType(
     [
