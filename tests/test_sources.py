@@ -102,3 +102,31 @@ def test_current_state_table_upserts_and_reruns_change_nothing(spark, odd_root):
     again = table.upsert(late)
     assert_rows_equal(rows_of(again), rows_of(epidemic.daily_latest(deaths)))
     assert_rows_equal(rows_of(table.upsert(again)), rows_of(again))
+
+
+def test_writer_refuses_paths_inside_or_around_its_input(spark, tiny_root):
+    from vantage.sources.sinks import write_table
+
+    df = read_table(spark, tiny_root, "movies")
+    for target in (
+        f"{tiny_root}/movies.parquet",
+        f"file:{tiny_root}/movies.parquet/inner",
+        tiny_root,
+    ):
+        with pytest.raises(ValueError):
+            write_table(df, target)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert write_table(df.limit(3), f"{folder}/copy") == f"{folder}/copy"
+    assert spark.read.parquet(f"{folder}/copy").count() == 3
+
+
+def test_views_and_positional_renames(spark, tiny_root):
+    from vantage.sources.tables import create_view, drop_view_if_exists, named_subquery, scan_table
+
+    deaths = read_table(spark, tiny_root, "covid_deaths").select("location", "date")
+    renamed = named_subquery(deaths, ["Location", "Day"])
+    assert renamed.columns == ["Location", "Day"]
+    create_view(renamed, "daily_places")
+    assert scan_table(spark, "daily_places").count() == deaths.count()
+    assert drop_view_if_exists(spark, "daily_places") is True
+    assert drop_view_if_exists(spark, "daily_places") is False
