@@ -27,6 +27,7 @@ CASES = [
     (jobs.housing_deduplicate, sql.HOUSING_DEDUPLICATE_SQL, []),
     (jobs.housing_clean, sql.HOUSING_CLEAN_SQL, []),
     (jobs.housing_owner_split_differences, sql.HOUSING_OWNER_SPLIT_DIFFERENCES_SQL, []),
+    (jobs.housing_fill_candidates, sql.HOUSING_FILL_CANDIDATES_SQL, []),
 ]
 
 

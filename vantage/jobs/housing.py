@@ -91,3 +91,8 @@ def housing_clean(spark: SparkSession, root: str) -> DataFrame:
 def housing_owner_split_differences(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose owner address splits differently at commas than at periods."""
     return plan.owner_split_differences(_sales(spark, root))
+
+
+def housing_fill_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """For parcels with sales lacking an address: the candidate addresses, their support and the fill's pick."""
+    return plan.fill_candidates(_sales(spark, root))

@@ -143,3 +143,30 @@ def owner_split_differences(sales: DataFrame) -> DataFrame:
         cond = ~F.col(f"period_{p}").eqNullSafe(F.col(f"comma_{p}"))
         differs = cond if differs is None else differs | cond
     return both.filter(differs)
+
+
+def fill_candidates(sales: DataFrame) -> DataFrame:
+    """For parcels with sales lacking an address: each distinct candidate address and its support.
+
+    → ``(ParcelID, candidate_address, sales, first_UniqueID, chosen)``: how many
+    of the parcel's sales carry the address, the lowest of their UniqueIDs,
+    and whether the fill picks it (it belongs to the parcel's lowest-UniqueID
+    sale with an address).  This shows what a fill chooses among with one row
+    per distinct address, not one per pair of sales.
+    """
+    with_gaps = sales.filter(F.col("PropertyAddress").isNull() & F.col("ParcelID").isNotNull()).select("ParcelID").distinct()
+    candidates = (
+        sales.filter(F.col("ParcelID").isNotNull() & F.col("PropertyAddress").isNotNull())
+        .join(with_gaps, on="ParcelID", how="left_semi")
+        .groupBy("ParcelID", F.col("PropertyAddress").alias("candidate_address"))
+        .agg(F.count(F.lit(1)).alias("sales"), F.min("UniqueID").alias("first_UniqueID"))
+    )
+    # The parcel's lowest id comes from a grouped minimum (combined map-side)
+    # joined back, not a window: a parcel with very many addresses would fill
+    # one window partition, while the join's skewed side can be split.
+    first_of_parcel = candidates.groupBy("ParcelID").agg(F.min("first_UniqueID").alias("__first"))
+    return (
+        candidates.join(first_of_parcel, on="ParcelID")
+        .withColumn("chosen", F.col("first_UniqueID") == F.col("__first"))
+        .drop("__first")
+    )

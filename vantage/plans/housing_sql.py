@@ -141,3 +141,18 @@ WHERE period_OwnerSplitAddress IS DISTINCT FROM comma_OwnerSplitAddress
    OR period_OwnerSplitCity IS DISTINCT FROM comma_OwnerSplitCity
    OR period_OwnerSplitState IS DISTINCT FROM comma_OwnerSplitState
 """
+
+HOUSING_FILL_CANDIDATES_SQL = """
+WITH gaps AS (
+  SELECT DISTINCT ParcelID FROM housing_sales WHERE PropertyAddress IS NULL AND ParcelID IS NOT NULL
+),
+c AS (
+  SELECT h.ParcelID, h.PropertyAddress AS candidate_address, count(*) AS sales, min(h.UniqueID) AS first_UniqueID
+  FROM housing_sales h JOIN gaps g ON h.ParcelID = g.ParcelID
+  WHERE h.PropertyAddress IS NOT NULL
+  GROUP BY h.ParcelID, h.PropertyAddress
+)
+SELECT ParcelID, candidate_address, sales, first_UniqueID,
+       first_UniqueID = min(first_UniqueID) OVER (PARTITION BY ParcelID) AS chosen
+FROM c
+"""
