@@ -41,6 +41,7 @@ CASES = [
     (jobs.cumulative_count_audit, sql.CUMULATIVE_COUNT_AUDIT_SQL, []),
     (jobs.continent_death_totals, sql.CONTINENT_DEATH_TOTALS_SQL, ["CountryDeathSum"]),
     (jobs.continent_daily_deaths_check, sql.CONTINENT_DAILY_DEATHS_CHECK_SQL, ["continent", "date"]),
+    (jobs.first_case_to_vaccination, sql.FIRST_CASE_TO_VACCINATION_SQL, ["location"]),
 ]
 
 

@@ -220,3 +220,8 @@ def continent_death_totals(spark: SparkSession, root: str) -> DataFrame:
 def continent_daily_deaths_check(spark: SparkSession, root: str) -> DataFrame:
     """Per continent and day, its countries' summed new deaths beside its own aggregate row's."""
     return plan.continent_daily_deaths_check(_deaths(spark, root))
+
+
+def first_case_to_vaccination(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the days from its first new case to its first vaccination day."""
+    return plan.first_case_to_vaccination(_deaths(spark, root), _vaccinations(spark, root))

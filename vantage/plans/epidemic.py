@@ -468,3 +468,23 @@ def continent_daily_deaths_check(deaths: DataFrame) -> DataFrame:
         .withColumn("difference", F.col("aggregate_new_deaths") - F.col("country_new_deaths"))
         .orderBy("continent", "date")
     )
+
+
+def first_case_to_vaccination(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per country: its first day with a new case, its first vaccination day, and the days between.
+
+    This is the length of the "before" period of :func:`death_rate_before_after`.
+    A country with no positive case count or no positive vaccination count
+    keeps a NULL for that date and for the gap; both sides are grouped
+    minimums combined map-side, joined on the location.
+    """
+    first_case = (
+        countries(deaths)
+        .groupBy("location")
+        .agg(F.min(F.when(F.col("new_cases") > 0, F.col("date"))).alias("first_case_date"))
+    )
+    return (
+        first_case.join(first_vaccination_dates(vaccinations), on="location", how="left")
+        .withColumn("days_to_first_vaccination", F.datediff("first_vax_date", "first_case_date"))
+        .orderBy("location")
+    )

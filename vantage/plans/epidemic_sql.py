@@ -273,3 +273,15 @@ SELECT coalesce(c.continent, a.continent) AS continent, coalesce(c.date, a.date)
 FROM c FULL OUTER JOIN a ON c.continent = a.continent AND c.date = a.date
 ORDER BY continent, date
 """
+
+FIRST_CASE_TO_VACCINATION_SQL = f"""
+WITH c AS (
+  SELECT location, min(CASE WHEN new_cases > 0 THEN date END) AS first_case_date
+  FROM covid_deaths WHERE continent IS NOT NULL GROUP BY location
+),
+fv AS ({FIRST_VACCINATION_DATES_SQL})
+SELECT c.location, c.first_case_date, fv.first_vax_date,
+       CAST(fv.first_vax_date - c.first_case_date AS INTEGER) AS days_to_first_vaccination
+FROM c LEFT JOIN fv ON c.location = fv.location
+ORDER BY c.location
+"""
