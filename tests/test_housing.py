@@ -28,6 +28,7 @@ CASES = [
     (jobs.housing_clean, sql.HOUSING_CLEAN_SQL, []),
     (jobs.housing_owner_split_differences, sql.HOUSING_OWNER_SPLIT_DIFFERENCES_SQL, []),
     (jobs.housing_fill_candidates, sql.HOUSING_FILL_CANDIDATES_SQL, []),
+    (jobs.housing_parcel_sale_history, sql.HOUSING_PARCEL_SALE_HISTORY_SQL, []),
 ]
 
 
@@ -133,3 +134,10 @@ def test_audit_numbering_splits_large_sales_exactly(spark, odd_root):
     split = rows_of(plan.duplicate_audit(data, rows_per_task=3))
     assert_rows_equal(split, whole)
     assert len(whole) >= 40
+
+
+def test_sale_history_splits_large_parcels_exactly(spark, odd_root):
+    sales = read_table(spark, odd_root, "housing_sales")
+    whole = rows_of(plan.parcel_sale_history(sales, rows_per_task=10**9))
+    split = rows_of(plan.parcel_sale_history(sales, rows_per_task=7))
+    assert_rows_equal(split, whole)

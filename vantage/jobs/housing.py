@@ -96,3 +96,8 @@ def housing_owner_split_differences(spark: SparkSession, root: str) -> DataFrame
 def housing_fill_candidates(spark: SparkSession, root: str) -> DataFrame:
     """For parcels with sales lacking an address: the candidate addresses, their support and the fill's pick."""
     return plan.fill_candidates(_sales(spark, root))
+
+
+def housing_parcel_sale_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with the previous sale of its parcel and the price change since it."""
+    return plan.parcel_sale_history(_sales(spark, root))

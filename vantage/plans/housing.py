@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions import flag_label, part_from_right, replace_text, split_first
@@ -170,3 +170,71 @@ def fill_candidates(sales: DataFrame) -> DataFrame:
         .withColumn("chosen", F.col("first_UniqueID") == F.col("__first"))
         .drop("__first")
     )
+
+
+def parcel_sale_history(sales: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Each sale with the previous sale of the same parcel and the price change since it.
+
+    → ``(ParcelID, UniqueID, SaleDate, SalePrice, previous_UniqueID,
+    previous_SalePrice, price_change)``.  Sales are ordered within a parcel by
+    SaleDate (missing dates first), then UniqueID; rows without a ParcelID are
+    left out.  A parcel with more than ``rows_per_task`` sales is cut into
+    SaleDate ranges handled in separate tasks; the first sale of a range
+    takes as its previous sale the last sale of the nearest earlier range
+    that has one, from a small per-(parcel, range) table.
+    """
+    rows = sales.filter(F.col("ParcelID").isNotNull()).select("ParcelID", "UniqueID", "SaleDate", "SalePrice")
+    day = F.datediff(F.col("SaleDate"), F.lit("1970-01-01").cast("date"))
+    hot = (
+        rows.groupBy("ParcelID")
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(day).alias("__lo"), F.max(day).alias("__hi"))
+        .filter(F.col("__n") > rows_per_task)
+        .select(
+            F.col("ParcelID").alias("__h_parcel"),
+            "__lo",
+            "__hi",
+            F.ceil(F.col("__n") / F.lit(rows_per_task)).alias("__ranges"),
+        )
+        .checkpoint(eager=True)
+    )
+    span = (F.col("__hi") - F.col("__lo")).cast("double") + F.lit(1.0)
+    position = (day - F.col("__lo")).cast("double") * F.col("__ranges").cast("double") / span
+    ranged = (
+        rows.join(hot, rows["ParcelID"] == hot["__h_parcel"], "left")
+        .withColumn("__range", F.coalesce(F.floor(position).cast("bigint"), F.lit(0).cast("bigint")))
+        .drop("__h_parcel", "__lo", "__hi", "__ranges")
+    )
+    order = [F.col("SaleDate").asc_nulls_first(), F.col("UniqueID").asc()]
+    w = Window.partitionBy("ParcelID", "__range").orderBy(*order)
+    local = ranged.withColumns(
+        {"__prev_id": F.lag("UniqueID").over(w), "__prev_price": F.lag("SalePrice").over(w)}
+    )
+    # Last sale of each range of a large parcel, carried forward over empty ranges.
+    last = F.max_by(F.struct("UniqueID", "SalePrice"), F.struct(F.col("SaleDate"), F.col("UniqueID")))
+    ends = ranged.filter(F.col("__range") > 0).select("ParcelID").distinct()
+    range_last = (
+        ranged.join(ends, on="ParcelID", how="left_semi")
+        .groupBy("ParcelID", "__range")
+        .agg(last.alias("__last"))
+    )
+    earlier = Window.partitionBy("ParcelID").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = range_last.select(
+        F.col("ParcelID").alias("__c_parcel"),
+        F.col("__range").alias("__c_range"),
+        F.last("__last", ignorenulls=True).over(earlier).alias("__before"),
+    )
+    joined = local.join(
+        carried, (local["ParcelID"] == carried["__c_parcel"]) & (local["__range"] == carried["__c_range"]), "left"
+    )
+    first_in_range = F.col("__prev_id").isNull()
+    previous_id = F.when(first_in_range, F.col("__before.UniqueID")).otherwise(F.col("__prev_id"))
+    previous_price = F.when(first_in_range, F.col("__before.SalePrice")).otherwise(F.col("__prev_price"))
+    return joined.select(
+        "ParcelID",
+        "UniqueID",
+        "SaleDate",
+        "SalePrice",
+        previous_id.alias("previous_UniqueID"),
+        previous_price.alias("previous_SalePrice"),
+        (F.col("SalePrice") - previous_price).alias("price_change"),
+    )

@@ -156,3 +156,13 @@ SELECT ParcelID, candidate_address, sales, first_UniqueID,
        first_UniqueID = min(first_UniqueID) OVER (PARTITION BY ParcelID) AS chosen
 FROM c
 """
+
+HOUSING_PARCEL_SALE_HISTORY_SQL = """
+SELECT ParcelID, UniqueID, SaleDate, SalePrice,
+       lag(UniqueID) OVER w AS previous_UniqueID,
+       lag(SalePrice) OVER w AS previous_SalePrice,
+       SalePrice - lag(SalePrice) OVER w AS price_change
+FROM housing_sales
+WHERE ParcelID IS NOT NULL
+WINDOW w AS (PARTITION BY ParcelID ORDER BY SaleDate NULLS FIRST, UniqueID)
+"""
