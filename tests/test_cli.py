@@ -21,3 +21,15 @@ def test_runs_a_query(spark, tiny_root, capsys):
     assert cli.main(["run", "global_totals", tiny_root, "--show", "1"]) == 0
     assert "DeathPercentage" in capsys.readouterr().out
     assert cli.main(["run", "no_such_query", tiny_root]) == 2
+
+
+def test_parameters_reach_the_query(spark, tiny_root, capsys):
+    assert cli.main(["run", "death_percentage", tiny_root, "--param", "place=JORRAMIGAL ", "--show", "2"]) == 0
+    assert "Jorramigal" in capsys.readouterr().out
+    params = cli.parse_params(epidemic.feed_infected_series, ["locations=A,B"])
+    assert params == {"locations": ["A", "B"]}
+    assert cli.main(["run", "global_totals", tiny_root, "--param", "place=x"]) == 2
+
+
+def test_numeric_parameters_are_converted():
+    assert cli.parse_params(films.films_scatter_density, ["bins=7"]) == {"bins": 7}

@@ -73,9 +73,9 @@ def films_strongest_pairs(spark: SparkSession, root: str) -> DataFrame:
     return plan.strongest_pairs(_films(spark, root))
 
 
-def films_scatter_density(spark: SparkSession, root: str) -> DataFrame:
+def films_scatter_density(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     """Cleaned films per cell of an equal-width budget/gross grid."""
-    return plan.scatter_density(_films(spark, root))
+    return plan.scatter_density(_films(spark, root), bins)
 
 
 def films_linear_fit(spark: SparkSession, root: str) -> DataFrame:
