@@ -29,6 +29,7 @@ CASES = [
     (jobs.housing_owner_split_differences, sql.HOUSING_OWNER_SPLIT_DIFFERENCES_SQL, []),
     (jobs.housing_fill_candidates, sql.HOUSING_FILL_CANDIDATES_SQL, []),
     (jobs.housing_parcel_sale_history, sql.HOUSING_PARCEL_SALE_HISTORY_SQL, []),
+    (jobs.housing_nominal_prices, sql.HOUSING_NOMINAL_PRICES_SQL, []),
 ]
 
 
@@ -141,3 +142,11 @@ def test_sale_history_splits_large_parcels_exactly(spark, odd_root):
     whole = rows_of(plan.parcel_sale_history(sales, rows_per_task=10**9))
     split = rows_of(plan.parcel_sale_history(sales, rows_per_task=7))
     assert_rows_equal(split, whole)
+
+
+def test_nominal_prices_split_large_parcels_exactly(spark, odd_root):
+    sales = read_table(spark, odd_root, "housing_sales")
+    whole = rows_of(plan.nominal_prices(sales, rows_per_task=10**9))
+    split = rows_of(plan.nominal_prices(sales, rows_per_task=7))
+    assert whole
+    assert_rows_equal(split, whole)

@@ -101,3 +101,8 @@ def housing_fill_candidates(spark: SparkSession, root: str) -> DataFrame:
 def housing_parcel_sale_history(spark: SparkSession, root: str) -> DataFrame:
     """Each sale with the previous sale of its parcel and the price change since it."""
     return plan.parcel_sale_history(_sales(spark, root))
+
+
+def housing_nominal_prices(spark: SparkSession, root: str, max_nominal: int = 100) -> DataFrame:
+    """Sales at a token price with the parcel's nearest earlier and later real prices."""
+    return plan.nominal_prices(_sales(spark, root), max_nominal)

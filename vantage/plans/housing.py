@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions import flag_label, part_from_right, replace_text, split_first
@@ -172,18 +172,15 @@ def fill_candidates(sales: DataFrame) -> DataFrame:
     )
 
 
-def parcel_sale_history(sales: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
-    """Each sale with the previous sale of the same parcel and the price change since it.
+def _date_ranges(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Adds ``__range``: 0 for ordinary parcels, a SaleDate range for very large ones.
 
-    → ``(ParcelID, UniqueID, SaleDate, SalePrice, previous_UniqueID,
-    previous_SalePrice, price_change)``.  Sales are ordered within a parcel by
-    SaleDate (missing dates first), then UniqueID; rows without a ParcelID are
-    left out.  A parcel with more than ``rows_per_task`` sales is cut into
-    SaleDate ranges handled in separate tasks; the first sale of a range
-    takes as its previous sale the last sale of the nearest earlier range
-    that has one, from a small per-(parcel, range) table.
+    A parcel with more than ``rows_per_task`` rows is cut into about
+    ``rows / rows_per_task`` contiguous SaleDate ranges (missing dates in
+    range 0), so that windows over a parcel and range stay within one task's
+    reach.  The few large parcels are found by a grouped count combined
+    map-side and pinned with a checkpoint.
     """
-    rows = sales.filter(F.col("ParcelID").isNotNull()).select("ParcelID", "UniqueID", "SaleDate", "SalePrice")
     day = F.datediff(F.col("SaleDate"), F.lit("1970-01-01").cast("date"))
     hot = (
         rows.groupBy("ParcelID")
@@ -199,42 +196,113 @@ def parcel_sale_history(sales: DataFrame, rows_per_task: int = 1_000_000) -> Dat
     )
     span = (F.col("__hi") - F.col("__lo")).cast("double") + F.lit(1.0)
     position = (day - F.col("__lo")).cast("double") * F.col("__ranges").cast("double") / span
-    ranged = (
+    return (
         rows.join(hot, rows["ParcelID"] == hot["__h_parcel"], "left")
         .withColumn("__range", F.coalesce(F.floor(position).cast("bigint"), F.lit(0).cast("bigint")))
         .drop("__h_parcel", "__lo", "__hi", "__ranges")
     )
-    order = [F.col("SaleDate").asc_nulls_first(), F.col("UniqueID").asc()]
-    w = Window.partitionBy("ParcelID", "__range").orderBy(*order)
-    local = ranged.withColumns(
-        {"__prev_id": F.lag("UniqueID").over(w), "__prev_price": F.lag("SalePrice").over(w)}
-    )
-    # Last sale of each range of a large parcel, carried forward over empty ranges.
-    last = F.max_by(F.struct("UniqueID", "SalePrice"), F.struct(F.col("SaleDate"), F.col("UniqueID")))
-    ends = ranged.filter(F.col("__range") > 0).select("ParcelID").distinct()
-    range_last = (
-        ranged.join(ends, on="ParcelID", how="left_semi")
+
+
+def _sale_order() -> list[Column]:
+    """Sales within a parcel: by SaleDate (missing first), then UniqueID."""
+    return [F.col("SaleDate").asc_nulls_first(), F.col("UniqueID").asc()]
+
+
+def _range_ends(ranged: DataFrame, value: Column, last: bool) -> DataFrame:
+    """Per (parcel, range) of a split parcel: the last (or first) non-NULL ``value`` in sale order,
+    carried across empty ranges to the following (or preceding) ranges.
+
+    → ``(__c_parcel, __c_range, __carried)`` holding, for each range, the
+    value from the nearest earlier (or later) range.  One row per range of
+    the large parcels only.
+    """
+    split = ranged.filter(F.col("__range") > 0).select("ParcelID").distinct()
+    pick = F.max_by if last else F.min_by
+    ends = (
+        ranged.join(split, on="ParcelID", how="left_semi")
+        .filter(value.isNotNull())
         .groupBy("ParcelID", "__range")
-        .agg(last.alias("__last"))
-    )
-    earlier = Window.partitionBy("ParcelID").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = range_last.select(
-        F.col("ParcelID").alias("__c_parcel"),
-        F.col("__range").alias("__c_range"),
-        F.last("__last", ignorenulls=True).over(earlier).alias("__before"),
+        .agg(pick(value, F.struct(F.col("SaleDate"), F.col("UniqueID"))).alias("__end"))
     )
-    joined = local.join(
-        carried, (local["ParcelID"] == carried["__c_parcel"]) & (local["__range"] == carried["__c_range"]), "left"
+    # Every range of a split parcel, so that empty ranges also receive a carried value.
+    all_ranges = ranged.join(split, on="ParcelID", how="left_semi").select("ParcelID", "__range").distinct()
+    with_ends = all_ranges.join(ends, on=["ParcelID", "__range"], how="left")
+    if last:
+        frame = Window.partitionBy("ParcelID").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.last("__end", ignorenulls=True).over(frame)
+    else:
+        frame = Window.partitionBy("ParcelID").orderBy("__range").rowsBetween(1, Window.unboundedFollowing)
+        carried = F.first("__end", ignorenulls=True).over(frame)
+    return with_ends.select(
+        F.col("ParcelID").alias("__c_parcel"), F.col("__range").alias("__c_range"), carried.alias("__carried")
     )
-    first_in_range = F.col("__prev_id").isNull()
-    previous_id = F.when(first_in_range, F.col("__before.UniqueID")).otherwise(F.col("__prev_id"))
-    previous_price = F.when(first_in_range, F.col("__before.SalePrice")).otherwise(F.col("__prev_price"))
+
+
+def _join_carried(df: DataFrame, carried: DataFrame) -> DataFrame:
+    on = (df["ParcelID"] == carried["__c_parcel"]) & (df["__range"] == carried["__c_range"])
+    return df.join(carried, on, "left").drop("__c_parcel", "__c_range")
+
+
+def parcel_sale_history(sales: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Each sale with the previous sale of the same parcel and the price change since it.
+
+    → ``(ParcelID, UniqueID, SaleDate, SalePrice, previous_UniqueID,
+    previous_SalePrice, price_change)``.  Sales are ordered within a parcel by
+    SaleDate (missing dates first), then UniqueID; rows without a ParcelID are
+    left out.  A parcel with more than ``rows_per_task`` sales is cut into
+    SaleDate ranges handled in separate tasks; the first sale of a range
+    takes as its previous sale the last sale of the nearest earlier range.
+    """
+    rows = sales.filter(F.col("ParcelID").isNotNull()).select("ParcelID", "UniqueID", "SaleDate", "SalePrice")
+    ranged = _date_ranges(rows, rows_per_task)
+    w = Window.partitionBy("ParcelID", "__range").orderBy(*_sale_order())
+    local = ranged.withColumn("__prev", F.lag(F.struct("UniqueID", "SalePrice")).over(w))
+    joined = _join_carried(local, _range_ends(ranged, F.struct("UniqueID", "SalePrice"), last=True))
+    previous = F.coalesce(F.col("__prev"), F.col("__carried"))
     return joined.select(
         "ParcelID",
         "UniqueID",
         "SaleDate",
         "SalePrice",
-        previous_id.alias("previous_UniqueID"),
-        previous_price.alias("previous_SalePrice"),
-        (F.col("SalePrice") - previous_price).alias("price_change"),
+        previous["UniqueID"].alias("previous_UniqueID"),
+        previous["SalePrice"].alias("previous_SalePrice"),
+        (F.col("SalePrice") - previous["SalePrice"]).alias("price_change"),
+    )
+
+
+def nominal_prices(sales: DataFrame, max_nominal: int = 100, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Sales at a token price (at most ``max_nominal``) with the parcel's nearest real prices.
+
+    → ``(ParcelID, UniqueID, SaleDate, SalePrice, previous_real_price,
+    next_real_price)``: the closest earlier and later sale of the same parcel
+    whose price is above ``max_nominal``, in the order of
+    :func:`parcel_sale_history`; NULL where there is none.  Rows without a
+    ParcelID or price are left out.  Large parcels are split into SaleDate
+    ranges as in :func:`parcel_sale_history`.
+    """
+    rows = sales.filter(F.col("ParcelID").isNotNull() & F.col("SalePrice").isNotNull()).select(
+        "ParcelID", "UniqueID", "SaleDate", "SalePrice"
+    )
+    ranged = _date_ranges(rows, rows_per_task)
+    real = F.when(F.col("SalePrice") > max_nominal, F.col("SalePrice"))
+    ordered = Window.partitionBy("ParcelID", "__range").orderBy(*_sale_order())
+    local = ranged.withColumns(
+        {
+            "__before": F.last(real, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
+            "__after": F.first(real, ignorenulls=True).over(ordered.rowsBetween(1, Window.unboundedFollowing)),
+        }
+    )
+    with_before = _join_carried(local, _range_ends(ranged, real, last=True)).withColumnRenamed(
+        "__carried", "__carried_before"
+    )
+    with_both = _join_carried(with_before, _range_ends(ranged, real, last=False)).withColumnRenamed(
+        "__carried", "__carried_after"
+    )
+    return with_both.filter(F.col("SalePrice") <= max_nominal).select(
+        "ParcelID",
+        "UniqueID",
+        "SaleDate",
+        "SalePrice",
+        F.coalesce("__before", "__carried_before").alias("previous_real_price"),
+        F.coalesce("__after", "__carried_after").alias("next_real_price"),
     )

@@ -166,3 +166,19 @@ FROM housing_sales
 WHERE ParcelID IS NOT NULL
 WINDOW w AS (PARTITION BY ParcelID ORDER BY SaleDate NULLS FIRST, UniqueID)
 """
+
+HOUSING_NOMINAL_PRICES_SQL = """
+SELECT ParcelID, UniqueID, SaleDate, SalePrice, previous_real_price, next_real_price
+FROM (
+  SELECT ParcelID, UniqueID, SaleDate, SalePrice,
+         last(CASE WHEN SalePrice > 100 THEN SalePrice END IGNORE NULLS) OVER (
+           PARTITION BY ParcelID ORDER BY SaleDate NULLS FIRST, UniqueID
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_real_price,
+         first(CASE WHEN SalePrice > 100 THEN SalePrice END IGNORE NULLS) OVER (
+           PARTITION BY ParcelID ORDER BY SaleDate NULLS FIRST, UniqueID
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_real_price
+  FROM housing_sales
+  WHERE ParcelID IS NOT NULL AND SalePrice IS NOT NULL
+) t
+WHERE SalePrice <= 100
+"""
