@@ -208,6 +208,10 @@ def _sale_order() -> list[Column]:
     return [F.col("SaleDate").asc_nulls_first(), F.col("UniqueID").asc()]
 
 
+def _reversed_sale_order() -> list[Column]:
+    return [F.col("SaleDate").desc_nulls_last(), F.col("UniqueID").desc()]
+
+
 def _range_ends(ranged: DataFrame, value: Column, last: bool) -> DataFrame:
     """Per (parcel, range) of a split parcel: the last (or first) non-NULL ``value`` in sale order,
     carried across empty ranges to the following (or preceding) ranges.
@@ -227,12 +231,9 @@ def _range_ends(ranged: DataFrame, value: Column, last: bool) -> DataFrame:
     # Every range of a split parcel, so that empty ranges also receive a carried value.
     all_ranges = ranged.join(split, on="ParcelID", how="left_semi").select("ParcelID", "__range").distinct()
     with_ends = all_ranges.join(ends, on=["ParcelID", "__range"], how="left")
-    if last:
-        frame = Window.partitionBy("ParcelID").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.last("__end", ignorenulls=True).over(frame)
-    else:
-        frame = Window.partitionBy("ParcelID").orderBy("__range").rowsBetween(1, Window.unboundedFollowing)
-        carried = F.first("__end", ignorenulls=True).over(frame)
+    direction = F.col("__range").asc() if last else F.col("__range").desc()
+    frame = Window.partitionBy("ParcelID").orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last("__end", ignorenulls=True).over(frame)
     return with_ends.select(
         F.col("ParcelID").alias("__c_parcel"), F.col("__range").alias("__c_range"), carried.alias("__carried")
     )
@@ -285,11 +286,14 @@ def nominal_prices(sales: DataFrame, max_nominal: int = 100, rows_per_task: int
     )
     ranged = _date_ranges(rows, rows_per_task)
     real = F.when(F.col("SalePrice") > max_nominal, F.col("SalePrice"))
-    ordered = Window.partitionBy("ParcelID", "__range").orderBy(*_sale_order())
+    # Both lookups use a frame that grows from the partition start, which
+    # Spark updates row by row; the later price reads the reversed order.
+    forward = Window.partitionBy("ParcelID", "__range").orderBy(*_sale_order())
+    backward = Window.partitionBy("ParcelID", "__range").orderBy(*_reversed_sale_order())
     local = ranged.withColumns(
         {
-            "__before": F.last(real, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-            "__after": F.first(real, ignorenulls=True).over(ordered.rowsBetween(1, Window.unboundedFollowing)),
+            "__before": F.last(real, ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, -1)),
+            "__after": F.last(real, ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
     with_before = _join_carried(local, _range_ends(ranged, real, last=True)).withColumnRenamed(
