@@ -15,7 +15,16 @@ from vantage.jobs import epidemic, films, housing
 # (one per pair of features) in a single window partition.
 BOUNDED_GLOBAL_WINDOWS = {"films_strongest_pairs"}
 
-FORBIDDEN = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+# Row-at-a-time Python, all-pairs joins, and window frames reaching to the end
+# of the partition (Spark re-scans the rest of the partition for every row).
+FORBIDDEN = (
+    "PythonUDF",
+    "BatchEvalPython",
+    "ArrowEvalPython",
+    "CartesianProduct",
+    "BroadcastNestedLoopJoin",
+    "unboundedfollowing",
+)
 
 
 def _queries():
