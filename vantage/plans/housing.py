@@ -3,8 +3,10 @@
 ``sales`` is the register (``housing_sales``): ``UniqueID`` identifies a row
 and ``ParcelID`` a property that repeats across sales.  One master parcel can
 hold a large share of all sales, so per-parcel work is done with aggregates
-that combine map-side rather than with windows or self joins on the parcel.
-Every step returns a new DataFrame; the input is never edited.
+that combine map-side rather than self joins on the parcel, and the windows
+over a parcel's sales (previous sale, nearest real price) split a very
+large parcel into date ranges handled by separate tasks.  Every step returns
+a new DataFrame; the input is never edited.
 """
 
 from __future__ import annotations
