@@ -45,3 +45,23 @@ def test_range_split_numbering(spark, pairs, rows_per_task):
             expected[i] = n
     got = {r.id: r.row_num for r in number_rows_by_ranges(df, ["k1", "k2"], "id", "row_num", rows_per_task).collect()}
     assert got == expected
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["p", "q", None]), st.sampled_from(["x", "y", None])), min_size=1, max_size=40
+    )
+)
+def test_fill_from_siblings(spark, rows):
+    from vantage.operators.cleaning import fill_from_siblings
+
+    data = [(i, key, value) for i, (key, value) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, key string, value string")
+    donors = {}
+    for i, key, value in data:
+        if key is not None and value is not None and key not in donors:
+            donors[key] = value
+    expected = {i: (value if value is not None or key is None else donors.get(key)) for i, key, value in data}
+    got = {r.id: r.value for r in fill_from_siblings(df, "value", "key", "id").collect()}
+    assert got == expected
