@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vantage.llm.chat_format import digest_chats, format_chats
 from vantage.llm.quality_rules import quality_report
+from vantage.llm.secret_scan import scan_secrets
 from vantage.llm.sharding import assign_shards, even_tree, shard_of, with_added_shard
 from vantage.sources import read_table
 
@@ -29,3 +31,23 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     )
     placed = assign_shards(docs, tree)
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats all conversations for training and reads their turns and loss text back."""
+    return digest_chats(format_chats(conversations))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts, places, and a digest of the places of the three basic kinds."""
+    basic = ("assign", "access", "hex")
+    places = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return scan_secrets(read_table(spark, root, "documents")).select(
+        "doc_id",
+        *[count(kind) for kind in basic],
+        F.sha2(places(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
