@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.llm.chat_format import digest_chats, format_chats
+from vantage.llm.html_text import extract_text
+from vantage.llm.mixing import mix_documents
+from vantage.llm.quality_model import fit_quality_model, score_quality
 from vantage.llm.quality_rules import quality_report
 from vantage.llm.secret_scan import scan_secrets
 from vantage.llm.sharding import assign_shards, even_tree, shard_of, with_added_shard
 from vantage.sources import read_table
 
+#: Shares of sources and languages are evened out, topics stay as they are.
+MIX_TARGETS = {"source": 0.8, "lang": 0.8, "topic": 1.0}
+
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts, failed rules and verdict of every document."""
@@ -51,3 +57,25 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(places(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         places(F.col("secrets")).alias("spans"),
     )
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_text(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from labels outside the held-out fifth."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = read_table(spark, root, "documents")
+    model = fit_quality_model(docs, read_table(spark, root, "labels").filter(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight in the mixture, its sampling probability and whether it is sampled."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    return mix_documents(docs, MIX_TARGETS).select("doc_id", "mix.*")
