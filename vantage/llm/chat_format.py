@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vantage.llm.tables import by_size
+
 TURN_START, TURN_FOOT = "<|im_start|>", "<|im_end|>\n"
 
 #: Strings that tokenizers of common chat models read as control tokens.
@@ -106,21 +108,11 @@ def assemble(conv_ids: pa.Array, roles: pa.Array, texts: pa.Array, part: int) ->
     )
 
 
-def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about ASSEMBLE_BYTES of text, or of one longer row."""
-    groups = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)) // ASSEMBLE_BYTES
-    cuts = np.flatnonzero(np.diff(groups)) + 1
-    for begin, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-        if begin < end:
-            yield batch.slice(begin, end - begin)
-
-
 def _format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId() << 40  # the partitions are in order, too
-    for batch in batches:
-        for rows in _by_size(batch):
-            yield (made := assemble(rows.column("conv_id"), rows.column("role"), rows.column("text"), part))
-            part += made.num_rows
+    for batch in by_size(batches, "text", ASSEMBLE_BYTES):
+        yield (made := assemble(batch.column("conv_id"), batch.column("role"), batch.column("text"), part))
+        part += made.num_rows
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:

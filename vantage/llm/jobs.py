@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.llm.chat_format import digest_chats, format_chats
+from vantage.llm.decontamination import find_leaked_items
 from vantage.llm.html_text import extract_text
+from vantage.llm.jaccard_join import similar_components
+from vantage.llm.line_dedup import remove_repeated_lines
 from vantage.llm.mixing import mix_documents
 from vantage.llm.quality_model import fit_quality_model, score_quality
 from vantage.llm.quality_rules import quality_report
@@ -79,3 +82,18 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """Every document's weight in the mixture, its sampling probability and whether it is sampled."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     return mix_documents(docs, MIX_TARGETS).select("doc_id", "mix.*")
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one has already."""
+    return remove_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-copies of every document: four-word shingles, at least 85 % alike."""
+    return similar_components(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return find_leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
