@@ -41,7 +41,7 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     lows = [1]
     while lows[-1] < 2**40:
-        lows.append(lows[-1] * 100 // percent + 1)
+        lows.append(int(lows[-1] * (100 / percent) ** 1.5) + 1)
     most_differences = np.array([2 * (high - 1) * (100 - percent) // (100 + percent) for high in lows[1:]])
     left_out = 1 + most_differences // 30
     groups = np.where(most_differences > 0, most_differences // 2 + 1 + 2 * left_out, 0)
@@ -175,8 +175,11 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     emit = functools.partial(_emit_signatures, words=words, percent=percent)
     emitted = known.mapInArrow(emit, "signature bigint, doc_id bigint")
     order = F.shiftrightunsigned("signature", 24)  # another order of documents for each signature
-    lowest = F.min(F.col("doc_id").bitwiseXOR(order)).over(Window.partitionBy("signature"))
-    shared = emitted.select("signature", "doc_id", lowest.bitwiseXOR(order).alias("head")).filter("doc_id != head")
+    alike = Window.partitionBy("signature")
+    lowest = F.min(F.col("doc_id").bitwiseXOR(order)).over(alike)
+    members = F.count("*").over(alike).alias("members")
+    shared = emitted.select("signature", "doc_id", lowest.bitwiseXOR(order).alias("head"), members)
+    shared = shared.filter("doc_id != head")
     shared = stored(shared, "shared-signatures")
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -197,13 +200,16 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     placed = facts.join(components, F.col("doc_id") == F.col("node"), "left").select(facts["*"], component)
     placed = stored(placed, "placed-sets")
     heads = placed.select(F.col("doc_id").alias("head"), F.col("component").alias("head_component"))
-    members = shared.join(placed, "doc_id").join(heads, "head")
-    apart = members.filter("component != head_component").select("signature", *placed.columns)
-    all_heads = shared.select("signature", F.col("head").alias("doc_id")).distinct().join(placed, "doc_id")
-    everyone = members.select("signature", *placed.columns).unionByName(all_heads.select("signature", *placed.columns))
+    crowded = shared.filter("members > 2")  # of two, the head was the only one to compare with
+    judged = crowded.join(placed.select("doc_id", "component"), "doc_id").join(heads, "head")
+    apart = stored(judged.filter("component != head_component").select("signature", "doc_id"), "still-apart")
+    open_ones = crowded.join(apart.select("signature").distinct(), "signature", "left_semi")
+    their_heads = open_ones.select("signature", F.col("head").alias("doc_id")).distinct()
+    everyone = open_ones.select("signature", "doc_id").unionByName(their_heads)
     same_signature = F.col("x.signature") == F.col("y.signature")
-    others = apart.alias("x").join(
-        everyone.alias("y"), same_signature & (F.col("x.component") != F.col("y.component")) & _plausible(percent)
+    others = apart.join(placed, "doc_id").alias("x").join(
+        everyone.join(placed, "doc_id").alias("y"),
+        same_signature & (F.col("x.component") != F.col("y.component")) & _plausible(percent),
     )
     rest = stored(compared(others).join(tested, ["a", "b"], "left_anti"), "remaining-pairs")
     more = _verified(known, rest, words, percent)
