@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vantage.llm.tables import stored
+
 #: A line takes the white space after it along.
-_LINE_ENDS = r"(?<=\n|[.!?] )(?=\S)"
+_LINE_ENDS = r"(?<=[\n ])(?=\S)(?<=\n|[.!?] )"
 WINDOW_LINES = 3
 #: Shorter windows are stock phrases, such as three words that happen to be sentences.
 MIN_WINDOW_CHARS = 60
@@ -46,6 +48,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     version = F.hash("text").alias("_version")
     windows = docs.select("doc_id", version, F.inline(_windows(F.col("text")))).drop("chars")
+    windows = stored(windows, "line-windows")  # read twice
     place = F.struct("doc_id", "_version", "at")
     repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = repeated.filter(F.col("first") < F.col("last")).select("window", "first")
