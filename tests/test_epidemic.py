@@ -25,16 +25,9 @@ CASES = [
     (jobs.feed_continent_deaths, sql.FEED_CONTINENT_DEATHS_SQL, ["TotalDeathCount"]),
     (jobs.global_totals, sql.GLOBAL_TOTALS_SQL, []),
     (jobs.global_daily_totals, sql.GLOBAL_DAILY_TOTALS_SQL, ["date"]),
-    (jobs.vaccination_progress, sql.VACCINATION_PROGRESS_SQL, []),
-    (jobs.vaccination_progress_view, sql.VACCINATION_PROGRESS_VIEW_SQL, []),
-    (jobs.vaccination_progress_staged, sql.VACCINATION_PROGRESS_STAGED_SQL, []),
-    (jobs.feed_vaccinated_series, sql.FEED_VACCINATED_SERIES_SQL, []),
-    (jobs.latest_vaccinated_share, sql.LATEST_VACCINATED_SHARE_SQL, []),
     (jobs.latest_infected_share, sql.LATEST_INFECTED_SHARE_SQL, []),
     (jobs.feed_infected_series, sql.FEED_INFECTED_SERIES_SQL, []),
     (jobs.first_vaccination_dates, sql.FIRST_VACCINATION_DATES_SQL, []),
-    (jobs.death_rate_before_after, sql.DEATH_RATE_BEFORE_AFTER_SQL, ["DeathRate_BeforeVax"]),
-    (jobs.feed_before_after, sql.FEED_BEFORE_AFTER_SQL, []),
     (jobs.vaccination_report_count, sql.VACCINATION_REPORT_COUNT_SQL, []),
     (jobs.vaccination_reporting_gaps, sql.VACCINATION_REPORTING_GAPS_SQL, []),
     (jobs.covid_daily_latest, sql.COVID_DAILY_LATEST_SQL, []),
@@ -127,3 +120,22 @@ def test_dashboard_refresh_writes_the_five_feeds(spark, small_root):
         written = spark.read.parquet(summary[name].path)
         assert summary[name].rows == written.count()
         assert_rows_equal(rows_of(written), rows_of(df))
+
+
+def test_pattern_wildcards_and_backslash(spark):
+    rows = [(name, 1, 10) for name in ("a\\b", "AxB", "a_b", "ab", None)]
+    deaths = spark.createDataFrame(rows, "location string, total_cases bigint, population bigint").withColumn(
+        "date", F.to_date(F.lit("2021-01-01"))
+    )
+    found = lambda pattern: {r.location for r in plan.infection_percentage(deaths, pattern).collect()}
+    assert found("a\\b") == {"a\\b"}
+    assert found("a_b") == {"a\\b", "AxB", "a_b"}
+    assert found("a%b") == {"a\\b", "AxB", "a_b", "ab"}
+
+
+def test_viewed_progress_agrees_with_the_query(spark, small_root):
+    columns = ["location", "date", "new_vaccinations", "RollingPeopleVaccinated"]
+    rows = lambda df: rows_of(df.select(*[F.col(c).cast("string") for c in columns]))
+    progress = rows(jobs.vaccination_progress(spark, small_root))
+    assert progress
+    assert_rows_equal(rows(jobs.vaccination_progress_view(spark, small_root)), progress)

@@ -3,41 +3,31 @@
 from vantage.functions.numeric import (
     case_when,
     flag_label,
-    if_null,
     is_missing,
     nan_to_null,
-    null_if,
     percentage,
-    ratio_percentage,
     zero_fill_truncate,
 )
 from vantage.functions.text import (
     equals_ignoring_case,
     extract_year,
-    find_position,
     like_ignoring_case,
     part_from_right,
     replace_text,
     split_first,
-    trimmed_length,
 )
 
 __all__ = [
     "case_when",
     "equals_ignoring_case",
     "extract_year",
-    "find_position",
     "flag_label",
-    "if_null",
     "is_missing",
     "like_ignoring_case",
     "nan_to_null",
-    "null_if",
     "part_from_right",
     "percentage",
-    "ratio_percentage",
     "replace_text",
     "split_first",
-    "trimmed_length",
     "zero_fill_truncate",
 ]

@@ -17,21 +17,6 @@ def percentage(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_col(num).cast("double") * F.lit(100.0), _col(den).cast("double"))
 
 
-def ratio_percentage(num: Column | str, den: Column | str) -> Column:
-    """``num / den * 100`` in double precision, NULL on NULL or zero (the division comes first)."""
-    return F.try_divide(_col(num).cast("double"), _col(den).cast("double")) * F.lit(100.0)
-
-
-def null_if(c: Column | str, value) -> Column:
-    """NULL where ``c`` equals ``value``, else ``c``."""
-    return F.nullif(_col(c), F.lit(value))
-
-
-def if_null(c: Column | str, fallback: Column | str) -> Column:
-    """``c`` unless it is NULL, then ``fallback`` (two-argument ISNULL)."""
-    return F.coalesce(_col(c), _col(fallback))
-
-
 def case_when(branches: Sequence[tuple[Column, Column | object]], default=None) -> Column:
     """A searched CASE: the value of the first true condition, else ``default``."""
     if not branches:

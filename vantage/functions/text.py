@@ -27,18 +27,11 @@ def equals_ignoring_case(c: Column | str, value: str) -> Column:
 
 
 def like_ignoring_case(c: Column | str, pattern: str) -> Column:
-    """Wildcard match of the whole text, ignoring case: ``%`` any run, ``_`` one character."""
-    return _col(c).ilike(pattern)
+    """Wildcard match of the whole text, ignoring case: ``%`` any run, ``_`` one character.
 
-
-def find_position(c: Column | str, needle: str) -> Column:
-    """1-based position of the first ``needle`` in ``c``, 0 when absent."""
-    return F.instr(_col(c), needle)
-
-
-def trimmed_length(c: Column | str) -> Column:
-    """Length ignoring trailing spaces."""
-    return F.length(F.rtrim(_col(c)))
+    Every other character, a backslash too, stands for itself.
+    """
+    return _col(c).ilike(pattern.replace("\\", "\\\\"))
 
 
 def replace_text(c: Column | str, old: str, new: str) -> Column:

@@ -18,21 +18,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
-    """Distinct combinations of ``cols`` (NULLs equal)."""
-    return df.select(*cols).distinct()
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """The domain of one column, NULL included if present."""
-    return df.select(col).distinct()
-
-
-def group_max(df: DataFrame, keys: Sequence[str], exprs: dict[str, Column | str]) -> DataFrame:
-    """Maximum of each named expression per group of ``keys``."""
-    return df.groupBy(*keys).agg(*[F.max(_col(e)).alias(name) for name, e in exprs.items()])
-
-
 def first_event_date(df: DataFrame, key: str, date: str, cond: Column, name: str = "first_date") -> DataFrame:
     """Earliest ``date`` per ``key`` among rows where ``cond`` holds; keys without one are absent."""
     return df.filter(cond).groupBy(key).agg(F.min(date).alias(name))

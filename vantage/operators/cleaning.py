@@ -81,11 +81,6 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return df.withColumn(name, F.row_number().over(w))
 
 
-def find_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "row_num") -> DataFrame:
-    """Every row after the first of its key, with its position as ``name``."""
-    return number_rows(df, keys, order, name).filter(F.col(name) > 1)
-
-
 def remove_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keeps the first row of each key by ``order``.
 
@@ -99,14 +94,10 @@ def remove_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 def keep_lowest_id(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Keeps the row with the lowest ``row_id`` of each key (NULL key values equal).
 
-    ``row_id`` must be unique and non-NULL.  The lowest id per key is found by
-    a hash aggregate combined map-side, so a key repeated very many times
-    costs one partial row per task; the rows are then picked by a semi join
-    on the id, which is unique and so spreads evenly.  Neither step sorts:
-    the join builds a hash table of ids per partition.
+    ``row_id`` must be unique and non-NULL.  A key repeated very many times is
+    cut down in each task before the shuffle, and the sort can spill.
     """
-    keep = df.groupBy(*keys).agg(F.min(row_id).alias(row_id)).select(row_id)
-    return df.join(keep.hint("shuffle_hash"), on=row_id, how="left_semi")
+    return remove_duplicates(df, keys, [F.col(row_id)])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -123,11 +114,6 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def fill_missing(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
-    """Replaces NULL (and NaN in floating columns) by ``value`` in ``cols``."""
-    return df.fillna(value, subset=list(cols))
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
     cond = None
     for k in keys:

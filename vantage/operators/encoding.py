@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 
 from vantage.operators.profiling import text_columns
 
-# Dictionaries with at most this many values are broadcast to the join;
-# larger ones are joined with a shuffle.
-BROADCAST_MAX_VALUES = 200_000
-
-# Joins the column name and a value into one dictionary key; a control
-# character that does not occur in column names.
-KEY_SEPARATOR = "\u0001"
-
 
 def category_dictionary(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``(column_name, value, code)`` for every distinct non-NULL value of each of ``cols``.
@@ -71,37 +63,19 @@ def encode_categories(df: DataFrame, cols: Sequence[str] | None = None, partitio
     """Replaces each text column (or each of ``cols``) by its 64-bit category code, NULL by -1.
 
     Column order and all other columns stay as they are.  The codes do not
-    depend on row order or partitioning.  The dictionary sizes are counted
-    first: when all dictionaries together are under a fixed bound, one
-    broadcast table serves every column; otherwise each column joins its own
-    dictionary, broadcast when that one is under the bound and by a shuffle
-    join when not.
+    depend on row order or partitioning.  Each column joins its own part of the
+    stored dictionary; Spark broadcasts it or not by its size.
     """
     cols = list(cols) if cols is not None else text_columns(df)
     if not cols:
         return df
     dictionary = category_dictionary(df, cols, partitions)
-    sizes = {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
-    if sum(sizes.values()) <= BROADCAST_MAX_VALUES:
-        # All dictionaries together are small: every column joins the same
-        # broadcast table on one combined key, computed the same way for each
-        # join, so Spark sends the table once and reuses it.
-        keyed = F.broadcast(
-            dictionary.select(F.concat_ws(KEY_SEPARATOR, "column_name", "value").alias("__key"), "code")
+    for c in cols:
+        codes = dictionary.filter(F.col("column_name") == c).select(
+            F.col("value").alias(f"__value_{c}"), F.col("code").alias(f"__code_{c}")
         )
-        for c in cols:
-            codes = keyed.select(F.col("__key").alias(f"__key_{c}"), F.col("code").alias(f"__code_{c}"))
-            key = F.concat_ws(KEY_SEPARATOR, F.lit(c), out[c].cast("string"))
-            out = out.join(codes, key == F.col(f"__key_{c}"), "left")
-    else:
-        for c in cols:
-            codes = dictionary.filter(F.col("column_name") == c).select(
-                F.col("value").alias(f"__value_{c}"), F.col("code").alias(f"__code_{c}")
-            )
-            if sizes.get(c, 0) <= BROADCAST_MAX_VALUES:
-                codes = F.broadcast(codes)
-            out = out.join(codes, out[c].cast("string") == F.col(f"__value_{c}"), "left")
+        out = out.join(codes, out[c].cast("string") == F.col(f"__value_{c}"), "left")
     return out.select(
         *[
             F.coalesce(F.col(f"__code_{c}"), F.lit(-1)).cast("bigint").alias(c) if c in cols else F.col(c)

@@ -156,9 +156,9 @@ def continent_deaths(deaths: DataFrame) -> DataFrame:
     continent_names = countries(deaths).select(F.col("continent").alias("location")).distinct()
     return (
         aggregates_only(deaths)
-        .join(continent_names, on="location", how="left_semi")
         .groupBy("location")
         .agg(F.max("total_deaths").alias("TotalDeathCount"))
+        .join(continent_names, on="location", how="left_semi")
         .orderBy(F.col("TotalDeathCount").desc_nulls_last())
     )
 
@@ -341,11 +341,12 @@ def death_rate_before_after(deaths: DataFrame, vaccinations: DataFrame) -> DataF
 
     The cutoff day counts as "after".  Each rate is ``100 * D / C`` where D and
     C sum the period's daily increments and count other rows as 0; locations
-    without a cutoff are absent.  The per-location cutoffs are one row per
-    location, so the join is broadcast when adaptive execution sees they are small.
+    without a cutoff are absent.  Rows are summed per location and day before
+    the cutoffs join them, so what is shuffled grows with the days reported.
     """
     cutoffs = first_vaccination_dates(vaccinations)
-    rows = countries(deaths).select("location", "date", "new_cases", "new_deaths").join(
+    days = countries(deaths).groupBy("location", "date")
+    rows = days.agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")).join(
         cutoffs, on="location", how="inner"
     )
     before = F.col("date") < F.col("first_vax_date")
@@ -459,9 +460,10 @@ def continent_daily_deaths_check(deaths: DataFrame) -> DataFrame:
     continent_names = countries(deaths).select(F.col("continent").alias("location")).distinct()
     from_aggregates = (
         aggregates_only(deaths)
-        .join(continent_names, on="location", how="left_semi")
-        .groupBy(F.col("location").alias("continent"), "date")
+        .groupBy("location", "date")
         .agg(F.sum("new_deaths").alias("aggregate_new_deaths"))
+        .join(continent_names, on="location", how="left_semi")
+        .withColumnRenamed("location", "continent")
     )
     return (
         from_countries.join(from_aggregates, on=["continent", "date"], how="full_outer")

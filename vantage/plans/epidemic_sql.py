@@ -104,54 +104,6 @@ GROUP BY date
 ORDER BY date
 """
 
-_COUNTRY_PAIRS = """
-SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
-       CAST(SUM(v.new_vaccinations) OVER (PARTITION BY d.location ORDER BY d.date) AS BIGINT)
-         AS RollingPeopleVaccinated
-FROM covid_deaths d
-JOIN covid_vaccinations v ON d.location = v.location AND d.date = v.date
-WHERE d.continent IS NOT NULL
-"""
-
-VACCINATION_PROGRESS_SQL = f"""
-SELECT continent AS Continent, location AS Location, date AS Date, population AS Population,
-       new_vaccinations AS New_Vaccinations, RollingPeopleVaccinated,
-       CAST(RollingPeopleVaccinated AS DOUBLE) * 100 / NULLIF(CAST(population AS DOUBLE), 0) AS PercentVaccinated
-FROM ({_COUNTRY_PAIRS}) p
-"""
-
-VACCINATION_PROGRESS_VIEW_SQL = f"""
-SELECT continent, location, date, population, new_vaccinations, RollingPeopleVaccinated
-FROM ({_COUNTRY_PAIRS}) p
-"""
-
-VACCINATION_PROGRESS_STAGED_SQL = """
-SELECT Continent, Location, Date, Population, New_vaccinations, RollingPeopleVaccinated,
-       CAST(RollingPeopleVaccinated AS DOUBLE) * 100 / NULLIF(CAST(Population AS DOUBLE), 0) AS PercentVaccinated
-FROM (
-  SELECT d.continent AS Continent, d.location AS Location, CAST(d.date AS TIMESTAMP) AS Date,
-         CAST(d.population AS DECIMAL(18, 0)) AS Population,
-         CAST(v.new_vaccinations AS DECIMAL(18, 0)) AS New_vaccinations,
-         CAST(SUM(v.new_vaccinations) OVER (PARTITION BY d.location ORDER BY d.date) AS DECIMAL(18, 0))
-           AS RollingPeopleVaccinated
-  FROM covid_deaths d
-  JOIN covid_vaccinations v ON d.location = v.location AND d.date = v.date
-) s
-"""
-
-FEED_VACCINATED_SERIES_SQL = f"""
-SELECT Location, Date, Population, RollingPeopleVaccinated, PercentVaccinated
-FROM ({VACCINATION_PROGRESS_SQL}) p
-WHERE Location IN ('Jorramigal', 'Galisdegal', 'Harsaquagal', 'Isbobelgal')
-"""
-
-LATEST_VACCINATED_SHARE_SQL = f"""
-WITH p AS ({VACCINATION_PROGRESS_SQL}),
-     last AS (SELECT Location, max(Date) AS Date FROM p GROUP BY Location)
-SELECT DISTINCT p.Location, p.Date, p.RollingPeopleVaccinated, p.PercentVaccinated
-FROM p JOIN last ON p.Location = last.Location AND p.Date = last.Date
-"""
-
 LATEST_INFECTED_SHARE_SQL = """
 WITH c AS (SELECT * FROM covid_deaths WHERE continent IS NOT NULL),
      last AS (SELECT location, max(date) AS date FROM c GROUP BY location)
@@ -176,32 +128,6 @@ WHERE new_vaccinations > 0
 GROUP BY location
 """
 
-DEATH_RATE_BEFORE_AFTER_SQL = f"""
-WITH fv AS ({FIRST_VACCINATION_DATES_SQL}),
-s AS (
-  SELECT d.location,
-         SUM(CASE WHEN d.date < fv.first_vax_date THEN d.new_deaths ELSE 0 END) AS db,
-         SUM(CASE WHEN d.date < fv.first_vax_date THEN d.new_cases ELSE 0 END) AS cb,
-         SUM(CASE WHEN d.date >= fv.first_vax_date THEN d.new_deaths ELSE 0 END) AS da,
-         SUM(CASE WHEN d.date >= fv.first_vax_date THEN d.new_cases ELSE 0 END) AS ca
-  FROM covid_deaths d JOIN fv ON d.location = fv.location
-  WHERE d.continent IS NOT NULL
-  GROUP BY d.location
-)
-SELECT location,
-       CAST(db AS DOUBLE) * 100 / NULLIF(CAST(cb AS DOUBLE), 0) AS DeathRate_BeforeVax,
-       CAST(da AS DOUBLE) * 100 / NULLIF(CAST(ca AS DOUBLE), 0) AS DeathRate_AfterVax
-FROM s
-ORDER BY DeathRate_BeforeVax DESC NULLS LAST
-"""
-
-FEED_BEFORE_AFTER_SQL = f"""
-SELECT location, round(DeathRate_BeforeVax, 2) AS DeathRate_BeforeVax,
-       round(DeathRate_AfterVax, 2) AS DeathRate_AfterVax
-FROM ({DEATH_RATE_BEFORE_AFTER_SQL}) r
-WHERE location IN ('Jorramigal', 'Galisdegal', 'Harsaquagal', 'Isbobelgal')
-"""
-
 VACCINATION_REPORT_COUNT_SQL = """
 SELECT count(*) AS good_rows
 FROM covid_vaccinations

@@ -134,12 +134,10 @@ def owner_split_differences(sales: DataFrame) -> DataFrame:
     street, ``P.O. BOX``, more than four parts): a list to review before
     choosing a split.
     """
-    compat = split_owner_address(sales.select("UniqueID", "OwnerAddress"), mode="compat")
-    comma = split_owner_address(sales.select("UniqueID", "OwnerAddress"), mode="comma")
     parts = ["OwnerSplitAddress", "OwnerSplitCity", "OwnerSplitState"]
-    both = compat.select(
-        "UniqueID", "OwnerAddress", *[F.col(p).alias(f"period_{p}") for p in parts]
-    ).join(comma.select("UniqueID", *[F.col(p).alias(f"comma_{p}") for p in parts]), on="UniqueID")
+    both = sales.select("UniqueID", "OwnerAddress")
+    for mode, prefix in (("compat", "period"), ("comma", "comma")):
+        both = split_owner_address(both, mode=mode).withColumnsRenamed({p: f"{prefix}_{p}" for p in parts})
     differs = None
     for p in parts:
         cond = ~F.col(f"period_{p}").eqNullSafe(F.col(f"comma_{p}"))
@@ -156,13 +154,14 @@ def fill_candidates(sales: DataFrame) -> DataFrame:
     sale with an address).  This shows what a fill chooses among with one row
     per distinct address, not one per pair of sales.
     """
-    with_gaps = sales.filter(F.col("PropertyAddress").isNull() & F.col("ParcelID").isNotNull()).select("ParcelID").distinct()
-    candidates = (
-        sales.filter(F.col("ParcelID").isNotNull() & F.col("PropertyAddress").isNotNull())
-        .join(with_gaps, on="ParcelID", how="left_semi")
+    # One row per parcel and address, NULL included: it marks the parcels with gaps.
+    addresses = (
+        sales.filter(F.col("ParcelID").isNotNull())
         .groupBy("ParcelID", F.col("PropertyAddress").alias("candidate_address"))
         .agg(F.count(F.lit(1)).alias("sales"), F.min("UniqueID").alias("first_UniqueID"))
     )
+    with_gaps = addresses.filter(F.col("candidate_address").isNull()).select("ParcelID")
+    candidates = addresses.filter(F.col("candidate_address").isNotNull()).join(with_gaps, on="ParcelID", how="left_semi")
     # The parcel's lowest id comes from a grouped minimum (combined map-side)
     # joined back, not a window: a parcel with very many addresses would fill
     # one window partition, while the join's skewed side can be split.

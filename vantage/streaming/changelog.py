@@ -38,11 +38,6 @@ def newest_batch_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.withColumn("__newest", newest).filter(F.col(BATCH) == F.col("__newest")).drop("__newest")
 
 
-def latest_batch_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, the rows written by the newest batch that wrote that key."""
-    return newest_batch_rows(log, keys).drop(BATCH)
-
-
 def run_available(query_builder, checkpoint: str):
     """Starts a stream on everything available now, waits for it to finish and returns it.
 
