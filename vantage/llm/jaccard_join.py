@@ -5,11 +5,15 @@ shingles are dealt into groups by hash, so many that some group holds at most on
 differences; of the three parts of such a group, two are then equal in both sets. Each two
 parts give a signature, and similar sets share one. Every document leaves out its emptiest
 groups, whose signatures would say little; there are enough groups that a common one remains.
-
-Documents that share a signature are compared with one of them, drawn at random for each
-signature, and linked ones are joined into components. Only documents that are then still
-apart from others with the same signature are compared with all of these. A similarity is
-always computed from the whole texts. Copies count as one document from the start.
+Long texts would need hundreds of signatures. Their shingles are dealt into twice as many
+groups, of which only the first 30 are used: sets at the limit of similarity then share about
+40 signatures, and the chance of sharing none is below one in 10**9.
+
+Each signature has a head, one of its documents drawn at random. Every document is first
+compared with one of its heads, and linked ones are joined into components. Only those still
+apart from other heads are compared with them too, and only those apart even then with all
+that share a signature. A similarity is always computed from the whole texts. Copies count as
+one document from the start.
 """
 
 from __future__ import annotations
@@ -29,12 +33,18 @@ from vantage.llm.tables import by_size, stored
 #: Texts are hashed together up to about this many bytes.
 BATCH_BYTES = 1 << 20
 
+#: Sets that would need more groups than this use only so many of them.
+MOST_GROUPS = 30
+
+#: Texts that are compared with the same one are dealt into parts of about this many.
+PART_ROWS = 256
+
 _PARITY = [f"parity{i}" for i in range(16)]
 
 
 @functools.lru_cache(maxsize=8)
-def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By band of set sizes: the lowest size, the number of groups, and how many groups each set leaves out.
+def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """By band of set sizes: the lowest size, the groups, those used, and how many of these each set leaves out.
 
     A set's similar sets lie in its own band or the next one. Bands in which only equal sets
     are similar have no groups.
@@ -45,12 +55,14 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     most_differences = np.array([2 * (high - 1) * (100 - percent) // (100 + percent) for high in lows[1:]])
     left_out = 1 + most_differences // 30
     groups = np.where(most_differences > 0, most_differences // 2 + 1 + 2 * left_out, 0)
-    return np.array(lows[:-1]), groups, left_out
+    many = groups > MOST_GROUPS
+    groups, left_out = np.where(many, most_differences, groups), np.where(many, MOST_GROUPS // 5, left_out)
+    return np.array(lows[:-1]), groups, np.minimum(groups, MOST_GROUPS), left_out
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of sets of hashes, and the number of the set of each."""
-    lows, groups_of, left_out_of = size_bands(percent)
+    lows, groups_of, used_of, left_out_of = size_bands(percent)
     sizes = np.diff(offsets)
     own_band = np.searchsorted(lows, sizes, side="right") - 1
     found = []
@@ -59,12 +71,14 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
         active = (sizes > 0) & (groups_of[band] > 0) & ((step == 0) | (sizes * 100 // percent >= lows[band]))
         if not active.any():
             continue
-        sets, n_groups = np.flatnonzero(active), groups_of[band[active]]
+        sets, n_groups = np.flatnonzero(active), used_of[band[active]]
         first_group = np.r_[0, np.cumsum(n_groups)]
         own = hashes[np.repeat(active, sizes)]
         per_hash = lambda values: np.repeat(values, sizes[active])
-        group = mixed(own, 101) % per_hash(n_groups).astype(np.uint64)
-        part = 3 * (per_hash(first_group[:-1]) + group.astype(np.int64)) + (own % np.uint64(3)).astype(np.int64)
+        group = (mixed(own, 101) % per_hash(groups_of[band[active]]).astype(np.uint64)).astype(np.int64)
+        used = group < per_hash(n_groups)
+        own, group = own[used], (per_hash(first_group[:-1]) + group)[used]
+        part = 3 * group + (own % np.uint64(3)).astype(np.int64)
         sums = np.zeros(3 * first_group[-1], np.uint64)
         np.add.at(sums, part, mixed(own, 102))
         sums, counts = sums.reshape(-1, 3), np.bincount(part, minlength=len(sums)).reshape(-1, 3)
@@ -121,16 +135,27 @@ def _emit_signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), ids], names=["signature", "doc_id"])
 
 
+def _is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two ascending arrays of distinct hashes have the wanted similarity."""
+    if not len(a) or not len(b):
+        return False
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _keep_similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs of texts with the wanted similarity."""
-    for batch in by_size(by_size(batches, "text_a", BATCH_BYTES), "text_b", BATCH_BYTES):
-        (a, of_a), (b, of_b) = (distinct_hashes(*shingle_hashes(batch[c], words)) for c in ("text_a", "text_b"))
+    """The pairs ``a, b`` of similar texts, from rows in which the text of ``a`` (``b`` is NULL) precedes its partners."""
+    place, own = None, []
+    for batch in by_size(batches, "text", BATCH_BYTES):
+        hashes, offsets = distinct_hashes(*shingle_hashes(batch["text"], words))
         similar = []
-        for i in range(batch.num_rows):
-            own, other = a[of_a[i] : of_a[i + 1]], b[of_b[i] : of_b[i + 1]]
-            at = np.minimum(np.searchsorted(other, own), max(len(other) - 1, 0))
-            common = int((other[at] == own).sum()) if len(own) and len(other) else 0
-            similar.append(common > 0 and 100 * common >= percent * (len(own) + len(other) - common))
+        for i, (a, part, b) in enumerate(zip(*(batch[c].to_pylist() for c in ("a", "part", "b")), strict=True)):
+            shingles = hashes[offsets[i] : offsets[i + 1]]
+            if place != (a, part):
+                place, own = (a, part), []
+            if b is None and not any(np.array_equal(shingles, known) for known in own):
+                own.append(shingles.copy())
+            similar.append(b is not None and any(_is_similar(known, shingles, percent) for known in own))
         yield batch.select(["a", "b"]).filter(pa.array(similar))
 
 
@@ -143,12 +168,18 @@ def _plausible(percent: int) -> Column:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of documents whose whole texts are similar."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(ids, "doc_id", "left_semi"), "compared-texts")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    keep = functools.partial(_keep_similar, words=words, percent=percent)
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(keep, "a bigint, b bigint")
+    """The pairs ``a, b`` of documents whose whole texts are similar.
+
+    A text travels once for all its partners, or once for each part of them if there are many.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+    dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
+    dealt = stored(dealt, "dealt-pairs")
+    firsts = dealt.select("a", "part").distinct().select(F.col("a").alias("doc_id"), "a", "part", F.lit(None).alias("b"))
+    wanted = firsts.unionByName(dealt.select(F.col("b").alias("doc_id"), "a", "part", "b"))
+    texts = docs.join(wanted, "doc_id").select("a", "part", "b", "text")
+    together = texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+    return together.mapInArrow(functools.partial(_keep_similar, words=words, percent=percent), "a bigint, b bigint")
 
 
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -192,8 +223,16 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     with_heads = with_heads.join(facts.alias("x"), "doc_id").join(facts.alias("y"), F.col("head") == F.col("y.doc_id"))
     tested = stored(compared(with_heads), "head-pairs")
     same_sets = facts.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a != b")
-    links = _verified(known, tested, words, percent).unionByName(same_sets)
-    components = connected_components(links)
+    one_each = tested.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = _verified(known, one_each, words, percent).unionByName(same_sets)
+    components = stored(connected_components(links), "first-components")
+
+    # Pairs with the other heads, where these are still apart.
+    of = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
+    open_pairs = tested.join(one_each, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    open_pairs = open_pairs.filter(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b")
+    more = _verified(known, stored(open_pairs, "open-pairs"), words, percent)
+    components = connected_components(components.toDF("a", "b").unionByName(more))
 
     # Those that are still apart from the head of a signature are compared with all that share it.
     component = F.coalesce("component", "doc_id").alias("component")

@@ -19,7 +19,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     the work folder is cleared.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
