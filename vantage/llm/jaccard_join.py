@@ -39,7 +39,12 @@ MOST_GROUPS = 30
 #: Texts that are compared with the same one are dealt into parts of about this many.
 PART_ROWS = 256
 
-_PARITY = [f"parity{i}" for i in range(16)]
+#: Parities are taken of all shingles, or for larger sets of a half, a quarter and so on, down to this many.
+SAMPLED_SHINGLES = 600
+
+_PARITY = [f"parity{i}" for i in range(8)]
+_NEXT_PARITY = [f"next_{p}" for p in _PARITY]
+_FACTS = ["n_shingles", "halvings", *_PARITY, *_NEXT_PARITY]
 
 
 @functools.lru_cache(maxsize=8)
@@ -100,10 +105,12 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Of each text: the size of its shingle set, a 128-bit hash of the set, and 1024 parities.
+    """Of each text: the size of its shingle set, a 128-bit hash of the set, and 512 parities.
 
-    A parity tells whether the number of shingles in one of 1024 parts is odd. Sets differ in
-    at least as many shingles as they do in parities.
+    A parity tells whether the number of shingles in one of 512 parts is odd. Sets differ in
+    at least as many shingles as they do in parities. Those of a large set come from a sample
+    of its shingles, halved ``halvings`` times. The ``next_`` ones come from half as many
+    shingles, for comparison with sets just above the next limit.
     """
     for batch in by_size(batches, "text", BATCH_BYTES):
         hashes, offsets = distinct_hashes(*shingle_hashes(batch["text"], words))
@@ -116,15 +123,20 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                 found[filled] = reduce.reduceat(values, starts)
             return pa.array(found.view(np.int64))
 
-        part = mixed(hashes, 104) >> np.uint64(54)
+        halvings = np.ceil(np.log2(np.maximum(sizes / SAMPLED_SHINGLES, 1))).astype(np.uint64)
+        scattered = mixed(hashes, 104)
+        part = scattered >> np.uint64(55)
         bit = np.uint64(1) << (part & np.uint64(63))
-        parities = [
-            per_text(np.bitwise_xor, np.where(part >> np.uint64(6) == k, bit, np.uint64(0))) for k in range(len(_PARITY))
-        ]
+        parities = []
+        for step in (0, 1):
+            left_out = scattered & ((np.uint64(1) << np.repeat(halvings + np.uint64(step), sizes)) - np.uint64(1)) != 0
+            own = np.where(left_out, np.uint64(0), bit)
+            for k in range(len(_PARITY)):
+                parities.append(per_text(np.bitwise_xor, np.where(part >> np.uint64(6) == k, own, np.uint64(0))))
         keys = [per_text(np.add, mixed(hashes, seed)) for seed in (105, 106)]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes), *keys, *parities],
-            names=["doc_id", "n_shingles", "set_key", "set_key2", *_PARITY],
+            [batch["doc_id"], *keys, pa.array(sizes), pa.array(halvings.astype(np.int64)), *parities],
+            names=["doc_id", "set_key", "set_key2", *_FACTS],
         )
 
 
@@ -160,11 +172,23 @@ def _keep_similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -
 
 
 def _plausible(percent: int) -> Column:
-    """Whether sets ``x`` and ``y`` may be similar, by the least number of differences."""
-    total = F.col("x.n_shingles") + F.col("y.n_shingles")
-    parities = sum(F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in _PARITY)
-    differences = F.greatest(parities, F.abs(F.col("x.n_shingles") - F.col("y.n_shingles")))
-    return differences * (100 + percent) <= total * (100 - percent)
+    """Whether sets ``x`` and ``y`` may be similar, by their sizes and parities.
+
+    For sampled parities the limit lies eight standard deviations above what the most
+    different of similar sets have on average.
+    """
+    x, y = ({c: F.col(f"{side}.{c}") for c in _FACTS} for side in "xy")
+    most = (x["n_shingles"] + y["n_shingles"]) * (100 - percent) / (100 + percent)
+    unlike = lambda a, b, of_a, of_b: sum(F.bit_count(a[p].bitwiseXOR(b[q])) for p, q in zip(of_a, of_b, strict=True))
+    parities = (
+        F.when(x["halvings"] == y["halvings"], unlike(x, y, _PARITY, _PARITY))
+        .when(x["halvings"] < y["halvings"], unlike(x, y, _NEXT_PARITY, _PARITY))
+        .otherwise(unlike(x, y, _PARITY, _NEXT_PARITY))
+    )
+    halvings = F.greatest(x["halvings"], y["halvings"])
+    odd = 256 * (1 - F.exp(-most / F.pow(F.lit(2.0), halvings) / 256))
+    limit = F.when(halvings == 0, most).otherwise(odd + 8 * F.sqrt(odd * (1 - odd / 512)))
+    return (F.abs(x["n_shingles"] - y["n_shingles"]) <= most) & (parities <= limit)
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -193,7 +217,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.filter(F.col("doc_id").isNotNull())
-    columns = ["doc_id", "n_shingles", "set_key", "set_key2", *_PARITY]
+    columns = ["doc_id", "set_key", "set_key2", *_FACTS]
     describe = functools.partial(_describe, words=words)
     described = stored(docs.mapInArrow(describe, ", ".join(f"{c} bigint" for c in columns)), "shingle-sets")
 
@@ -201,7 +225,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     key = ["n_shingles", "set_key", "set_key2"]
     filled = described.filter("n_shingles > 0 and doc_id is not null")
     firsts = filled.groupBy(*key).agg(F.min("doc_id").alias("first"))
-    facts = stored(filled.join(firsts, key).select("doc_id", "first", "n_shingles", *_PARITY), "shingle-facts")
+    facts = stored(filled.join(firsts, key).select("doc_id", "first", *_FACTS), "shingle-facts")
 
     emit = functools.partial(_emit_signatures, words=words, percent=percent)
     emitted = known.mapInArrow(emit, "signature bigint, doc_id bigint")
