@@ -35,6 +35,8 @@ CASES = [
     (jobs.continent_death_totals, sql.CONTINENT_DEATH_TOTALS_SQL, ["CountryDeathSum"]),
     (jobs.continent_daily_deaths_check, sql.CONTINENT_DAILY_DEATHS_CHECK_SQL, ["continent", "date"]),
     (jobs.first_case_to_vaccination, sql.FIRST_CASE_TO_VACCINATION_SQL, ["location"]),
+    (jobs.covid_seven_day_incidence, sql.COVID_SEVEN_DAY_INCIDENCE_SQL, []),
+    (jobs.death_rate_by_vaccination_week, sql.DEATH_RATE_BY_VACCINATION_WEEK_SQL, ["week"]),
 ]
 
 

@@ -30,6 +30,8 @@ CASES = [
     (jobs.housing_fill_candidates, sql.HOUSING_FILL_CANDIDATES_SQL, []),
     (jobs.housing_parcel_sale_history, sql.HOUSING_PARCEL_SALE_HISTORY_SQL, []),
     (jobs.housing_nominal_prices, sql.HOUSING_NOMINAL_PRICES_SQL, []),
+    (jobs.housing_city_prices, sql.HOUSING_CITY_PRICES_SQL, []),
+    (jobs.housing_missed_duplicates, sql.HOUSING_MISSED_DUPLICATES_SQL, []),
 ]
 
 
@@ -131,22 +133,22 @@ def test_audit_numbering_splits_large_sales_exactly(spark, odd_root):
         *[(F.col("UniqueID") * 1000 + F.col("k")).alias("UniqueID") if c == "UniqueID" else F.col(c) for c in sales.columns]
     )
     data = sales.unionByName(many)
-    whole = rows_of(plan.duplicate_audit(data, rows_per_task=10**9))
-    split = rows_of(plan.duplicate_audit(data, rows_per_task=3))
+    whole = rows_of(plan.duplicate_audit(data, slices=1))
+    split = rows_of(plan.duplicate_audit(data, slices=60))
     assert_rows_equal(split, whole)
     assert len(whole) >= 40
 
 
 def test_sale_history_splits_large_parcels_exactly(spark, odd_root):
     sales = read_table(spark, odd_root, "housing_sales")
-    whole = rows_of(plan.parcel_sale_history(sales, rows_per_task=10**9))
-    split = rows_of(plan.parcel_sale_history(sales, rows_per_task=7))
+    whole = rows_of(plan.parcel_sale_history(sales, slices=1))
+    split = rows_of(plan.parcel_sale_history(sales, slices=60))
     assert_rows_equal(split, whole)
 
 
 def test_nominal_prices_split_large_parcels_exactly(spark, odd_root):
     sales = read_table(spark, odd_root, "housing_sales")
-    whole = rows_of(plan.nominal_prices(sales, rows_per_task=10**9))
-    split = rows_of(plan.nominal_prices(sales, rows_per_task=7))
+    whole = rows_of(plan.nominal_prices(sales, slices=1))
+    split = rows_of(plan.nominal_prices(sales, slices=60))
     assert whole
     assert_rows_equal(split, whole)

@@ -1,7 +1,7 @@
-"""Deduplication and range-split numbering against plain-Python versions on generated tables.
+"""Deduplication and numbering in slices against plain-Python versions on generated tables.
 
 Keys are drawn from a tiny alphabet with NULLs, so most keys repeat and some
-repeat a lot; a small ``rows_per_task`` forces the range split on them.
+repeat a lot and span several slices.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from vantage.operators.cleaning import keep_lowest_id, number_rows_by_ranges
+from vantage.operators.cleaning import keep_lowest_id
+from vantage.operators.slices import SLICE, in_slices, number_rows_in_slices
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 keys = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None])), min_size=1, max_size=60)
@@ -33,8 +34,8 @@ def test_keep_lowest_id(spark, pairs):
 
 
 @SETTINGS
-@given(pairs=keys, rows_per_task=st.integers(min_value=1, max_value=5))
-def test_range_split_numbering(spark, pairs, rows_per_task):
+@given(pairs=keys, slices=st.integers(min_value=1, max_value=12))
+def test_numbering_in_slices(spark, pairs, slices):
     df, rows = _frame(spark, pairs)
     expected = {}
     by_key = {}
@@ -43,7 +44,7 @@ def test_range_split_numbering(spark, pairs, rows_per_task):
     for ids in by_key.values():
         for n, i in enumerate(sorted(ids), start=1):
             expected[i] = n
-    got = {r.id: r.row_num for r in number_rows_by_ranges(df, ["k1", "k2"], "id", "row_num", rows_per_task).collect()}
+    got = {r.id: r.row_num for r in number_rows_in_slices(df, ["k1", "k2"], "id", "row_num", slices).collect()}
     assert got == expected
 
 
@@ -65,3 +66,11 @@ def test_fill_from_siblings(spark, rows):
     expected = {i: (value if value is not None or key is None else donors.get(key)) for i, key, value in data}
     got = {r.id: r.value for r in fill_from_siblings(df, "value", "key", "id").collect()}
     assert got == expected
+
+
+def test_large_key_spans_slices_whatever_its_order_values(spark):
+    near = spark.range(400).selectExpr("'a' key", "cast(null as date) day", "id")
+    far = spark.range(1).selectExpr("'a' key", "cast(null as date) day", "1000000000000 id")
+    sliced = in_slices(near.unionByName(far), ["key"], ["day", "id"], slices=8)
+    sizes = [r["count"] for r in sliced.groupBy(SLICE).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 150

@@ -225,3 +225,13 @@ def continent_daily_deaths_check(spark: SparkSession, root: str) -> DataFrame:
 def first_case_to_vaccination(spark: SparkSession, root: str) -> DataFrame:
     """Per country, the days from its first new case to its first vaccination day."""
     return plan.first_case_to_vaccination(_deaths(spark, root), _vaccinations(spark, root))
+
+
+def covid_seven_day_incidence(spark: SparkSession, root: str) -> DataFrame:
+    """New cases and deaths of the last seven days per 100,000 inhabitants, per country and day."""
+    return plan.seven_day_incidence(_deaths(spark, root))
+
+
+def death_rate_by_vaccination_week(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths per confirmed case week by week around each country's first vaccination."""
+    return plan.death_rate_by_vaccination_week(_deaths(spark, root), _vaccinations(spark, root))

@@ -137,3 +137,8 @@ def run_films_analysis(spark: SparkSession, csv_path: str, out_dir: str) -> Data
 def films_gross_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Every other cleaned column's correlation with gross, strongest first."""
     return plan.gross_drivers(_films(spark, root))
+
+
+def films_company_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Films, budget and gross per production company with its spelling variants merged."""
+    return plan.company_totals(read_table(spark, root, "movies"))

@@ -106,3 +106,13 @@ def housing_parcel_sale_history(spark: SparkSession, root: str) -> DataFrame:
 def housing_nominal_prices(spark: SparkSession, root: str, max_nominal: int = 100) -> DataFrame:
     """Sales at a token price with the parcel's nearest earlier and later real prices."""
     return plan.nominal_prices(_sales(spark, root), max_nominal)
+
+
+def housing_city_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales, median price and price-to-assessment ratio per city."""
+    return plan.city_prices(_sales(spark, root))
+
+
+def housing_missed_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated sales that survive cleaning because their address text differs."""
+    return plan.missed_duplicates(_sales(spark, root))

@@ -112,77 +112,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """Keeps one of each set of rows equal in every column (NULLs equal)."""
     return df.dropDuplicates()
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[f"{prefix}{k}"])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def number_rows_by_ranges(
-    df: DataFrame, keys: Sequence[str], order_col: str, name: str = "row_num", rows_per_task: int = 1_000_000
-) -> DataFrame:
-    """Like :func:`number_rows` ordered by ``order_col``, with large keys split across tasks.
-
-    ``order_col`` must be numeric and unique within a key (a row id).  A key
-    with more than ``rows_per_task`` rows is cut into contiguous ranges of
-    ``order_col``, about ``rows_per_task`` rows each; all rows go through one
-    window partitioned by key and range, and each range of a large key is
-    shifted by the rows in the ranges before it.  Only the large keys and
-    their ranges form the small side tables.  NULL key values group together.
-    """
-    keys = list(keys)
-    # Candidate large keys come from a fixed-seed sample holding about a
-    # hundred rows per key of rows_per_task rows; only the candidates are
-    # counted exactly.  A large key the sample misses is still numbered
-    # correctly, by the plain window.  The small result is checkpointed so
-    # that every stage below uses the same set.
-    fraction = min(1.0, 100.0 / rows_per_task)
-    candidates = (
-        df.sample(withReplacement=False, fraction=fraction, seed=17)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__sampled"))
-        .filter(F.col("__sampled") >= F.lit(0.5 * rows_per_task * fraction))
-        .select(*[F.col(k).alias(f"__c_{k}") for k in keys])
-    )
-    hot = (
-        df.join(candidates, _null_safe_on(df, candidates, keys, "__c_"), "left_semi")
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"))
-        .filter(F.col("__n") > rows_per_task)
-        .select(
-            *[F.col(k).alias(f"__h_{k}") for k in keys],
-            "__lo",
-            "__hi",
-            F.ceil(F.col("__n") / F.lit(rows_per_task)).alias("__ranges"),
-        )
-        .checkpoint(eager=True)
-    )
-    span = (F.col("__hi") - F.col("__lo")).cast("double") + F.lit(1.0)
-    position = (F.col(order_col) - F.col("__lo")).cast("double") * F.col("__ranges").cast("double") / span
-    ranged = (
-        df.join(hot, _null_safe_on(df, hot, keys, "__h_"), "left")
-        .withColumn("__range", F.coalesce(F.floor(position).cast("bigint"), F.lit(0).cast("bigint")))
-        .withColumn("__is_hot", F.col("__ranges").isNotNull())
-        .drop(*[f"__h_{k}" for k in keys], "__lo", "__hi", "__ranges")
-    )
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*keys, "__range").orderBy(F.col(order_col)))
-    )
-    # One row per (large key, range).
-    sizes = ranged.filter("__is_hot").groupBy(*keys, "__range").agg(F.count(F.lit(1)).alias("__size"))
-    before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *[F.col(k).alias(f"__o_{k}") for k in keys],
-        F.col("__range").alias("__o_range"),
-        F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
-    )
-    on = _null_safe_on(local, offsets, keys, "__o_") & (local["__range"] == offsets["__o_range"])
-    return (
-        local.join(offsets, on, "left")
-        .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("int"))
-        .select(*df.columns, name)
-    )

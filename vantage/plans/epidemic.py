@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vantage.functions import equals_ignoring_case, like_ignoring_case, percentage
@@ -490,3 +490,44 @@ def first_case_to_vaccination(deaths: DataFrame, vaccinations: DataFrame) -> Dat
         .withColumn("days_to_first_vaccination", F.datediff("first_vax_date", "first_case_date"))
         .orderBy("location")
     )
+
+
+def seven_day_incidence(deaths: DataFrame) -> DataFrame:
+    """Per country and day: cases and deaths of the last seven calendar days, also per 100,000 inhabitants.
+
+    Runs on the current state, so reissued rows count once. A window holds one
+    country's days, whose number does not grow with the countries.
+    """
+    last_week = Window.partitionBy("location").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    summed = countries(daily_latest(deaths)).select(
+        "location",
+        "date",
+        "population",
+        F.sum("new_cases").over(last_week).alias("cases_7d"),
+        F.sum("new_deaths").over(last_week).alias("deaths_7d"),
+    )
+    per_100k = lambda c: F.try_divide(F.col(c).cast("double") * 100000.0, F.col("population").cast("double"))
+    return summed.select(
+        "*", per_100k("cases_7d").alias("cases_per_100k"), per_100k("deaths_7d").alias("deaths_per_100k")
+    )
+
+
+def death_rate_by_vaccination_week(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Deaths per confirmed case by week since each country's first vaccination day, over all countries.
+
+    That day opens week 0. Countries without one are absent.
+    """
+    days = countries(deaths).groupBy("location", "date")
+    days = days.agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+    week = F.floor(F.datediff("date", "first_vax_date") / 7).cast("int").alias("week")
+    return (
+        days.join(first_vaccination_dates(vaccinations), on="location")
+        .groupBy(week)
+        .agg(
+            F.count_distinct("location").alias("countries"),
+            F.sum("new_cases").alias("new_cases"),
+            F.sum("new_deaths").alias("new_deaths"),
+        )
+        .withColumn("DeathPercentage", percentage("new_deaths", "new_cases"))
+        .orderBy("week")
+    )

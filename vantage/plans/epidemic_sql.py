@@ -211,3 +211,28 @@ SELECT c.location, c.first_case_date, fv.first_vax_date,
 FROM c LEFT JOIN fv ON c.location = fv.location
 ORDER BY c.location
 """
+
+COVID_SEVEN_DAY_INCIDENCE_SQL = f"""
+WITH latest AS (SELECT * FROM ({COVID_DAILY_LATEST_SQL}) t WHERE continent IS NOT NULL),
+summed AS (
+  SELECT a.location, a.date, a.population,
+         sum(b.new_cases)::BIGINT AS cases_7d, sum(b.new_deaths)::BIGINT AS deaths_7d
+  FROM latest a JOIN latest b ON b.location = a.location AND b.date BETWEEN a.date - 6 AND a.date
+  GROUP BY ALL
+)
+SELECT *, 100000.0::DOUBLE * cases_7d / nullif(population, 0) AS cases_per_100k,
+       100000.0::DOUBLE * deaths_7d / nullif(population, 0) AS deaths_per_100k
+FROM summed
+"""
+
+DEATH_RATE_BY_VACCINATION_WEEK_SQL = f"""
+SELECT floor((d.date - f.first_vax_date) / 7.0)::INT AS week,
+       count(DISTINCT d.location) AS countries,
+       sum(d.new_cases)::BIGINT AS new_cases,
+       sum(d.new_deaths)::BIGINT AS new_deaths,
+       100.0::DOUBLE * sum(d.new_deaths) / nullif(sum(d.new_cases), 0) AS DeathPercentage
+FROM covid_deaths d JOIN ({FIRST_VACCINATION_DATES_SQL}) f ON d.location = f.location
+WHERE d.continent IS NOT NULL
+GROUP BY week
+ORDER BY week
+"""

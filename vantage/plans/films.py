@@ -135,3 +135,27 @@ def gross_drivers(films: DataFrame) -> DataFrame:
         .select(F.col("feature_x").alias("feature"), "r", "n")
         .orderBy(F.abs(F.col("r")).desc_nulls_last(), F.col("feature"))
     )
+
+
+def company_totals(films: DataFrame) -> DataFrame:
+    """Cleaned films, budget and gross per production company, highest gross first.
+
+    Names that differ only in case, surrounding spaces or an ending ``, Inc.`` are one
+    company, shown in the spelling with the most films. Films without one form one row.
+    """
+    spellings = clean_rows(films).groupBy("company").agg(
+        F.count("*").alias("films"), F.sum("budget").alias("budget"), F.sum("gross").alias("gross")
+    )
+    name = F.regexp_replace(F.trim(F.lower("company")), r", inc\.\z", "")
+    return (
+        spellings.groupBy(name.alias("name"))
+        .agg(
+            F.min(F.struct(-F.col("films"), F.col("company")))["company"].alias("company"),
+            F.count("company").alias("spellings"),
+            F.sum("films").alias("films"),
+            F.sum("budget").alias("total_budget"),
+            F.sum("gross").alias("total_gross"),
+        )
+        .drop("name")
+        .orderBy(F.col("total_gross").desc())
+    )

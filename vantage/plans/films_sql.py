@@ -164,3 +164,14 @@ FROM ({FILMS_ENCODED_CORRELATION_SQL}) m
 WHERE feature_y = 'gross' AND feature_x <> 'gross'
 ORDER BY abs(r) DESC NULLS LAST, feature
 """
+
+FILMS_COMPANY_TOTALS_SQL = f"""
+WITH spelled AS (
+  SELECT company, count(*) AS n, sum(budget) AS budget, sum(gross) AS gross,
+         regexp_replace(trim(lower(company)), ', inc\\.$', '') AS name
+  FROM ({CLEAN_FILMS_SQL}) c GROUP BY company
+)
+SELECT first(company ORDER BY n DESC, company) AS company, count(company) AS spellings,
+       sum(n)::BIGINT AS films, sum(budget)::BIGINT AS total_budget, sum(gross)::BIGINT AS total_gross
+FROM spelled GROUP BY name ORDER BY total_gross DESC
+"""

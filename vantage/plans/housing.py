@@ -4,8 +4,8 @@
 and ``ParcelID`` a property that repeats across sales.  One master parcel can
 hold a large share of all sales, so per-parcel work is done with aggregates
 that combine map-side rather than self joins on the parcel, and the windows
-over a parcel's sales (previous sale, nearest real price) split a very
-large parcel into date ranges handled by separate tasks.  Every step returns
+over a parcel's sales (previous sale, nearest real price) run on slices of
+the register, of which a large parcel spans several.  Every step returns
 a new DataFrame; the input is never edited.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from vantage.functions import flag_label, part_from_right, replace_text, split_first
 from vantage.operators.cleaning import fill_audit as _fill_audit
-from vantage.operators.cleaning import fill_from_siblings, keep_lowest_id, number_rows_by_ranges
+from vantage.operators.cleaning import fill_from_siblings, keep_lowest_id
+from vantage.operators.slices import PLACE, SLICE, carried_over, in_slices, number_rows_in_slices
 
 # The columns that together identify one sale.
 SALE_KEY = ["ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference"]
@@ -96,13 +97,9 @@ def vacant_values(sales: DataFrame) -> DataFrame:
     return sales.select("SoldAsVacant").distinct()
 
 
-def duplicate_audit(sales: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
-    """The surplus copies of repeated sales, numbered within their sale, ordered by the sale key.
-
-    A sale repeated more than ``rows_per_task`` times is numbered in
-    UniqueID ranges across several tasks rather than in one.
-    """
-    numbered = number_rows_by_ranges(sales, SALE_KEY, "UniqueID", "row_num", rows_per_task)
+def duplicate_audit(sales: DataFrame, slices: int | None = None) -> DataFrame:
+    """The surplus copies of repeated sales, numbered within their sale, ordered by the sale key."""
+    numbered = number_rows_in_slices(sales, SALE_KEY, "UniqueID", "row_num", slices)
     return numbered.filter(F.col("row_num") > 1).orderBy(*SALE_KEY)
 
 
@@ -173,141 +170,126 @@ def fill_candidates(sales: DataFrame) -> DataFrame:
     )
 
 
-def _date_ranges(rows: DataFrame, rows_per_task: int) -> DataFrame:
-    """Adds ``__range``: 0 for ordinary parcels, a SaleDate range for very large ones.
-
-    A parcel with more than ``rows_per_task`` rows is cut into about
-    ``rows / rows_per_task`` contiguous SaleDate ranges (missing dates in
-    range 0), so that windows over a parcel and range stay within one task's
-    reach.  The few large parcels are found by a grouped count combined
-    map-side and pinned with a checkpoint.
-    """
-    day = F.datediff(F.col("SaleDate"), F.lit("1970-01-01").cast("date"))
-    hot = (
-        rows.groupBy("ParcelID")
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(day).alias("__lo"), F.max(day).alias("__hi"))
-        .filter(F.col("__n") > rows_per_task)
-        .select(
-            F.col("ParcelID").alias("__h_parcel"),
-            "__lo",
-            "__hi",
-            F.ceil(F.col("__n") / F.lit(rows_per_task)).alias("__ranges"),
-        )
-        .checkpoint(eager=True)
-    )
-    span = (F.col("__hi") - F.col("__lo")).cast("double") + F.lit(1.0)
-    position = (day - F.col("__lo")).cast("double") * F.col("__ranges").cast("double") / span
-    return (
-        rows.join(hot, rows["ParcelID"] == hot["__h_parcel"], "left")
-        .withColumn("__range", F.coalesce(F.floor(position).cast("bigint"), F.lit(0).cast("bigint")))
-        .drop("__h_parcel", "__lo", "__hi", "__ranges")
-    )
-
-
-def _sale_order() -> list[Column]:
-    """Sales within a parcel: by SaleDate (missing first), then UniqueID."""
-    return [F.col("SaleDate").asc_nulls_first(), F.col("UniqueID").asc()]
-
-
-def _reversed_sale_order() -> list[Column]:
-    return [F.col("SaleDate").desc_nulls_last(), F.col("UniqueID").desc()]
-
-
-def _range_ends(ranged: DataFrame, value: Column, last: bool) -> DataFrame:
-    """Per (parcel, range) of a split parcel: the last (or first) non-NULL ``value`` in sale order,
-    carried across empty ranges to the following (or preceding) ranges.
-
-    → ``(__c_parcel, __c_range, __carried)`` holding, for each range, the
-    value from the nearest earlier (or later) range.  One row per range of
-    the large parcels only.
-    """
-    split = ranged.filter(F.col("__range") > 0).select("ParcelID").distinct()
-    pick = F.max_by if last else F.min_by
-    ends = (
-        ranged.join(split, on="ParcelID", how="left_semi")
-        .filter(value.isNotNull())
-        .groupBy("ParcelID", "__range")
-        .agg(pick(value, F.struct(F.col("SaleDate"), F.col("UniqueID"))).alias("__end"))
-    )
-    # Every range of a split parcel, so that empty ranges also receive a carried value.
-    all_ranges = ranged.join(split, on="ParcelID", how="left_semi").select("ParcelID", "__range").distinct()
-    with_ends = all_ranges.join(ends, on=["ParcelID", "__range"], how="left")
-    direction = F.col("__range").asc() if last else F.col("__range").desc()
-    frame = Window.partitionBy("ParcelID").orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last("__end", ignorenulls=True).over(frame)
-    return with_ends.select(
-        F.col("ParcelID").alias("__c_parcel"), F.col("__range").alias("__c_range"), carried.alias("__carried")
-    )
-
-
-def _join_carried(df: DataFrame, carried: DataFrame) -> DataFrame:
-    on = (df["ParcelID"] == carried["__c_parcel"]) & (df["__range"] == carried["__c_range"])
-    return df.join(carried, on, "left").drop("__c_parcel", "__c_range")
-
-
-def parcel_sale_history(sales: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+def parcel_sale_history(sales: DataFrame, slices: int | None = None) -> DataFrame:
     """Each sale with the previous sale of the same parcel and the price change since it.
 
     → ``(ParcelID, UniqueID, SaleDate, SalePrice, previous_UniqueID,
     previous_SalePrice, price_change)``.  Sales are ordered within a parcel by
     SaleDate (missing dates first), then UniqueID; rows without a ParcelID are
-    left out.  A parcel with more than ``rows_per_task`` sales is cut into
-    SaleDate ranges handled in separate tasks; the first sale of a range
-    takes as its previous sale the last sale of the nearest earlier range.
+    left out.
     """
     rows = sales.filter(F.col("ParcelID").isNotNull()).select("ParcelID", "UniqueID", "SaleDate", "SalePrice")
-    ranged = _date_ranges(rows, rows_per_task)
-    w = Window.partitionBy("ParcelID", "__range").orderBy(*_sale_order())
-    local = ranged.withColumn("__prev", F.lag(F.struct("UniqueID", "SalePrice")).over(w))
-    joined = _join_carried(local, _range_ends(ranged, F.struct("UniqueID", "SalePrice"), last=True))
-    previous = F.coalesce(F.col("__prev"), F.col("__carried"))
-    return joined.select(
+    sliced = in_slices(rows, ["ParcelID"], ["SaleDate", "UniqueID"], slices)
+    sale = F.struct("UniqueID", "SalePrice")
+    last_sale = F.max_by(sale, F.struct("SaleDate", "UniqueID"))
+    earlier = carried_over(sliced, ["ParcelID"], last_sale, lambda c: F.last(c, ignorenulls=True))
+    earlier = earlier.select("ParcelID", SLICE, PLACE, "carried.*")
+    in_order = Window.partitionBy("ParcelID", SLICE).orderBy(PLACE, "SaleDate", "UniqueID")
+    linked = sliced.unionByName(earlier, allowMissingColumns=True).withColumn("previous", F.lag(sale).over(in_order))
+    return linked.filter(F.col(PLACE) == 0).select(
         "ParcelID",
         "UniqueID",
         "SaleDate",
         "SalePrice",
-        previous["UniqueID"].alias("previous_UniqueID"),
-        previous["SalePrice"].alias("previous_SalePrice"),
-        (F.col("SalePrice") - previous["SalePrice"]).alias("price_change"),
+        F.col("previous.UniqueID").alias("previous_UniqueID"),
+        F.col("previous.SalePrice").alias("previous_SalePrice"),
+        (F.col("SalePrice") - F.col("previous.SalePrice")).alias("price_change"),
     )
 
 
-def nominal_prices(sales: DataFrame, max_nominal: int = 100, rows_per_task: int = 1_000_000) -> DataFrame:
-    """Sales at a token price (at most ``max_nominal``) with the parcel's nearest real prices.
+def with_real_prices(sales: DataFrame, max_nominal: int = 100, slices: int | None = None) -> DataFrame:
+    """Adds ``previous_real_price`` and ``next_real_price``: the parcel's nearest prices above ``max_nominal``.
 
-    → ``(ParcelID, UniqueID, SaleDate, SalePrice, previous_real_price,
-    next_real_price)``: the closest earlier and later sale of the same parcel
-    whose price is above ``max_nominal``, in the order of
-    :func:`parcel_sale_history`; NULL where there is none.  Rows without a
-    ParcelID or price are left out.  Large parcels are split into SaleDate
-    ranges as in :func:`parcel_sale_history`.
+    Sales are ordered as in :func:`parcel_sale_history`; every row needs a ParcelID.
     """
-    rows = sales.filter(F.col("ParcelID").isNotNull() & F.col("SalePrice").isNotNull()).select(
-        "ParcelID", "UniqueID", "SaleDate", "SalePrice"
-    )
-    ranged = _date_ranges(rows, rows_per_task)
+    sliced = in_slices(sales, ["ParcelID"], ["SaleDate", "UniqueID"], slices)
     real = F.when(F.col("SalePrice") > max_nominal, F.col("SalePrice"))
-    # Both lookups use a frame that grows from the partition start, which
-    # Spark updates row by row; the later price reads the reversed order.
-    forward = Window.partitionBy("ParcelID", "__range").orderBy(*_sale_order())
-    backward = Window.partitionBy("ParcelID", "__range").orderBy(*_reversed_sale_order())
-    local = ranged.withColumns(
+    by_sale = F.struct("SaleDate", "UniqueID")
+    nearest = lambda c: F.last(c, ignorenulls=True)
+    earlier = carried_over(sliced, ["ParcelID"], F.max_by("SalePrice", F.when(real.isNotNull(), by_sale)), nearest)
+    later = carried_over(sliced, ["ParcelID"], F.min_by("SalePrice", F.when(real.isNotNull(), by_sale)), nearest, later=True)
+    rows = sliced.unionByName(
+        earlier.unionByName(later).withColumnRenamed("carried", "SalePrice"), allowMissingColumns=True
+    )
+    # Both frames grow from the start of the partition, which Spark updates row by row.
+    of_slice = Window.partitionBy("ParcelID", SLICE)
+    forward = of_slice.orderBy(PLACE, "SaleDate", "UniqueID")
+    backward = of_slice.orderBy(*[F.col(c).desc() for c in (PLACE, "SaleDate", "UniqueID")])
+    found = rows.withColumns(
         {
-            "__before": F.last(real, ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, -1)),
-            "__after": F.last(real, ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1)),
+            "previous_real_price": nearest(real).over(forward.rowsBetween(Window.unboundedPreceding, -1)),
+            "next_real_price": nearest(real).over(backward.rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
-    with_before = _join_carried(local, _range_ends(ranged, real, last=True)).withColumnRenamed(
-        "__carried", "__carried_before"
-    )
-    with_both = _join_carried(with_before, _range_ends(ranged, real, last=False)).withColumnRenamed(
-        "__carried", "__carried_after"
+    return found.filter(F.col(PLACE) == 0).drop(SLICE, PLACE)
+
+
+def nominal_prices(sales: DataFrame, max_nominal: int = 100, slices: int | None = None) -> DataFrame:
+    """Sales at a token price (at most ``max_nominal``) with the parcel's nearest real prices.
+
+    → ``(ParcelID, UniqueID, SaleDate, SalePrice, previous_real_price,
+    next_real_price)``: the closest earlier and later sale of the same parcel
+    whose price is above ``max_nominal``; NULL where there is none.  Rows
+    without a ParcelID or price are left out.
+    """
+    rows = sales.filter(F.col("ParcelID").isNotNull() & F.col("SalePrice").isNotNull())
+    rows = rows.select("ParcelID", "UniqueID", "SaleDate", "SalePrice")
+    return with_real_prices(rows, max_nominal, slices).filter(F.col("SalePrice") <= max_nominal)
+
+
+def _kept_sales(sales: DataFrame) -> DataFrame:
+    """The sales that :func:`clean` keeps, with their filled addresses and all columns."""
+    return sales.transform(fill_address).transform(deduplicate)
+
+
+def _city(address: str) -> Column:
+    """The text after the last comma, trimmed and in upper case; NULL without a comma."""
+    return F.when(F.contains(address, F.lit(",")), F.upper(F.trim(F.substring_index(address, ",", -1))))
+
+
+def city_prices(sales: DataFrame) -> DataFrame:
+    """Sales, median price and median price-to-assessment ratio per city and year, over the cleaned register.
+
+    The ratio uses sales with a price and an assessed value above 0.
+    """
+    ratio = F.when(F.col("TotalValue") > 0, F.col("SalePrice") / F.col("TotalValue"))
+    return (
+        _kept_sales(sales)
+        .groupBy(_city("PropertyAddress").alias("city"), F.year("SaleDate").alias("year"))
+        .agg(
+            F.count("*").alias("sales"),
+            F.median("SalePrice").alias("median_price"),
+            F.median(ratio).alias("median_assessment_ratio"),
+        )
     )
-    return with_both.filter(F.col("SalePrice") <= max_nominal).select(
-        "ParcelID",
-        "UniqueID",
-        "SaleDate",
-        "SalePrice",
-        F.coalesce("__before", "__carried_before").alias("previous_real_price"),
-        F.coalesce("__after", "__carried_after").alias("next_real_price"),
+
+
+def missed_duplicates(sales: DataFrame) -> DataFrame:
+    """Sales that repeat another one in all but the address text, each with the lowest-UniqueID sale it repeats.
+
+    ``spelling_only`` tells whether the two addresses differ only in spaces and case.
+    The cleaned register keeps these sales; the list is for review.
+    """
+    key = [c for c in SALE_KEY if c != "PropertyAddress"]
+    kept = _kept_sales(sales).select("UniqueID", *SALE_KEY)
+    first = F.min(F.struct("UniqueID", "PropertyAddress")).alias("first")
+    firsts = kept.groupBy(*key).agg(first, F.count("*").alias("n")).filter("n > 1")
+    firsts = firsts.select(*[F.col(k).alias(f"first_{k}") for k in key], "first")
+    same_sale = F.lit(True)
+    for k in key:
+        same_sale &= F.col(k).eqNullSafe(F.col(f"first_{k}"))
+    plain = lambda c: F.lower(F.replace(c, F.lit(" ")))
+    return (
+        kept.join(firsts, same_sale)
+        .filter(F.col("UniqueID") != F.col("first.UniqueID"))
+        .select(
+            "UniqueID",
+            "ParcelID",
+            "PropertyAddress",
+            F.col("first.UniqueID").alias("first_UniqueID"),
+            F.col("first.PropertyAddress").alias("first_PropertyAddress"),
+            F.coalesce(
+                plain(F.col("PropertyAddress")) == plain(F.col("first.PropertyAddress")), F.lit(False)
+            ).alias("spelling_only"),
+        )
     )

@@ -182,3 +182,31 @@ FROM (
 ) t
 WHERE SalePrice <= 100
 """
+
+_KEPT_SALES = f"""
+SELECT * FROM ({HOUSING_FILL_ADDRESS_SQL}) f
+QUALIFY row_number() OVER (
+  PARTITION BY ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference ORDER BY UniqueID) = 1
+"""
+
+HOUSING_CITY_PRICES_SQL = f"""
+SELECT CASE WHEN contains(PropertyAddress, ',') THEN upper(trim(string_split(PropertyAddress, ',')[-1])) END AS city,
+       year(SaleDate)::INT AS year,
+       count(*) AS sales,
+       median(SalePrice)::DOUBLE AS median_price,
+       median(CASE WHEN TotalValue > 0 THEN SalePrice::DOUBLE / TotalValue END) AS median_assessment_ratio
+FROM ({_KEPT_SALES}) k
+GROUP BY ALL
+"""
+
+HOUSING_MISSED_DUPLICATES_SQL = f"""
+WITH placed AS (
+  SELECT *, first_value(UniqueID) OVER w AS first_UniqueID, first_value(PropertyAddress) OVER w AS first_PropertyAddress
+  FROM ({_KEPT_SALES}) k
+  WINDOW w AS (PARTITION BY ParcelID, SalePrice, SaleDate, LegalReference ORDER BY UniqueID)
+)
+SELECT UniqueID, ParcelID, PropertyAddress, first_UniqueID, first_PropertyAddress,
+       coalesce(lower(replace(PropertyAddress, ' ', '')) = lower(replace(first_PropertyAddress, ' ', '')), false)
+         AS spelling_only
+FROM placed WHERE UniqueID <> first_UniqueID
+"""
