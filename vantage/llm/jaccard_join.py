@@ -264,11 +264,14 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     placed = stored(placed, "placed-sets")
     heads = placed.select(F.col("doc_id").alias("head"), F.col("component").alias("head_component"))
     crowded = shared.filter("members > 2")  # of two, the head was the only one to compare with
-    judged = crowded.join(placed.select("doc_id", "component"), "doc_id").join(heads, "head")
-    apart = stored(judged.filter("component != head_component").select("signature", "doc_id"), "still-apart")
+    # Copies stand for nothing new here: each set takes part once per signature, as its first document.
+    own_set = placed.select("doc_id", "first", "component")
+    judged = crowded.join(own_set, "doc_id").join(heads, "head").filter("component != head_component")
+    apart = stored(judged.select("signature", F.col("first").alias("doc_id")).distinct(), "still-apart")
     open_ones = crowded.join(apart.select("signature").distinct(), "signature", "left_semi")
     their_heads = open_ones.select("signature", F.col("head").alias("doc_id")).distinct()
-    everyone = open_ones.select("signature", "doc_id").unionByName(their_heads)
+    everyone = open_ones.select("signature", "doc_id").unionByName(their_heads).join(own_set, "doc_id")
+    everyone = everyone.select("signature", F.col("first").alias("doc_id")).distinct()
     same_signature = F.col("x.signature") == F.col("y.signature")
     others = apart.join(placed, "doc_id").alias("x").join(
         everyone.join(placed, "doc_id").alias("y"),
