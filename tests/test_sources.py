@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 
 from compare import assert_rows_equal, rows_of
 from vantage.schemas import HOUSING_SALES, MOVIES
@@ -50,7 +51,9 @@ def test_sale_register_quarantine(spark):
     assert rows[1].SoldAsVacant is True and rows[1].PropertyAddress == "1 ELM ST, X"
     assert rows[1].OwnerName == "DOE, J"
     assert rows[2].PropertyAddress is None and rows[2].SoldAsVacant is False
-    reasons = sorted(r.reason for r in result.quarantine.collect())
+    quarantine = result.quarantine.collect()
+    assert sorted(r.line for r in quarantine) == sorted(lines[3:])
+    reasons = sorted(r.reason for r in quarantine)
     assert len(reasons) == 6
     assert sum("malformed" in r for r in reasons) == 2
     assert any("flag" in r for r in reasons)
@@ -58,6 +61,22 @@ def test_sale_register_quarantine(spark):
     assert sum("more than once" in r for r in reasons) == 2
 
 
+def test_days_without_place_or_date_are_quarantined_with_their_line(spark):
+    # Made-up feed lines for the test.
+    schema = "location string, date date, new_cases bigint"
+    lines = ["location,date,new_cases", "Here,2021-01-01,5", ",2021-01-02,6", '"There, too",,7', "Here,2021-01-03,"]
+    feed = _csv(lines)
+    with open(os.path.join(feed, "part-1.csv"), "w", encoding="utf-8") as f:
+        f.write(f"{lines[0]}\n\nElsewhere,2021-01-01,x\n")
+    result = read_csv_typed(spark, feed, StructType.fromDDL(schema), required=["location", "date"])
+    assert sorted((r.location, r.date.day, r.new_cases) for r in result.rows.collect()) == [("Here", 1, 5), ("Here", 3, None)]
+    assert {r.line: r.reason.split(":")[0] for r in result.quarantine.collect()} == {
+        lines[2]: "missing location",
+        lines[3]: "missing date",
+        "Elsewhere,2021-01-01,x": "malformed",
+    }
+
+
 def test_film_text_survives_quotes_spaces_and_empty_strings(spark):
     header = ",".join(MOVIES.fieldNames())
     # Made-up film lines for the test.

@@ -30,23 +30,37 @@ class LoadResult:
     quarantine: DataFrame
 
 
-def _reader(spark: SparkSession, schema: T.StructType, multiline: bool):
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", EMPTY_MARK)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", DATE_FORMAT)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("multiLine", multiline)
-    )
+_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": EMPTY_MARK,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": DATE_FORMAT,
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+    "timestampFormat": TIMESTAMP_FORMAT,
+}
+
+
+def _parsed_lines(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """The fields of every line below the header, with the line as delivered and its file."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("_file"))
+    lines = lines.filter(F.trim("value") != "")
+    header = lines.first()
+    if header:
+        lines = lines.filter(F.col("value") != header["value"])
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    fields = F.from_csv("value", ddl, _OPTIONS).alias("fields")
+    return lines.select(F.col("value").alias("_line"), "_file", fields).select("fields.*", "_line", "_file")
+
+
+def _parsed_records(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """The same for records that may span lines; the text is kept only of those that do not parse."""
+    records = spark.read.schema(schema).options(**_OPTIONS, header=True, multiLine=True).csv(paths)
+    return records.select("*", F.col(CORRUPT).alias("_line"), F.col("_metadata.file_path").alias("_file"))
 
 
 def read_csv_typed(
@@ -63,14 +77,14 @@ def read_csv_typed(
     An unquoted empty field is NULL, a quoted one is the empty string, and
     doubled quotes inside quoted text are one quote; text is kept exactly.
     ``flag_columns`` are boolean columns written as ``1``/``0`` (or
-    ``true``/``false``).  A row goes to the quarantine, with its file, raw line
-    when the parser kept it, and a reason, when it has the wrong number of
-    fields or a value that does not parse, when a ``required`` column is
-    NULL, or when its ``unique`` key is shared with another row; ``parsed``
-    keeps whatever fields of it did parse.
+    ``true``/``false``).  A row goes to the quarantine, with its file, its line
+    and a reason, when it has the wrong number of fields or a value that does
+    not parse, when a ``required`` column is NULL, or when its ``unique`` key
+    is shared with another row, readable or not; ``parsed`` keeps whatever
+    fields of it did parse.  All files start with the same header line.
 
     ``multiline`` allows line breaks inside quoted text, at the cost of one
-    task per file.
+    task per file; the line is then kept only for rows that do not parse.
     """
     flags = set(flag_columns)
     raw_schema = T.StructType(
@@ -78,7 +92,7 @@ def read_csv_typed(
         + [T.StructField(CORRUPT, T.StringType())]
     )
     paths = [path] if isinstance(path, str) else list(path)
-    raw = _reader(spark, raw_schema, multiline).csv(paths).withColumn("_file", F.col("_metadata.file_path"))
+    raw = (_parsed_records if multiline else _parsed_lines)(spark, paths, raw_schema)
 
     # Spark refuses queries over raw CSV that keep only the corrupt-record
     # column (a count of the quarantine would), so the test also reads the
@@ -103,12 +117,12 @@ def read_csv_typed(
             typed_cols.append(F.col(field.name))
     for name in required:
         reasons.append(F.when(F.col(name).isNull(), F.lit(f"missing {name}")))
-    checked = raw.select(*typed_cols, CORRUPT, "_file", F.coalesce(*reasons).alias("_reason"))
+    checked = raw.select(*typed_cols, "_line", "_file", F.coalesce(*reasons).alias("_reason"))
 
     if unique:
         keys = list(unique)
         repeated = (
-            checked.filter(F.col("_reason").isNull())
+            checked.dropna(subset=keys)
             .groupBy(*keys)
             .count()
             .filter(F.col("count") > 1)
@@ -125,7 +139,7 @@ def read_csv_typed(
     rows = checked.filter(F.col("_reason").isNull()).select(*[f.name for f in schema.fields])
     quarantine = checked.filter(F.col("_reason").isNotNull()).select(
         F.col("_file").alias("file"),
-        F.col(CORRUPT).alias("line"),
+        F.col("_line").alias("line"),
         F.col("_reason").alias("reason"),
         F.struct(*[f.name for f in schema.fields]).alias("parsed"),
     )
