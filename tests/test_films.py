@@ -29,6 +29,7 @@ CASES = [
     (jobs.films_fit_band, sql.FILMS_FIT_BAND_SQL, []),
     (jobs.films_gross_drivers, sql.FILMS_GROSS_DRIVERS_SQL, ["feature"]),
     (jobs.films_company_totals, sql.FILMS_COMPANY_TOTALS_SQL, ["total_gross"]),
+    (jobs.films_category_association, sql.FILMS_CATEGORY_ASSOCIATION_SQL, []),
 ]
 
 

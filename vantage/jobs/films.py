@@ -142,3 +142,8 @@ def films_gross_drivers(spark: SparkSession, root: str) -> DataFrame:
 def films_company_totals(spark: SparkSession, root: str) -> DataFrame:
     """Films, budget and gross per production company with its spelling variants merged."""
     return plan.company_totals(read_table(spark, root, "movies"))
+
+
+def films_category_association(spark: SparkSession, root: str) -> DataFrame:
+    """The share of the variation in gross and budget that each text column explains."""
+    return plan.category_association(_films(spark, root))

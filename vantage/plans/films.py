@@ -8,7 +8,7 @@ statistic runs on it, zero-filled money included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions import extract_year, zero_fill_truncate
@@ -159,3 +159,38 @@ def company_totals(films: DataFrame) -> DataFrame:
         .drop("name")
         .orderBy(F.col("total_gross").desc())
     )
+
+
+def category_association(films: DataFrame) -> DataFrame:
+    """How much of the variation in gross and budget each text column of the cleaned films explains.
+
+    ``explained`` is one minus the squared deviations from the category means over those from
+    the overall mean; ``explained_adjusted`` corrects it for the number of categories. NULL is
+    a category. The whole table enters as one more column with a single category.
+    """
+    whole = F.struct(F.lit("").alias("feature"), F.lit("").alias("category"))
+    values = F.array(whole, *[F.struct(F.lit(c).alias("feature"), F.col(c).alias("category")) for c in TEXT_FEATURES])
+    measures = ("gross", "budget")
+    by_category = (
+        clean_rows(films)
+        .select(F.explode(values).alias("of"), *measures)
+        .groupBy("of.feature", "of.category")
+        .agg(F.count("*").alias("n"), *[(F.var_pop(m) * F.count("*")).alias(m) for m in measures])
+    )
+    by_feature = by_category.groupBy("feature").agg(
+        F.count("*").alias("categories"), F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in measures]
+    )
+    within = by_feature.unpivot(["feature", "categories", "n"], list(measures), "measure", "within")
+    total = F.nullif(F.max(F.when(F.col("feature") == "", F.col("within"))).over(Window.partitionBy("measure")), F.lit(0.0))
+    freedom = F.nullif(F.col("n") - F.col("categories"), F.lit(0))
+    return (
+        within.withColumn("total", total)
+        .filter("feature != ''")
+        .select(
+            "feature",
+            "measure",
+            "categories",
+            (1 - F.col("within") / F.col("total")).alias("explained"),
+            (1 - F.col("within") / freedom / (F.col("total") / (F.col("n") - 1))).alias("explained_adjusted"),
+        )
+    )

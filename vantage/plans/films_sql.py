@@ -175,3 +175,21 @@ SELECT first(company ORDER BY n DESC, company) AS company, count(company) AS spe
        sum(n)::BIGINT AS films, sum(budget)::BIGINT AS total_budget, sum(gross)::BIGINT AS total_gross
 FROM spelled GROUP BY name ORDER BY total_gross DESC
 """
+
+
+def _explained(c: str, measure: str) -> str:
+    return f"""
+SELECT '{c}' AS feature, '{measure}' AS measure, k AS categories, 1 - w / t AS explained,
+       1 - (w / nullif(n - k, 0)) / (t / (n - 1)) AS explained_adjusted
+FROM (
+  SELECT count(*) AS n, count(DISTINCT {c}) + max(({c} IS NULL)::BIGINT) AS k,
+         sum(({measure} - own) ** 2) AS w, nullif(sum(({measure} - overall) ** 2), 0) AS t
+  FROM (SELECT *, avg({measure}) OVER (PARTITION BY {c}) AS own, avg({measure}) OVER () AS overall FROM cleaned)
+)"""
+
+
+_CATEGORY_COLUMNS = ("name", "rating", "genre", "released", "director", "writer", "star", "country", "company", "year_correct")
+
+FILMS_CATEGORY_ASSOCIATION_SQL = f"WITH cleaned AS ({CLEAN_FILMS_SQL})" + "\nUNION ALL\n".join(
+    _explained(c, measure) for c in _CATEGORY_COLUMNS for measure in ("gross", "budget")
+)
