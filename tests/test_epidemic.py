@@ -37,6 +37,7 @@ CASES = [
     (jobs.first_case_to_vaccination, sql.FIRST_CASE_TO_VACCINATION_SQL, ["location"]),
     (jobs.covid_seven_day_incidence, sql.COVID_SEVEN_DAY_INCIDENCE_SQL, []),
     (jobs.death_rate_by_vaccination_week, sql.DEATH_RATE_BY_VACCINATION_WEEK_SQL, ["week"]),
+    (jobs.covid_feed_mismatches, sql.COVID_FEED_MISMATCHES_SQL, []),
 ]
 
 

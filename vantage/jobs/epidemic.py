@@ -235,3 +235,8 @@ def covid_seven_day_incidence(spark: SparkSession, root: str) -> DataFrame:
 def death_rate_by_vaccination_week(spark: SparkSession, root: str) -> DataFrame:
     """Deaths per confirmed case week by week around each country's first vaccination."""
     return plan.death_rate_by_vaccination_week(_deaths(spark, root), _vaccinations(spark, root))
+
+
+def covid_feed_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of each daily feed that find no partner in the other, per location and with the cause."""
+    return plan.feed_mismatches(_deaths(spark, root), _vaccinations(spark, root))

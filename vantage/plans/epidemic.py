@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vantage.functions import equals_ignoring_case, like_ignoring_case, percentage
@@ -531,3 +531,46 @@ def death_rate_by_vaccination_week(deaths: DataFrame, vaccinations: DataFrame) -
         .withColumn("DeathPercentage", percentage("new_deaths", "new_cases"))
         .orderBy("week")
     )
+
+
+def feed_mismatches(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Rows of each feed without a partner of the same location and date in the other, per location.
+
+    The cause is a missing day, another spelling (case and surrounding spaces) or an unknown
+    location. The feeds are counted per location and day first, so no rows are joined.
+    """
+    feeds = {"covid_deaths": "covid_vaccinations", "covid_vaccinations": "covid_deaths"}
+    rows = deaths.select("location", "date", F.lit("covid_deaths").alias("feed")).unionByName(
+        vaccinations.select("location", "date", F.lit("covid_vaccinations").alias("feed"))
+    )
+    days = rows.groupBy("location", "date").agg(*[F.count_if(F.col("feed") == f).alias(f) for f in feeds])
+
+    def summary(feed: str, other: str) -> Column:
+        alone = (F.col(feed) > 0) & (F.col(other) == 0)
+        return F.struct(
+            F.lit(feed).alias("feed"),
+            F.sum(feed).alias("total_rows"),
+            F.sum(F.when(alone, F.col(feed)).otherwise(0)).alias("unmatched_rows"),
+            F.min(F.when(alone, F.col("date"))).alias("first_date"),
+            F.max(F.when(alone, F.col("date"))).alias("last_date"),
+        ).alias(feed)
+
+    places = days.groupBy("location").agg(*[summary(feed, other) for feed, other in feeds.items()])
+    same_name = Window.partitionBy(F.trim(F.lower("location")))
+    spelling = lambda feed: F.min(F.when(F.col(feed)["total_rows"] > 0, F.col("location"))).over(same_name)
+    sides = [
+        F.struct(F.col(feed).alias("own"), (F.col(other)["total_rows"] > 0).alias("known"), spelling(other).alias("other"))
+        for feed, other in feeds.items()
+    ]
+    found = places.select("location", F.array(*sides).alias("sides")).select("location", F.inline("sides"))
+    cause = F.when(F.col("known"), "missing day").when(F.col("other").isNotNull(), "spelling").otherwise("unknown location")
+    return found.filter("own.unmatched_rows > 0").select(
+        "own.feed",
+        "location",
+        "own.total_rows",
+        "own.unmatched_rows",
+        "own.first_date",
+        "own.last_date",
+        cause.alias("cause"),
+        F.when(~F.col("known"), F.col("other")).alias("other_spelling"),
+    )

@@ -236,3 +236,27 @@ WHERE d.continent IS NOT NULL
 GROUP BY week
 ORDER BY week
 """
+
+COVID_FEED_MISMATCHES_SQL = """
+WITH feeds AS (
+  SELECT 'covid_deaths' AS feed, location, date FROM covid_deaths
+  UNION ALL SELECT 'covid_vaccinations', location, date FROM covid_vaccinations
+),
+days AS (SELECT DISTINCT * FROM feeds),
+places AS (SELECT DISTINCT feed, location FROM feeds),
+counted AS (
+  SELECT f.feed, f.location, count(*) AS total_rows, count(*) FILTER (o.date IS NULL) AS unmatched_rows,
+         min(f.date) FILTER (o.date IS NULL) AS first_date, max(f.date) FILTER (o.date IS NULL) AS last_date
+  FROM feeds f LEFT JOIN days o ON o.feed <> f.feed AND o.location = f.location AND o.date = f.date
+  GROUP BY f.feed, f.location
+),
+spelled AS (
+  SELECT c.feed, c.location, min(p.location) AS spelling, coalesce(bool_or(p.location = c.location), false) AS known
+  FROM counted c LEFT JOIN places p ON p.feed <> c.feed AND lower(trim(p.location)) = lower(trim(c.location))
+  GROUP BY c.feed, c.location
+)
+SELECT feed, location, total_rows, unmatched_rows, first_date, last_date,
+       CASE WHEN known THEN 'missing day' WHEN spelling IS NULL THEN 'unknown location' ELSE 'spelling' END AS cause,
+       CASE WHEN NOT known THEN spelling END AS other_spelling
+FROM counted JOIN spelled USING (feed, location) WHERE unmatched_rows > 0
+"""
