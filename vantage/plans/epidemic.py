@@ -537,7 +537,7 @@ def feed_mismatches(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Rows of each feed without a partner of the same location and date in the other, per location.
 
     The cause is a missing day, another spelling (case and surrounding spaces) or an unknown
-    location. The feeds are counted per location and day first, so no rows are joined.
+    location. The feeds are counted per location and day first; only locations are joined.
     """
     feeds = {"covid_deaths": "covid_vaccinations", "covid_vaccinations": "covid_deaths"}
     rows = deaths.select("location", "date", F.lit("covid_deaths").alias("feed")).unionByName(
@@ -556,10 +556,15 @@ def feed_mismatches(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
         ).alias(feed)
 
     places = days.groupBy("location").agg(*[summary(feed, other) for feed, other in feeds.items()])
-    same_name = Window.partitionBy(F.trim(F.lower("location")))
-    spelling = lambda feed: F.min(F.when(F.col(feed)["total_rows"] > 0, F.col("location"))).over(same_name)
+    name = F.trim(F.lower("location")).alias("name")
+    spelling = lambda feed: F.min(F.when(F.col(feed)["total_rows"] > 0, F.col("location"))).alias(f"{feed}_spelling")
+    places = places.select("*", name).join(places.groupBy(name).agg(*map(spelling, feeds)), "name")
     sides = [
-        F.struct(F.col(feed).alias("own"), (F.col(other)["total_rows"] > 0).alias("known"), spelling(other).alias("other"))
+        F.struct(
+            F.col(feed).alias("own"),
+            (F.col(other)["total_rows"] > 0).alias("known"),
+            F.col(f"{other}_spelling").alias("other"),
+        )
         for feed, other in feeds.items()
     ]
     found = places.select("location", F.array(*sides).alias("sides")).select("location", F.inline("sides"))

@@ -8,7 +8,7 @@ statistic runs on it, zero-filled money included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vantage.functions import extract_year, zero_fill_truncate
@@ -181,11 +181,11 @@ def category_association(films: DataFrame) -> DataFrame:
         F.count("*").alias("categories"), F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in measures]
     )
     within = by_feature.unpivot(["feature", "categories", "n"], list(measures), "measure", "within")
-    total = F.nullif(F.max(F.when(F.col("feature") == "", F.col("within"))).over(Window.partitionBy("measure")), F.lit(0.0))
+    total = within.filter("feature = ''").select("measure", F.nullif("within", F.lit(0.0)).alias("total"))
     freedom = F.nullif(F.col("n") - F.col("categories"), F.lit(0))
     return (
-        within.withColumn("total", total)
-        .filter("feature != ''")
+        within.filter("feature != ''")
+        .join(total, "measure")
         .select(
             "feature",
             "measure",
