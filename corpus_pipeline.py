@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vantage.llm.decontamination import find_leaked_items
 from vantage.llm.jaccard_join import similar_components
-from vantage.llm.jobs import MIX_TARGETS
+from vantage.llm.jobs import MIX_SIZE, MIX_TARGETS
 from vantage.llm.mixing import mix_documents
 from vantage.llm.quality_rules import quality_report
 from vantage.llm.sharding import assign_shards, even_tree
@@ -36,8 +36,12 @@ def drop_leaked_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents sampled for the target mixture of sources, languages and topics."""
-    return mix_documents(docs, MIX_TARGETS).filter("mix.sampled").drop("mix")
+    """The documents sampled for the target mixture of sources, languages and topics.
+
+    ``copies`` says how often training should read a document.
+    """
+    mixed = mix_documents(docs, MIX_TARGETS, size=MIX_SIZE).filter("mix.sampled")
+    return mixed.withColumn("copies", F.col("mix.copies")).drop("mix")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -32,6 +32,17 @@ def test_mixture_keeps_rows_and_expected_shares(spark):
     assert expected["web"] == pytest.approx(expected["books"], rel=1e-3)
 
 
+def test_a_rare_cell_is_repeated_and_shrinks_no_other(spark):
+    rows = [(i, "x" * 400, "en", "web") for i in range(2000)] + [(2000, "x" * 80, None, "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    targets = {"source": 1.0, "lang": 0.5, "topic": 1.0}
+    mixed = mix_documents(docs, targets, size=0.9).select("doc_id", "mix.*").collect()
+    rare = next(r for r in mixed if r.doc_id == 2000)
+    assert rare.weight > 50 and rare.probability == 1 and rare.copies in (int(0.9 * rare.weight), int(0.9 * rare.weight) + 1)
+    assert sum(r.tokens * r.copies for r in mixed) == pytest.approx(0.9 * sum(r.tokens for r in mixed), rel=0.03)
+    assert all(r.sampled == (r.copies > 0) for r in mixed)
+
+
 def test_an_added_shard_takes_rows_only_into_itself(spark):
     tree = even_tree(regions=2, racks=2, shards=3)
     ids = spark.range(6000).withColumnRenamed("id", "doc_id")

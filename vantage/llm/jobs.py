@@ -19,6 +19,8 @@ from vantage.sources import read_table
 
 #: Shares of sources and languages are evened out, topics stay as they are.
 MIX_TARGETS = {"source": 0.8, "lang": 0.8, "topic": 1.0}
+#: The mixed sample has as many tokens as the documents it is drawn from.
+MIX_SIZE = 1.0
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -79,9 +81,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's weight in the mixture, its sampling probability and whether it is sampled."""
+    """Every document's weight in the mixture, its sampling probability and how often it is sampled."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
-    return mix_documents(docs, MIX_TARGETS).select("doc_id", "mix.*")
+    return mix_documents(docs, MIX_TARGETS, size=MIX_SIZE).select("doc_id", "mix.*")
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

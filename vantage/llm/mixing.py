@@ -2,7 +2,9 @@
 
 Token counts per (source, language, topic) are raked by iterative proportional fitting
 until all three marginals meet their targets. The ratio of raked to actual tokens weighs
-each cell, and a document is sampled with a probability in proportion to its cell's weight.
+each cell. The weight times the stated size of the sample is how often a document is expected
+in it: below 1 the document is drawn with that probability, above 1 it is repeated. A rare cell
+with a high weight is thus repeated and doesn't lower the chances of all others.
 """
 
 from __future__ import annotations
@@ -65,7 +67,7 @@ def _shares(classes: list[str], actual: np.ndarray, wanted: float | Mapping[str,
 
 
 def sampling_rates(cells: DataFrame, targets: Targets) -> DataFrame:
-    """``source, lang, topic, weight, probability`` for cells with ``tokens``, by class.
+    """``source, lang, topic, weight`` for cells with ``tokens``, by class.
 
     The number of cells is bounded by MAX_CLASSES, so they fit on the driver and in a broadcast.
     """
@@ -88,20 +90,24 @@ def sampling_rates(cells: DataFrame, targets: Targets) -> DataFrame:
         for i, name in enumerate(names)
     ]
     weights = np.divide(rake(table, wanted) * table.sum(), table, out=np.zeros_like(table), where=table > 0)
-    rates = weights / max(weights.max(), 1e-300)
     rows = [
-        (*(classes[name][i] for name, i in zip(names, at, strict=True)), float(weights[at]), float(rates[at]))
+        (*(classes[name][i] for name, i in zip(names, at, strict=True)), float(weights[at]))
         for at in map(tuple, np.argwhere(table > 0))
     ]
-    return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", weight double, probability double")
+    return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", weight double")
 
 
-def mix_documents(docs: DataFrame, targets: Targets, seed: int = 0) -> DataFrame:
-    """``docs`` with a struct column ``mix``: source, lang, topic, tokens, weight, probability, sampled.
+def mix_documents(docs: DataFrame, targets: Targets, seed: int = 0, size: float | None = None) -> DataFrame:
+    """``docs`` with a struct column ``mix``: source, lang, topic, tokens, weight, probability, sampled, copies.
+
+    ``size`` is the expected size of the sample as a share of the tokens in ``docs``. ``copies`` says
+    how often a document is in the sample: where weight times size exceeds 1, the probability is 1
+    and the rest are repeats. Without a size, the sample is the largest one that needs no repeats,
+    which a single rare cell can make small.
 
     Tokens are estimated as a quarter of the text's bytes, at least 1. ``source`` and
-    ``lang`` are those of the document, NULL counting as empty. Whether a document is sampled
-    depends on its ``doc_id`` and ``seed`` alone, given the probability; expected tokens of the
+    ``lang`` are those of the document, NULL counting as empty. How often a document is sampled
+    depends on its ``doc_id`` and ``seed`` alone, given its weight; expected tokens of the
     sample have the target shares. A column named ``mix`` is replaced.
     """
     known = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -114,6 +120,11 @@ def mix_documents(docs: DataFrame, targets: Targets, seed: int = 0) -> DataFrame
     marked = docs.drop("mix").withColumn("_own", F.struct(*[c.alias(n) for n, c in parts.items()], tokens.alias("tokens")))
     keys = [F.when(F.col(f"_own.{n}").isin(own[n]), F.col(f"_own.{n}")).otherwise(OTHERS) == rates[n] for n in parts]
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) * F.lit(2.0**-53)
-    mix = F.struct("_own.*", rates["weight"], rates["probability"], (draw < rates["probability"]).alias("sampled"))
+    if size is None:
+        size = 1 / max(rates.agg(F.max("weight")).first()[0] or 0.0, 1e-300)
+    expected = rates["weight"] * F.lit(float(size))
+    copies = F.floor(expected) + (draw < expected - F.floor(expected)).cast("long")
+    probability = F.least(expected, F.lit(1.0)).alias("probability")
+    mix = F.struct("_own.*", rates["weight"], probability, (copies > 0).alias("sampled"), copies.alias("copies"))
     columns = [marked[c] for c in docs.columns if c != "mix"]
     return marked.join(rates, keys).select(*columns, mix.alias("mix"))
