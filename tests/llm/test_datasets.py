@@ -14,14 +14,29 @@ from vantage.llm.quality_model import fit_quality_model, score_quality
 from vantage.llm.sharding import assign_shards, even_tree, shard_of, with_added_shard
 
 
-def test_raking_meets_all_marginals():
+def test_raking_meets_all_marginals(spark):
     tokens = np.random.default_rng(1).uniform(1, 100, (4, 3, 2))
     targets = [np.array(t) for t in ([0.1, 0.2, 0.3, 0.4], [0.5, 0.25, 0.25], [0.9, 0.1])]
-    fitted = rake(tokens, targets)
+    rows = [(*map(str, at), float(n)) for at, n in np.ndenumerate(tokens)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens double")
+    names = ["source", "lang", "topic"]
+    by_value = {name: {str(i): t for i, t in enumerate(target)} for name, target in zip(names, targets, strict=True)}
+    fitted = np.zeros(tokens.shape)
+    for row in rake(cells, by_value).collect():
+        fitted[int(row.source), int(row.lang), int(row.topic)] = row.share
     for axis, target in enumerate(targets):
         assert fitted.sum(axis=tuple(a for a in range(3) if a != axis)) == pytest.approx(target, abs=1e-5)
 
 
+def test_every_source_has_its_own_target_however_many_there_are(spark):
+    rows = [(i, "x" * (40 if i % 3 else 400), "en", f"s{i}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mix = lambda source: mix_documents(docs, {"source": source, "lang": 1.0, "topic": 1.0}, size=1.0).select("mix.*")
+    assert {round(r.tokens * r.weight, 3) for r in mix(0.0).collect()} == {40.0}  # 60,000 tokens over 1,500 sources
+    weights = {r.source: r.weight for r in mix({"s0": 0.5, "s1499": 0.5}).collect()}
+    assert {s for s, w in weights.items() if w > 0} == {"s0", "s1499"}
+
+
 def test_mixture_keeps_rows_and_expected_shares(spark):
     rows = [(i, "x" * 400, "en" if i % 4 else None, "web" if i % 10 else "books") for i in range(400)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")

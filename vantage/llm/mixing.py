@@ -1,7 +1,8 @@
 """Mixing documents to target shares of tokens by source, language and topic.
 
 Token counts per (source, language, topic) are raked by iterative proportional fitting
-until all three marginals meet their targets. The ratio of raked to actual tokens weighs
+until all three marginals meet their targets. They stay a table, so every source and language
+has a target of its own, however many there are. The ratio of raked to actual tokens weighs
 each cell. The weight times the stated size of the sample is how often a document is expected
 in it: below 1 the document is drawn with that probability, above 1 it is repeated. A rare cell
 with a high weight is thus repeated and doesn't lower the chances of all others.
@@ -11,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vantage.llm.tables import stored
+
 #: The first topic of which a lower-cased text contains a term; else "general".
 TOPIC_TERMS = {
     "legal": ("license", "copyright", "warranty", "hereby"),
@@ -22,11 +24,7 @@ TOPIC_TERMS = {
     "commerce": ("price", "discount", "shipping", "order now"),
 }
 
-#: The largest values of each marginal by tokens are classes of their own, all others share one class.
-MAX_CLASSES = {"source": 1000, "lang": 50, "topic": 20}
-OTHERS = "(others)"
-
-#: A marginal's targets: shares by class, or the power to which the actual shares are raised (1: as they are).
+#: A marginal's targets: shares by value (others get none), or the power to which the actual shares are raised (1: as they are).
 Targets = Mapping[str, float | Mapping[str, float]]
 
 
@@ -40,61 +38,40 @@ def topic_of(text: Column) -> Column:
     return F.coalesce(*found, F.lit("general"))
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], sweeps: int = 200, tolerance: float = 1e-6) -> np.ndarray:
-    """``tokens`` scaled along each axis in turn until its marginals have the target shares.
-
-    Targets of classes without tokens are left out. Cells without tokens stay empty.
-    """
-    fitted = tokens / max(tokens.sum(), 1e-300)
-    axes = range(tokens.ndim)
-    sums = lambda values, axis: values.sum(axis=tuple(a for a in axes if a != axis))
-    wanted = [np.where(sums(fitted, a) > 0, t, 0) for a, t in zip(axes, targets, strict=True)]
-    wanted = [t / max(t.sum(), 1e-300) for t in wanted]
-    for _ in range(sweeps):
-        for axis in axes:
-            now = sums(fitted, axis)
-            factor = np.divide(wanted[axis], now, out=np.zeros_like(now), where=now > 0)
-            fitted = fitted * factor.reshape([-1 if a == axis else 1 for a in axes])
-        if max(np.abs(sums(fitted, a) - wanted[a]).max() for a in axes) < tolerance:
-            break
-    return fitted
-
-
-def _shares(classes: list[str], actual: np.ndarray, wanted: float | Mapping[str, float]) -> np.ndarray:
-    if isinstance(wanted, Mapping):
-        return np.array([wanted.get(c, 0.0) for c in classes])
-    return np.where(actual > 0, np.maximum(actual, 1e-300) ** wanted, 0.0)
+def _with_wanted(cells: DataFrame, name: str, target: float | Mapping[str, float]) -> DataFrame:
+    """``cells`` with the tokens wanted for their value of ``name``, in any unit."""
+    if isinstance(target, Mapping):
+        rows = [(value, float(share)) for value, share in target.items()]
+        wanted = cells.sparkSession.createDataFrame(rows, f"{name} string, wanted_{name} double")
+        return cells.join(wanted, name, "left").fillna(0.0, [f"wanted_{name}"])
+    sums = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(float(target))).alias(f"wanted_{name}"))
+    return cells.join(sums, name)
 
 
-def sampling_rates(cells: DataFrame, targets: Targets) -> DataFrame:
-    """``source, lang, topic, weight`` for cells with ``tokens``, by class.
+def rake(cells: DataFrame, targets: Targets, sweeps: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with ``share``: their ``tokens`` scaled along each marginal in turn until all have the target shares.
 
-    The number of cells is bounded by MAX_CLASSES, so they fit on the driver and in a broadcast.
+    There is one row per cell, with tokens above 0. Targets of values without tokens are left out.
+    It ends when a sweep over all marginals moves less than ``tolerance`` of the tokens, which
+    it also does if the targets contradict each other; the last marginal then meets its own.
     """
-    spark, names = cells.sparkSession, list(MAX_CLASSES)
-    classes = {}
-    for name in names:
-        sizes = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
-        top = sizes.orderBy(F.desc("tokens"), name).limit(MAX_CLASSES[name]).collect()
-        classes[name] = [row[name] for row in top] + [OTHERS]
-        named = spark.createDataFrame([(c, c) for c in classes[name]], f"{name} string, _class string")
-        cells = cells.join(F.broadcast(named), name, "left").drop(name)
-        cells = cells.withColumnRenamed("_class", name).fillna(OTHERS, [name])
-    table = np.zeros([len(classes[name]) for name in names])
-    place = {name: {c: i for i, c in enumerate(classes[name])} for name in names}
-    for row in cells.groupBy(*names).agg(F.sum("tokens").alias("tokens")).collect():
-        table[tuple(place[name][row[name]] for name in names)] = row.tokens
-    axes = range(len(names))
-    wanted = [
-        _shares(classes[name], table.sum(axis=tuple(a for a in axes if a != i)), targets[name])
-        for i, name in enumerate(names)
-    ]
-    weights = np.divide(rake(table, wanted) * table.sum(), table, out=np.zeros_like(table), where=table > 0)
-    rows = [
-        (*(classes[name][i] for name, i in zip(names, at, strict=True)), float(weights[at]))
-        for at in map(tuple, np.argwhere(table > 0))
-    ]
-    return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", weight double")
+    fitted = cells.withColumn("_fitted", F.col("tokens").cast("double"))
+    for name, target in targets.items():
+        fitted = _with_wanted(fitted, name, target)
+    fitted, total = stored(fitted, "mixture-cells"), 0.0
+    for _ in range(sweeps):
+        fitted = fitted.withColumn("_before", F.col("_fitted"))
+        for name in targets:
+            sums = fitted.groupBy(name).agg(F.try_divide(F.max(f"wanted_{name}"), F.sum("_fitted")).alias("_factor"))
+            scaled = F.col("_fitted") * F.coalesce("_factor", F.lit(0.0))
+            fitted = fitted.join(sums, name).withColumn("_fitted", scaled).drop("_factor")
+        fitted = stored(fitted, "mixture-cells")
+        moved, total = fitted.agg(F.sum(F.abs(F.col("_fitted") - F.col("_before"))), F.sum("_fitted")).first()
+        fitted = fitted.drop("_before")
+        if (moved or 0.0) <= tolerance * (total or 0.0):
+            break
+    share = F.coalesce(F.try_divide("_fitted", F.lit(total or 0.0)), F.lit(0.0))
+    return fitted.select(*cells.columns, share.alias("share"))
 
 
 def mix_documents(docs: DataFrame, targets: Targets, seed: int = 0, size: float | None = None) -> DataFrame:
@@ -114,11 +91,12 @@ def mix_documents(docs: DataFrame, targets: Targets, seed: int = 0, size: float
     tokens = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4), F.lit(1)).cast("long")
     parts = {"source": known("source"), "lang": known("lang"), "topic": topic_of(F.coalesce("text", F.lit("")))}
     cells = docs.select(*[c.alias(n) for n, c in parts.items()], tokens.alias("tokens"))
-    cells = cells.groupBy(*parts).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    rates = F.broadcast(sampling_rates(cells, targets))
-    own = {name: [row[0] for row in rates.select(name).distinct().collect()] for name in parts}
+    cells = stored(cells.groupBy(*parts).agg(F.sum("tokens").alias("tokens")), "mixture-tokens")
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    raked = rake(cells, {name: targets[name] for name in reversed(parts)})
+    rates = raked.select(*parts, (F.col("share") * F.lit(float(total)) / F.col("tokens")).alias("weight"))
     marked = docs.drop("mix").withColumn("_own", F.struct(*[c.alias(n) for n, c in parts.items()], tokens.alias("tokens")))
-    keys = [F.when(F.col(f"_own.{n}").isin(own[n]), F.col(f"_own.{n}")).otherwise(OTHERS) == rates[n] for n in parts]
+    keys = [F.col(f"_own.{n}") == rates[n] for n in parts]
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) * F.lit(2.0**-53)
     if size is None:
         size = 1 / max(rates.agg(F.max("weight")).first()[0] or 0.0, 1e-300)
