@@ -78,3 +78,21 @@ def test_later_occurrences_of_a_passage_are_removed(docs_of):
     rows = remove_repeated_lines(docs_of("Own start.\n" + passage, passage + "Own end.", None, "", "A. B. C. A. B. C.")).collect()
     texts = {r.doc_id: (r.text, r.n_removed) for r in rows}
     assert texts == {0: ("Own start.\n" + passage, 0), 1: ("Own end.", 4), 2: (None, 0), 3: ("", 0), 4: ("A. B. C. A. B. C.", 0)}
+
+
+def test_passages_inside_sentences_are_removed(docs_of):
+    passages = [" ".join(prose(500 + i, 50)) for i in range(12)]
+    around = lambda i, text: " ".join([*prose(600 + i, 15), text, *prose(700 + i, 15)]) + "."
+    rows = remove_repeated_lines(docs_of(*passages, *[around(i, p) for i, p in enumerate(passages)])).collect()
+    texts = {r.doc_id: r.text for r in rows}
+    assert [texts[i] for i in range(12)] == passages
+    for i, passage in enumerate(passages):
+        left = texts[12 + i].split()
+        assert left[:15] == prose(600 + i, 15) and " ".join(left[-15:]) == " ".join(prose(700 + i, 15)) + "."
+        assert len(left) - 30 <= 25, passage
+
+
+def test_indented_and_short_lines_are_removed(docs_of):
+    code = "".join(f"    {a}{i} = {i}\n" for i, a in enumerate("abcdefghijklmnopqrst"))
+    rows = remove_repeated_lines(docs_of("First:\n" + code + "  end", "Second:\n" + code + "    other\n")).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: "First:\n" + code + "  end", 1: "Second:\n    other\n"}

@@ -1,71 +1,125 @@
 """Removing passages that repeat in a corpus, by windows of three consecutive lines.
 
-A line ends at a newline or, so that long paragraphs take part, after a sentence. Each three
-consecutive lines are hashed as a window. Of a window that is found more than once in the
-whole corpus, the first occurrence stays; the lines under all later ones are removed.
+A line ends at a newline, after a sentence, and after every word that its own hash chooses,
+one in four on average. The same words thus make the same lines wherever a passage is embedded,
+also inside long sentences. Each three consecutive lines are hashed as a window. Of a window
+that is found more than once in the whole corpus, the first occurrence stays; the lines under
+all later ones are removed if they add up to a run that is long enough.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vantage.llm.tables import stored
 
-#: A line takes the white space after it along.
-_LINE_ENDS = r"(?<=[\n ])(?=\S)(?<=\n|[.!?] )"
+#: A word with the white space after it, up to the indentation of the next line.
+_WORD = r"\s*+\S++(?:\s*+\z|\s*\n|[^\S\n]*+)"
+#: Stands between lines while a text is split; two code points that Unicode keeps out of texts.
+_MARK = "\ufdd0\ufdd1"
+WORDS_PER_END = 4
 WINDOW_LINES = 3
-#: Shorter windows are stock phrases, such as three words that happen to be sentences.
-MIN_WINDOW_CHARS = 60
+#: Shorter runs of repeated lines are stock phrases, such as three words that happen to be sentences.
+MIN_RUN_CHARS = 60
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _is_full(line: Column) -> Column:
+    """Whether a line ends at a newline or a sentence's end, not at a chosen word."""
+    return F.contains(line, F.lit("\n")) | F.right(F.rtrim(line), F.lit(1)).isin(".", "!", "?")
 
 
 def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), _LINE_ENDS)
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0))
+    chosen = lambda word: F.xxhash64(F.trim(word)) % WORDS_PER_END == 0
+    marked = F.transform(words, lambda w: F.when(_is_full(w) | chosen(w), F.concat(w, F.lit(_MARK))).otherwise(w))
+    return F.array_remove(F.split(F.array_join(marked, ""), _MARK), "")
 
 
 def _windows(text: Column) -> Column:
-    """(window, at): the hash and the first line's number of each window that is long enough."""
-    lines = F.transform(_lines(text), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("hash"), F.length(x).alias("chars")))
+    """(window, at): the hash and the first line's number of each window."""
 
-    def each(all_lines: Column) -> Column:
+    def each(hashes: Column) -> Column:
         def window(line: Column, i: Column) -> Column:
-            rest = [F.get(all_lines, i + k) for k in range(1, WINDOW_LINES)]
-            chars = sum((x["chars"] for x in rest), line["chars"])  # NULL where the text ends too early
-            return F.struct(F.xxhash64(line["hash"], *[x["hash"] for x in rest]).alias("window"), i.alias("at"), chars.alias("chars"))
+            rest = [F.get(hashes, i + k) for k in range(1, WINDOW_LINES)]
+            return F.when(rest[-1].isNotNull(), F.struct(F.xxhash64(line, *rest).alias("window"), i.alias("at")))
+
+        return F.array_compact(F.transform(hashes, window))
+
+    return _bind(F.transform(_lines(text), lambda x: F.xxhash64(F.trim(F.replace(x, F.lit("\n"), F.lit(" "))))), each)
+
 
-        return F.filter(F.transform(all_lines, window), lambda w: w["chars"] >= MIN_WINDOW_CHARS)
+def _without(text: Column, starts: Column) -> Column:
+    """(text, n_lines, n_removed) without the long runs of lines under the windows that begin at ``starts``."""
 
-    return F.transform(F.array(lines), each)[0]
+    def cut(lines: Column) -> Column:
+        def total(first: Column, last: Column, value: Callable[[Column], Column]) -> Column:
+            return F.aggregate(F.sequence(first, last), F.lit(0), lambda n, i: n + value(F.get(lines, i)))
+
+        full = lambda line: _is_full(line).cast("int")
+        is_open = lambda i: 1 - full(F.get(lines, i))
+
+        def long_runs(under: Column) -> Column:
+            firsts = F.filter(under, lambda x, i: F.coalesce(F.get(under, i - 1) != x - 1, F.lit(True)))
+            lasts = F.filter(under, lambda x, i: F.coalesce(F.get(under, i + 1) != x + 1, F.lit(True)))
+            runs = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+            return F.filter(runs, lambda r: total(r["first"], r["last"], F.length) >= MIN_RUN_CHARS)
+
+        def result(runs: Column) -> Column:
+            def touched(run: Column, i: Column) -> Column:
+                before = F.get(runs, i - 1)["last"]
+                shared = (is_open(before) == 1) & (total(before + 1, run["first"] - 1, full) == 0)
+                own = total(run["first"], run["last"], full) + is_open(run["last"])
+                return own - F.when((i > 0) & shared, 1).otherwise(0)
+
+            removed = F.flatten(F.transform(runs, lambda r: F.sequence(r["first"], r["last"])))
+            numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+            kept = F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "")
+            n_removed = F.aggregate(F.transform(runs, touched), F.lit(0), lambda n, x: n + x)
+            return F.struct(
+                F.when(F.size(runs) == 0, text).otherwise(kept).alias("text"),
+                F.greatest(F.size(F.filter(lines, _is_full)) + F.coalesce(is_open(F.size(lines) - 1), F.lit(0)), F.lit(1)).alias("n_lines"),
+                n_removed.alias("n_removed"),
+            )
+
+        under = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (WINDOW_LINES - 1))))
+        under = F.array_sort(F.array_distinct(F.coalesce(under, F.array().cast("array<int>"))))
+        return _bind(_bind(under, long_runs), result)
+
+    return _bind(_lines(text), cut)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_lines`` and ``n_removed`` lines.
 
+    These two count lines that end at a newline or after a sentence; removed ones lost text.
+
     The first occurrence is the one with the lowest ``doc_id`` and, within a document, the
-    first. Texts of fewer than three lines stay as they are. A NULL text stays NULL and has
+    first. A NULL text stays NULL and has
     no lines removed. Rows that are equal in ``doc_id`` and ``text`` count as one document and
     stay alike. Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     version = F.hash("text").alias("_version")
-    windows = docs.select("doc_id", version, F.inline(_windows(F.col("text")))).drop("chars")
+    windows = docs.select("doc_id", version, F.inline(_windows(F.col("text"))))
     windows = stored(windows, "line-windows")  # read twice
+    # Counts of plain hashes are small; places are compared for the windows that repeat only.
+    repeated = stored(windows.groupBy("window").count().filter("count > 1").select("window"), "repeated-windows")
+    places = stored(windows.join(repeated, "window"), "repeated-places")
     place = F.struct("doc_id", "_version", "at")
-    repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = repeated.filter(F.col("first") < F.col("last")).select("window", "first")
-    later = windows.join(repeated, "window").filter(place > F.col("first"))
+    firsts = places.groupBy("window").agg(F.min(place).alias("first"))
+    later = places.join(firsts, "window").filter(place > F.col("first"))
     later = later.groupBy(F.col("doc_id").alias("_id"), "_version").agg(F.collect_set("at").alias("_starts"))
 
     marked = docs.withColumn("_text_version", version)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_version") == F.col("_version"))
     marked = marked.join(later, same, "left")
-    lines = _lines(F.col("text"))
-    removed = F.flatten(F.transform("_starts", lambda at: F.sequence(at, at + (WINDOW_LINES - 1))))
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    kept = F.transform(F.array(lines), lambda all_lines: F.transform(numbers, lambda i: F.get(all_lines, i)))[0]
-    columns = [F.col(c) for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    return marked.select(
-        *columns,
-        F.when(F.col("_starts").isNull(), F.col("text")).otherwise(F.array_join(kept, "")).alias("text"),
-        F.size(lines).alias("n_lines"),
-        F.coalesce(F.size(F.array_distinct(removed)), F.lit(0)).alias("n_removed"),
-    )
+    columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    cut = _without(F.col("text"), F.col("_starts")).alias("_cut")
+    return marked.select(*columns, cut).select(*columns, "_cut.*")
