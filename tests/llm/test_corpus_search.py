@@ -96,3 +96,10 @@ def test_indented_and_short_lines_are_removed(docs_of):
     code = "".join(f"    {a}{i} = {i}\n" for i, a in enumerate("abcdefghijklmnopqrst"))
     rows = remove_repeated_lines(docs_of("First:\n" + code + "  end", "Second:\n" + code + "    other\n")).collect()
     assert {r.doc_id: r.text for r in rows} == {0: "First:\n" + code + "  end", 1: "Second:\n    other\n"}
+
+
+def test_long_passages_of_short_lines_are_removed(docs_of):
+    words = iter(prose(800, 300))
+    poem = "".join(f"{a[:4]} {b[:4]} {c[:4]}\n" for a, b, c in zip(words, words, words, strict=True))
+    rows = remove_repeated_lines(docs_of("One.\n" + poem, "Two.\n" + poem)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {0: ("One.\n" + poem, 0), 1: ("Two.\n", 100)}
