@@ -11,6 +11,7 @@ from vantage.llm.html_text import extract_text
 from vantage.llm.jaccard_join import similar_components
 from vantage.llm.line_dedup import remove_repeated_lines
 from vantage.llm.mixing import mix_documents
+from vantage.llm.periodic_runs import find_periodic_runs
 from vantage.llm.quality_model import fit_quality_model, score_quality
 from vantage.llm.quality_rules import quality_report
 from vantage.llm.secret_scan import scan_secrets
@@ -99,3 +100,17 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items that documents contain."""
     return find_leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """For every document: its passages that repeat back to back, and digests of them and of the text without repeats."""
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    length, period = F.col("periodic.longest.length"), F.col("periodic.longest.period")
+    return find_periodic_runs(docs).select(
+        "doc_id",
+        F.size("periodic.runs").cast("long").alias("n_runs"),
+        "periodic.longest.*",
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("periodic.runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
+    )
