@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +17,17 @@ from vantage.llm.quality_model import fit_quality_model, score_quality
 from vantage.llm.quality_rules import quality_report
 from vantage.llm.secret_scan import scan_secrets
 from vantage.llm.sharding import assign_shards, even_tree, shard_of, with_added_shard
+from vantage.llm.tables import stored
+from vantage.llm.whitening import fit_moments, fit_whitening, is_usable, whiten
 from vantage.sources import read_table
 
 #: Shares of sources and languages are evened out, topics stay as they are.
 MIX_TARGETS = {"source": 0.8, "lang": 0.8, "topic": 1.0}
 #: The mixed sample has as many tokens as the documents it is drawn from.
 MIX_SIZE = 1.0
+_WHITENED = (
+    "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+)
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -114,3 +120,41 @@ def periodic_run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("periodic.runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def whitened_components(vectors: DataFrame, components: int = 8) -> DataFrame:
+    """The leading whitened components of every usable vector, one row each, and how well the whitening came out.
+
+    ``vectors`` has ``vec_id`` and ``vector``, whole numbers. Vectors with a missing entry or
+    another length than most are left out. ``deviation`` is the squared distance from the mean
+    times n squared, exact; it is NULL if it exceeds 64 bits.
+    """
+    usable = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
+    usable = stored(usable.filter(is_usable(F.col("vector"))), "usable-vectors")
+    lengths = usable.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
+    if lengths is None:
+        return usable.sparkSession.createDataFrame([], _WHITENED)
+    dims = lengths["dims"]
+    usable = usable.filter(F.size("vector") == dims)
+    model = fit_whitening(usable, dims)
+    whitened = stored(whiten(usable, model, components), "whitened-vectors")
+    shown = min(components, dims)
+    spread = fit_moments(whitened.select(F.col("whitened").alias("vector")), shown).covariance
+    n = F.lit(model.moments.n).cast("long")
+    sums = F.lit([int(s) for s in model.moments.sums]).cast("array<bigint>")
+    distance = lambda x, s: F.try_subtract(F.try_multiply(n, x.cast("long")), s)
+    squares = F.transform(F.zip_with("vector", sums, distance), lambda x: F.try_multiply(x, x))
+    explained = F.lit((model.values / (model.values.sum() or 1.0)).tolist()[:shown])
+    return whitened.select(
+        "vec_id",
+        F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: F.try_add(total, x)).alias("deviation"),
+        F.posexplode("whitened").alias("i", "whitened"),
+    ).select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("i")).alias("explained"),
+        F.lit(float(np.abs(spread - np.eye(shown)).max())).alias("identity_error"),
+    )
