@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vantage.llm.chat_format import digest_chats, format_chats
 from vantage.llm.decontamination import find_leaked_items
+from vantage.llm.embedding_links import embedding_components
 from vantage.llm.html_text import extract_text
 from vantage.llm.jaccard_join import similar_components
 from vantage.llm.line_dedup import remove_repeated_lines
@@ -158,3 +159,9 @@ def whitened_components(vectors: DataFrame, components: int = 8) -> DataFrame:
         F.get(explained, F.col("i")).alias("explained"),
         F.lit(float(np.abs(spread - np.eye(shown)).max())).alias("identity_error"),
     )
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and group of near-duplicates (cosine of at least 0.93), of which the first is kept."""
+    found = embedding_components(read_table(spark, root, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
