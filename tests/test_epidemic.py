@@ -13,6 +13,9 @@ from vantage.sources.tables import read_table
 
 # (query, reference SQL, columns whose order the query promises)
 CASES = [
+    (jobs.covid_country_days, sql.COVID_COUNTRY_DAYS_SQL, []),
+    (jobs.covid_vaccination_series, sql.COVID_VACCINATION_SERIES_SQL, []),
+    (jobs.covid_reporting_delay, sql.COVID_REPORTING_DELAY_SQL, ["delay_days"]),
     (jobs.daily_listing, sql.DAILY_LISTING_SQL, ["location", "date"]),
     (jobs.aggregate_row_audit, sql.AGGREGATE_ROW_AUDIT_SQL, []),
     (jobs.death_percentage, sql.DEATH_PERCENTAGE_SQL, ["location", "date"]),
@@ -142,3 +145,43 @@ def test_viewed_progress_agrees_with_the_query(spark, small_root):
     progress = rows(jobs.vaccination_progress(spark, small_root))
     assert progress
     assert_rows_equal(rows(jobs.vaccination_progress_view(spark, small_root)), progress)
+
+
+def _made_up_feeds(spark):
+    """Two small feeds invented for the tests: spelling variants, a reissued row and a day that only one feed has."""
+    deaths = spark.sql(
+        """select 'Asia' as continent, location, date(day) as date, 200L as population, 1L as total_cases,
+                  cases as new_cases, 0L as total_deaths, 0L as new_deaths, to_timestamp_ntz(reported) as reported_at
+           from values ('Abc', '2021-01-01', 5L, '2021-01-02'), ('ABC ', '2021-01-01', 7L, '2021-01-03'),
+                       ('Abc', '2021-01-03', 1L, '2021-01-04') as t(location, day, cases, reported)"""
+    )
+    vaccinations = spark.sql(
+        """select 'Asia' as continent, location, date(day) as date, total as total_vaccinations,
+                  null as people_vaccinated, doses as new_vaccinations, to_timestamp_ntz('2021-02-01') as reported_at
+           from values ('abc', '2021-01-01', 10L, null), ('Abc ', '2021-01-02', null, 30L),
+                       ('Abc', '2021-01-05', 50L, 20L) as t(location, day, total, doses)"""
+    )
+    return deaths, vaccinations
+
+
+def test_country_days_count_days_that_only_the_vaccination_feed_has(spark):
+    deaths, vaccinations = _made_up_feeds(spark)
+    once = plan.country_days(deaths, vaccinations).orderBy("date")
+    assert [(r.location, r.new_cases, r.new_vaccinations, r.RollingPeopleVaccinated, r.PercentVaccinated) for r in once.collect()] == [
+        ("ABC ", 7, None, None, None),
+        ("Abc", 1, None, 30, 15.0),
+    ]
+    twice = plan.country_days(deaths.union(deaths), vaccinations.union(vaccinations)).orderBy("date")
+    assert twice.collect() == once.collect()
+
+
+def test_vaccination_series_fills_the_days_between_published_totals(spark):
+    series = plan.vaccination_series(*_made_up_feeds(spark)).orderBy("date").collect()
+    assert [r.total_vaccinations for r in series] == [10.0, 20.0, 30.0, 40.0, 50.0]
+    assert [r.published for r in series] == [True, False, False, False, True]
+    assert {r.location for r in series} == {"Abc"} and series[-1].PercentVaccinated == 25.0
+
+
+def test_reporting_delay_replaces_a_version_by_the_next(spark):
+    rows = plan.reporting_delay(_made_up_feeds(spark)[0].withColumn("location", F.lit("Abc"))).collect()
+    assert [(r.delay_days, r.records, r.new_cases, r.cases_percent) for r in rows] == [(1, 2, 6, 75.0), (2, 2, 8, 100.0)]

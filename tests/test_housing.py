@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+import statistics
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, assert_rows_equal, rows_of
+from conftest import duck_for
 from vantage.jobs import housing as jobs
+from vantage.operators.slices import median_in_slices
 from vantage.plans import housing as plan
 from vantage.plans import housing_sql as sql
 from vantage.schemas import HOUSING_SALES
@@ -31,6 +38,8 @@ CASES = [
     (jobs.housing_parcel_sale_history, sql.HOUSING_PARCEL_SALE_HISTORY_SQL, []),
     (jobs.housing_nominal_prices, sql.HOUSING_NOMINAL_PRICES_SQL, []),
     (jobs.housing_city_prices, sql.HOUSING_CITY_PRICES_SQL, []),
+    (jobs.housing_price_outliers, sql.HOUSING_PRICE_OUTLIERS_SQL, []),
+    (jobs.housing_properties, sql.HOUSING_PROPERTIES_SQL, []),
     (jobs.housing_missed_duplicates, sql.HOUSING_MISSED_DUPLICATES_SQL, []),
 ]
 
@@ -152,3 +161,60 @@ def test_nominal_prices_split_large_parcels_exactly(spark, odd_root):
     split = rows_of(plan.nominal_prices(sales, slices=60))
     assert whole
     assert_rows_equal(split, whole)
+
+
+@pytest.mark.parametrize("slices", [1, 3, 16])
+def test_median_of_keys_that_span_slices(spark, slices):
+    rng = random.Random(slices)
+    rows = [(rng.choice(["a", "a", "a", "b", None]), rng.choice([None, rng.random(), 1.0, 2.0])) for _ in range(500)]
+    rows += [("single", 3.0), ("empty", None)]
+    expected = []
+    for key in {k for k, _ in rows}:
+        values = [v for k, v in rows if k == key]
+        known = [v for v in values if v is not None]
+        expected.append((key, len(values), statistics.median(known) if known else None))
+    found = median_in_slices(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", slices)
+    assert_rows_equal(rows_of(found), expected)
+
+
+def _made_up_sales(spark, rows):
+    """Sales of (parcel, date, price), invented for the tests; all other columns are alike or NULL."""
+    sales = [(i, parcel, dt.date.fromisoformat(date), price) for i, (parcel, date, price) in enumerate(rows)]
+    df = spark.createDataFrame(sales, "UniqueID long, ParcelID string, SaleDate date, SalePrice long")
+    df = df.withColumns({"PropertyAddress": F.lit("1 ELM ST, X"), "LegalReference": F.lit("r")})
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in HOUSING_SALES if f.name not in df.columns}
+    return df.withColumns(missing)
+
+
+def test_price_index_follows_repeated_sales(spark):
+    rows = [
+        ("a", "2013-01-05", 1000), ("a", "2013-04-05", 2000), ("a", "2013-05-01", 9000),  # the last two share a quarter
+        ("b", "2013-02-01", 1000), ("b", "2013-07-01", 4000),
+        ("c", "2013-04-01", 1000), ("c", "2013-08-01", 2000),
+        ("d", "2014-01-01", 500), ("d", "2014-04-01", 700),  # not linked with the others
+        ("e", "2013-01-01", 50), ("e", "2015-01-01", 5000),  # a token price is no sale
+    ]
+    found = plan.price_index(_made_up_sales(spark, rows), slices=3).orderBy("quarter").collect()
+    assert [(str(r.quarter), r.pairs) for r in found] == [
+        ("2013-01-01", 2), ("2013-04-01", 2), ("2013-07-01", 2), ("2014-01-01", 1), ("2014-04-01", 1)
+    ]
+    assert [r.price_index and round(r.price_index, 6) for r in found] == [100, 200, 400, None, None]
+    assert plan.price_index(_made_up_sales(spark, rows[:1])).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["small_root", "odd_root"])
+def test_price_index_equals_least_squares_over_all_pairs(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    kept = duck_for(root).sql(sql.HOUSING_KEPT_SALES_SQL).df()
+    kept = kept[(kept.SalePrice > 100) & kept.SaleDate.notna() & kept.ParcelID.notna() & kept.PropertyAddress.notna()]
+    kept = kept.sort_values(["SaleDate", "UniqueID"])
+    kept["quarter"] = kept.SaleDate.dt.to_period("Q")
+    kept[["q0", "p0"]] = kept.groupby(["ParcelID", "PropertyAddress"])[["quarter", "SalePrice"]].shift()
+    pairs = kept[kept.q0.notna() & (kept.q0 != kept.quarter)]
+    quarters = sorted({*pairs.q0, *pairs.quarter})
+    design = np.zeros((len(pairs), len(quarters)))
+    design[range(len(pairs)), [quarters.index(q) for q in pairs.quarter]] = 1
+    design[range(len(pairs)), [quarters.index(q) for q in pairs.q0]] -= 1
+    levels = np.linalg.lstsq(design[:, 1:], np.log((pairs.SalePrice / pairs.p0).astype(float)), rcond=None)[0]
+    expected = [(q.start_time.date(), int(np.abs(design[:, i]).sum()), v) for i, (q, v) in enumerate(zip(quarters, 100 * np.exp([0, *levels])))]
+    assert_rows_equal(rows_of(jobs.housing_price_index(spark, root)), expected)

@@ -12,8 +12,9 @@ import pytest
 from vantage.jobs import epidemic, films, housing
 
 # The ranking of the top correlated pairs orders at most a handful of rows
-# (one per pair of features) in a single window partition.
-BOUNDED_GLOBAL_WINDOWS = {"films_strongest_pairs"}
+# (one per pair of features) in a single window partition, and the reporting
+# delays hold one row per number of days.
+BOUNDED_GLOBAL_WINDOWS = {"films_strongest_pairs", "covid_reporting_delay"}
 
 # Row-at-a-time Python, all-pairs joins, and window frames reaching to the end
 # of the partition (Spark re-scans the rest of the partition for every row).

@@ -240,3 +240,20 @@ def death_rate_by_vaccination_week(spark: SparkSession, root: str) -> DataFrame:
 def covid_feed_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """The rows of each daily feed that find no partner in the other, per location and with the cause."""
     return plan.feed_mismatches(_deaths(spark, root), _vaccinations(spark, root))
+
+
+def covid_country_days(spark: SparkSession, root: str) -> DataFrame:
+    """Both daily feeds as one clean table, written to a fresh folder: a row per country and day."""
+    days = plan.country_days(_deaths(spark, root), _vaccinations(spark, root))
+    return spark.read.parquet(write_table(days, new_work_dir(spark, "covid_country_days")))
+
+
+def covid_vaccination_series(spark: SparkSession, root: str) -> DataFrame:
+    """The daily series of cumulative doses without gaps, written to a fresh folder."""
+    series = plan.vaccination_series(_deaths(spark, root), _vaccinations(spark, root))
+    return spark.read.parquet(write_table(series, new_work_dir(spark, "covid_vaccination_series")))
+
+
+def covid_reporting_delay(spark: SparkSession, root: str) -> DataFrame:
+    """The share of daily cases and deaths that is known a number of days after the day itself."""
+    return plan.reporting_delay(_deaths(spark, root))

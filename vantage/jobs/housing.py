@@ -116,3 +116,18 @@ def housing_city_prices(spark: SparkSession, root: str) -> DataFrame:
 def housing_missed_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Repeated sales that survive cleaning because their address text differs."""
     return plan.missed_duplicates(_sales(spark, root))
+
+
+def housing_price_outliers(spark: SparkSession, root: str, factor: float = 10) -> DataFrame:
+    """Sales priced far from the parcel's other sales or from what is typical for city and land use."""
+    return plan.price_outliers(_sales(spark, root), factor)
+
+
+def housing_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly price index from properties that were sold more than once."""
+    return plan.price_index(_sales(spark, root))
+
+
+def housing_properties(spark: SparkSession, root: str) -> DataFrame:
+    """The property table, written to a fresh folder: one row per parcel with its latest known facts."""
+    return spark.read.parquet(write_table(plan.properties(_sales(spark, root)), new_work_dir(spark, "housing_properties")))

@@ -64,3 +64,51 @@ def number_rows_in_slices(
     so_far = Window.partitionBy(*keys, SLICE).orderBy(PLACE, row_id).rowsBetween(Window.unboundedPreceding, 0)
     numbered = rows.withColumn(name, F.sum("carried").over(so_far).cast("int"))
     return numbered.filter(F.col(PLACE) == 0).select(*df.columns, name)
+
+
+def previous_in_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str = "previous", slices: int | None = None
+) -> DataFrame:
+    """Adds ``value`` of the row before, within the same key by ``order``; NULL for a key's first row.
+
+    ``value`` is a struct of columns, and ``order`` must be unique within a key.
+    """
+    sliced = in_slices(df, keys, order, slices)
+    last = F.max_by(value, F.struct(*order))
+    earlier = carried_over(sliced, keys, last, lambda c: F.last(c, ignorenulls=True)).select(*keys, SLICE, PLACE, "carried.*")
+    in_order = Window.partitionBy(*keys, SLICE).orderBy(PLACE, *order)
+    linked = sliced.unionByName(earlier, allowMissingColumns=True).withColumn(name, F.lag(value).over(in_order))
+    return linked.filter(F.col(PLACE) == 0).select(*df.columns, name)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which NULL keys are equal; the result has the columns of ``left`` and the other ones of ``right``."""
+    renamed = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"__right_{k}"))
+    return left.join(renamed, same, how).drop(*[f"__right_{k}" for k in keys])
+
+
+def median_in_slices(df: DataFrame, keys: Sequence[str], value: str, slices: int | None = None) -> DataFrame:
+    """``keys, rows, median``: the number of rows of each key and the exact median of ``value``, NULLs left out.
+
+    Equal values are counted first. The counts are then ranked in slices of the sorted table, so
+    that a key with very many different values spans several tasks, and sorting can spill. The
+    median of an even number of values is the mean of the middle two.
+    """
+    counted = df.groupBy(*keys, value).agg(F.count("*").alias("__rows"))
+    counted = counted.withColumn("__n", F.when(F.col(value).isNull(), 0).otherwise(F.col("__rows")))
+    sliced = in_slices(counted, keys, [value], slices)
+    totals = sliced.groupBy(*keys).agg(F.sum("__rows").alias("rows"), F.sum("__n").alias("__total"))
+    before = carried_over(sliced, keys, F.sum("__n"), F.sum).withColumnRenamed("carried", "__n")
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(PLACE, value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = sliced.unionByName(before, allowMissingColumns=True).withColumn("__until", F.sum("__n").over(so_far))
+    ranked = null_safe_join(ranked.filter((F.col(PLACE) == 0) & (F.col("__n") > 0)), totals.drop("rows"), keys)
+    covers = lambda rank: (F.col("__until") - F.col("__n") < rank) & (F.col("__until") >= rank)
+    double, total = F.col(value).cast("double"), F.col("__total")
+    low, high = covers(F.floor((total + 1) / 2)), covers(F.floor(total / 2) + 1)
+    middle = ranked.filter(low | high).groupBy(*keys).agg(
+        ((F.sum(F.when(low, double)) + F.sum(F.when(high, double))) / 2).alias("median")
+    )
+    return null_safe_join(totals.drop("__total"), middle, keys, "left")

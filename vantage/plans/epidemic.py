@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions import equals_ignoring_case, like_ignoring_case, percentage
 from vantage.operators.aggregates import conditional_sum, count_rows, first_event_date, sum_and_ratio
-from vantage.operators.cleaning import latest_per_key
+from vantage.operators.cleaning import latest_per_key, remove_duplicates
 from vantage.operators.windows import running_sum
 from vantage.schemas import PERCENT_POPULATION_VACCINATED
 from vantage.sources.staging import StagingTable
@@ -579,3 +579,103 @@ def feed_mismatches(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
         cause.alias("cause"),
         F.when(~F.col("known"), F.col("other")).alias("other_spelling"),
     )
+
+
+# ------------------------------------------------- both feeds as one clean table
+
+
+def latest_records(feed: DataFrame) -> DataFrame:
+    """One row per place and date: the version published last, with ``place`` added.
+
+    ``place`` is the location in lower case without trailing spaces, so spellings that differ
+    only in these are one place. Of versions published at the same time, the one whose location
+    comes first by code point stays.
+    """
+    placed = feed.withColumn("place", F.lower(F.rtrim("location")))
+    return remove_duplicates(placed, ["place", "date"], [F.col("reported_at").desc(), F.col("location")])
+
+
+def country_days(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """One row per country and day: cases, deaths, and vaccinations up to that day.
+
+    Reissued rows are merged by :func:`latest_records`, so repeating input rows changes nothing.
+    The running total also counts vaccination days that the case feed lacks.
+    """
+    days = latest_records(deaths).select("place", "date", F.struct(*[c for c in deaths.columns if c != "reported_at"]).alias("day"))
+    doses = latest_records(vaccinations).select("place", "date", "new_vaccinations")
+    both = days.join(doses, ["place", "date"], "full")
+    so_far = Window.partitionBy("place").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("new_vaccinations").over(so_far).alias("RollingPeopleVaccinated")
+    rows = both.select("day", "new_vaccinations", total).filter(F.col("day.continent").isNotNull())
+    columns = ["continent", "location", "date", "population", "total_cases", "new_cases", "total_deaths", "new_deaths"]
+    return rows.select(
+        *[f"day.{c}" for c in columns],
+        "new_vaccinations",
+        "RollingPeopleVaccinated",
+        percentage("RollingPeopleVaccinated", "day.population").alias("PercentVaccinated"),
+    )
+
+
+def vaccination_series(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Cumulative doses for each country and calendar day from its first to its last published total.
+
+    Between two published totals the doses lie on a straight line. Name and population come from
+    the country's latest records.
+    """
+    latest = lambda value, when: F.max_by(value, F.when(when, F.col("date")))
+    named = countries(latest_records(deaths)).groupBy("place").agg(
+        F.max_by("location", "date").alias("location"),
+        latest("population", F.col("population").isNotNull()).alias("population"),
+    )
+    published = latest_records(vaccinations).filter(F.col("total_vaccinations").isNotNull())
+    in_order = Window.partitionBy("place").orderBy("date")
+    following = F.lead(F.struct("date", "total_vaccinations")).over(in_order).alias("next")
+    spans = published.select("place", "date", "total_vaccinations", following)
+    last_day = F.coalesce(F.date_sub("next.date", 1), "date")
+    days = spans.select("*", F.explode(F.sequence("date", last_day)).alias("day"))
+    steps = F.datediff("day", "date") / F.datediff("next.date", "date")
+    rise = (F.col("next.total_vaccinations") - F.col("total_vaccinations")) * steps
+    is_published = F.col("day") == F.col("date")
+    return (
+        days.withColumn("doses", F.col("total_vaccinations") + F.when(is_published, 0.0).otherwise(rise))
+        .join(named, "place")
+        .select(
+            "location",
+            F.col("day").alias("date"),
+            "population",
+            F.col("doses").alias("total_vaccinations"),
+            is_published.alias("published"),
+            percentage("doses", "population").alias("PercentVaccinated"),
+        )
+    )
+
+
+def reporting_delay(deaths: DataFrame) -> DataFrame:
+    """How complete the countries' daily cases and deaths are a number of days after the day itself.
+
+    At each delay a location-day counts with the version that was the newest by then. What a
+    version changes against the one before it is summed up by delay; the running totals of these
+    changes are the counts known by then. There is one row per delay, so the last window is small.
+    """
+    counts = ["new_cases", "new_deaths"]
+    delay = F.datediff("reported_at", "date").alias("delay_days")
+    versions = countries(deaths).groupBy("location", "date", delay).agg(
+        F.max_by(F.struct(*counts), "reported_at").alias("known")
+    )
+    before = F.lag("known").over(Window.partitionBy("location", "date").orderBy("delay_days"))
+    changes = versions.withColumn("before", before)
+    is_value = lambda side, c: F.when(F.col(f"{side}.{c}").isNotNull(), 1).otherwise(0)
+    change = lambda c: F.coalesce(f"known.{c}", F.lit(0)) - F.coalesce(f"before.{c}", F.lit(0))
+    by_delay = changes.groupBy("delay_days").agg(
+        F.count_if(F.col("before").isNull()).alias("records"),
+        *[F.sum(change(c)).alias(c) for c in counts],
+        *[F.sum(is_value("known", c) - is_value("before", c)).alias(f"{c}_values") for c in counts],
+    )
+    until = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, 0)
+    known = lambda c: F.when(F.sum(f"{c}_values").over(until) > 0, F.sum(c).over(until))
+    totals = by_delay.select("delay_days", F.sum("records").over(until).alias("records"), *[known(c).alias(c) for c in counts])
+    last = totals.agg(*[F.max_by(c, "delay_days").alias(f"last_{c}") for c in counts])
+    share = lambda c, name: percentage(c, F.nullif(last.select(f"last_{c}").scalar(), F.lit(0))).alias(name)
+    return totals.select(
+        "*", share("new_cases", "cases_percent"), share("new_deaths", "deaths_percent")
+    ).orderBy("delay_days")

@@ -260,3 +260,66 @@ SELECT feed, location, total_rows, unmatched_rows, first_date, last_date,
        CASE WHEN NOT known THEN spelling END AS other_spelling
 FROM counted JOIN spelled USING (feed, location) WHERE unmatched_rows > 0
 """
+
+_LATEST_RECORDS = """
+SELECT *, lower(rtrim(location, ' ')) AS place FROM {feed}
+QUALIFY row_number() OVER (PARTITION BY lower(rtrim(location, ' ')), date ORDER BY reported_at DESC, location) = 1
+"""
+_DEATH_RECORDS = _LATEST_RECORDS.format(feed="covid_deaths")
+_VACCINATION_RECORDS = _LATEST_RECORDS.format(feed="covid_vaccinations")
+
+COVID_COUNTRY_DAYS_SQL = f"""
+WITH d AS ({_DEATH_RECORDS}), v AS ({_VACCINATION_RECORDS}),
+t AS (
+  SELECT d.continent, d.location, d.date, d.population, d.total_cases, d.new_cases, d.total_deaths, d.new_deaths,
+         (SELECT new_vaccinations FROM v WHERE v.place = d.place AND v.date = d.date) AS new_vaccinations,
+         (SELECT sum(new_vaccinations) FROM v WHERE v.place = d.place AND v.date <= d.date)::BIGINT AS RollingPeopleVaccinated
+  FROM d WHERE continent IS NOT NULL
+)
+SELECT *, 100.0::DOUBLE * RollingPeopleVaccinated / nullif(population, 0) AS PercentVaccinated FROM t
+"""
+
+COVID_VACCINATION_SERIES_SQL = f"""
+WITH c AS (
+  SELECT place, arg_max(location, date) AS location, arg_max(population, date) FILTER (population IS NOT NULL) AS population
+  FROM ({_DEATH_RECORDS}) r WHERE continent IS NOT NULL GROUP BY place
+),
+p AS (SELECT place, date, total_vaccinations AS total FROM ({_VACCINATION_RECORDS}) r WHERE total_vaccinations IS NOT NULL),
+days AS (SELECT place, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM p GROUP BY place),
+around AS (
+  SELECT d.place, d.date, b.date AS before_date, b.total AS before_total, a.date AS after_date, a.total AS after_total
+  FROM days d ASOF JOIN p b ON d.place = b.place AND d.date >= b.date
+  ASOF JOIN p a ON d.place = a.place AND d.date <= a.date
+),
+filled AS (
+  SELECT place, date, before_date = date AS published,
+         CASE WHEN before_date = date THEN before_total
+              ELSE before_total + (after_total - before_total) * (date - before_date)::DOUBLE / (after_date - before_date)
+         END::DOUBLE AS total
+  FROM around
+)
+SELECT location, date, population, total AS total_vaccinations, published,
+       100.0::DOUBLE * total / nullif(population, 0) AS PercentVaccinated
+FROM filled JOIN c USING (place)
+"""
+
+COVID_REPORTING_DELAY_SQL = """
+WITH versions AS (
+  SELECT location, date, reported_at, datediff('day', date, reported_at::DATE)::INT AS delay, new_cases, new_deaths
+  FROM covid_deaths WHERE continent IS NOT NULL
+),
+known AS (
+  SELECT d.delay, arg_max(ROW(new_cases, new_deaths), reported_at) AS newest
+  FROM (SELECT DISTINCT delay FROM versions) d JOIN versions v ON v.delay <= d.delay
+  GROUP BY d.delay, location, date
+),
+totals AS (
+  SELECT delay AS delay_days, count(*) AS records, sum(newest[1])::BIGINT AS new_cases, sum(newest[2])::BIGINT AS new_deaths
+  FROM known GROUP BY delay
+)
+SELECT *, 100.0::DOUBLE * new_cases / nullif(last_value(new_cases) OVER w, 0) AS cases_percent,
+       100.0::DOUBLE * new_deaths / nullif(last_value(new_deaths) OVER w, 0) AS deaths_percent
+FROM totals
+WINDOW w AS (ORDER BY delay_days ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+ORDER BY delay_days
+"""

@@ -11,15 +11,26 @@ a new DataFrame; the input is never edited.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions import flag_label, part_from_right, replace_text, split_first
 from vantage.operators.cleaning import fill_audit as _fill_audit
 from vantage.operators.cleaning import fill_from_siblings, keep_lowest_id
-from vantage.operators.slices import PLACE, SLICE, carried_over, in_slices, number_rows_in_slices
+from vantage.operators.slices import (
+    PLACE,
+    SLICE,
+    carried_over,
+    in_slices,
+    median_in_slices,
+    null_safe_join,
+    number_rows_in_slices,
+    previous_in_slices,
+)
 
 # The columns that together identify one sale.
 SALE_KEY = ["ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference"]
@@ -179,14 +190,9 @@ def parcel_sale_history(sales: DataFrame, slices: int | None = None) -> DataFram
     left out.
     """
     rows = sales.filter(F.col("ParcelID").isNotNull()).select("ParcelID", "UniqueID", "SaleDate", "SalePrice")
-    sliced = in_slices(rows, ["ParcelID"], ["SaleDate", "UniqueID"], slices)
     sale = F.struct("UniqueID", "SalePrice")
-    last_sale = F.max_by(sale, F.struct("SaleDate", "UniqueID"))
-    earlier = carried_over(sliced, ["ParcelID"], last_sale, lambda c: F.last(c, ignorenulls=True))
-    earlier = earlier.select("ParcelID", SLICE, PLACE, "carried.*")
-    in_order = Window.partitionBy("ParcelID", SLICE).orderBy(PLACE, "SaleDate", "UniqueID")
-    linked = sliced.unionByName(earlier, allowMissingColumns=True).withColumn("previous", F.lag(sale).over(in_order))
-    return linked.filter(F.col(PLACE) == 0).select(
+    linked = previous_in_slices(rows, ["ParcelID"], ["SaleDate", "UniqueID"], sale, slices=slices)
+    return linked.select(
         "ParcelID",
         "UniqueID",
         "SaleDate",
@@ -253,13 +259,115 @@ def city_prices(sales: DataFrame) -> DataFrame:
     The ratio uses sales with a price and an assessed value above 0.
     """
     ratio = F.when(F.col("TotalValue") > 0, F.col("SalePrice") / F.col("TotalValue"))
+    measure = lambda name, value: F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value"))
+    values = _kept_sales(sales).select(
+        _city("PropertyAddress").alias("city"),
+        F.year("SaleDate").alias("year"),
+        F.inline(F.array(measure("price", F.col("SalePrice")), measure("ratio", ratio))),
+    )
+    medians = median_in_slices(values, ["city", "year", "measure"], "value")
+    of = lambda name: F.max(F.when(F.col("measure") == name, F.col("median")))
+    return medians.groupBy("city", "year").agg(
+        F.max("rows").alias("sales"), of("price").alias("median_price"), of("ratio").alias("median_assessment_ratio")
+    )
+
+
+def _far_apart(p: Column, q: Column, factor: float) -> Column:
+    return (p > factor * q) | (q > factor * p)
+
+
+def price_outliers(sales: DataFrame, factor: float = 10, max_nominal: int = 100, slices: int | None = None) -> DataFrame:
+    """Sales priced more than ``factor`` times above or below their neighbours, or the typical price.
+
+    Neighbours are the parcel's nearest earlier and later sales above ``max_nominal``; a sale is
+    far from its parcel if it is far from each of them. The typical price is the median of the
+    city's sales with the same land use. This runs over the cleaned register.
+    """
+    plain = lambda text: F.lower(F.trim(text))
+    kept = _kept_sales(sales).filter(F.col("SalePrice").isNotNull()).select(
+        "UniqueID", "ParcelID", "SaleDate", "SalePrice", plain(_city("PropertyAddress")).alias("city"), plain(F.col("LandUse")).alias("use")
+    ).checkpoint()
+    placed = F.col("ParcelID").isNotNull() & F.col("SaleDate").isNotNull()
+    with_neighbours = with_real_prices(kept.filter(placed), max_nominal, slices)
+    rows = with_neighbours.unionByName(kept.filter(~placed), allowMissingColumns=True)
+    typical = median_in_slices(kept.filter(F.col("city").isNotNull()), ["city", "use"], "SalePrice", slices)
+    rows = null_safe_join(rows, typical.drop("rows"), ["city", "use"], "left")
+
+    price, earlier, later = F.col("SalePrice"), F.col("previous_real_price"), F.col("next_real_price")
+    far = lambda other: _far_apart(price, other, factor)
+    from_parcel = F.coalesce(far(earlier), F.lit(True)) & F.coalesce(far(later), F.lit(True))
+    return rows.select(
+        "UniqueID",
+        "ParcelID",
+        "SaleDate",
+        "SalePrice",
+        earlier.alias("previous_price"),
+        later.alias("next_price"),
+        F.col("median").alias("typical_price"),
+        (from_parcel & F.coalesce(earlier, later).isNotNull()).alias("far_from_parcel"),
+        F.coalesce(far(F.col("median")), F.lit(False)).alias("far_from_typical"),
+    ).filter("far_from_parcel or far_from_typical")
+
+
+def price_index(sales: DataFrame, max_nominal: int = 100, slices: int | None = None) -> DataFrame:
+    """``quarter, pairs, price_index``: how prices moved, from properties that were sold more than once.
+
+    A property is a parcel and address. Each sale and the property's next one form a pair if they
+    fall in different quarters. The index fits the price changes of all pairs by least squares and
+    is 100 in the first quarter of any pair; it is NULL for quarters that no chain of pairs links
+    with that one. Pairs are summed up by their two quarters, so what is solved grows with the
+    years covered, not with the sales.
+    """
+    key = ["ParcelID", "PropertyAddress"]
+    real = _kept_sales(sales).filter(F.col("SalePrice") > max_nominal).dropna(subset=[*key, "SaleDate"])
+    sale = F.struct("SaleDate", "SalePrice")
+    linked = previous_in_slices(real.select(*key, "UniqueID", "SaleDate", "SalePrice"), key, ["SaleDate", "UniqueID"], sale, slices=slices)
+    quarter = lambda date: F.trunc(date, "quarter")
+    moves = (
+        linked.filter(quarter("previous.SaleDate") != quarter("SaleDate"))
+        .groupBy(quarter("previous.SaleDate").alias("earlier"), quarter("SaleDate").alias("later"))
+        .agg(F.count("*").alias("n"), F.sum(F.log("SalePrice") - F.log("previous.SalePrice")).alias("rise"))
+        .collect()
+    )
+    quarters = sorted({q for m in moves for q in (m.earlier, m.later)})
+    at = {q: i for i, q in enumerate(quarters)}
+    weights, rises, linked_to = np.zeros((len(at), len(at))), np.zeros(len(at)), {0}
+    for m in moves:
+        a, b = at[m.earlier], at[m.later]
+        weights[a, b] += m.n
+        weights[b, a] += m.n
+        rises[a] -= m.rise
+        rises[b] += m.rise
+    while len(more := linked_to | {int(j) for i in linked_to & set(at.values()) for j in np.flatnonzero(weights[i])}) > len(linked_to):
+        linked_to = more
+    free = sorted(linked_to - {0})
+    levels = {0: 0.0}
+    if free:
+        system = np.diag(weights.sum(axis=1)) - weights
+        levels |= dict(zip(free, np.linalg.solve(system[np.ix_(free, free)], rises[free]).tolist(), strict=True))
+    index = [(q, int(weights[i].sum()), 100 * math.exp(levels[i]) if i in levels else None) for q, i in at.items()]
+    return sales.sparkSession.createDataFrame(index, "quarter date, pairs bigint, price_index double")
+
+
+def properties(sales: DataFrame, max_nominal: int = 100) -> DataFrame:
+    """One row per parcel: its sales, last real price, owner, address and building facts, from the cleaned register.
+
+    Each value comes from the latest sale that has it; owner name and address from the same one.
+    """
+    order = F.struct("SaleDate", "UniqueID")
+    latest = lambda value, when: F.max_by(value, F.when(when, order))
+    facts = ["PropertyAddress", "LandUse", "Acreage", "TotalValue", "YearBuilt", "Bedrooms", "FullBath", "HalfBath"]
     return (
         _kept_sales(sales)
-        .groupBy(_city("PropertyAddress").alias("city"), F.year("SaleDate").alias("year"))
+        .filter(F.col("ParcelID").isNotNull())
+        .groupBy("ParcelID")
         .agg(
             F.count("*").alias("sales"),
-            F.median("SalePrice").alias("median_price"),
-            F.median(ratio).alias("median_assessment_ratio"),
+            F.min("SaleDate").alias("first_sale_date"),
+            F.max("SaleDate").alias("last_sale_date"),
+            latest("SalePrice", F.col("SalePrice") > max_nominal).alias("last_price"),
+            *[latest(c, F.col("OwnerName").isNotNull()).alias(c) for c in ("OwnerName", "OwnerAddress")],
+            *[latest(c, F.col(c).isNotNull()).alias(c) for c in facts],
         )
     )
 

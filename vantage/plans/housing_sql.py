@@ -183,7 +183,7 @@ FROM (
 WHERE SalePrice <= 100
 """
 
-_KEPT_SALES = f"""
+HOUSING_KEPT_SALES_SQL = f"""
 SELECT * FROM ({HOUSING_FILL_ADDRESS_SQL}) f
 QUALIFY row_number() OVER (
   PARTITION BY ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference ORDER BY UniqueID) = 1
@@ -195,14 +195,14 @@ SELECT CASE WHEN contains(PropertyAddress, ',') THEN upper(trim(string_split(Pro
        count(*) AS sales,
        median(SalePrice)::DOUBLE AS median_price,
        median(CASE WHEN TotalValue > 0 THEN SalePrice::DOUBLE / TotalValue END) AS median_assessment_ratio
-FROM ({_KEPT_SALES}) k
+FROM ({HOUSING_KEPT_SALES_SQL}) k
 GROUP BY ALL
 """
 
 HOUSING_MISSED_DUPLICATES_SQL = f"""
 WITH placed AS (
   SELECT *, first_value(UniqueID) OVER w AS first_UniqueID, first_value(PropertyAddress) OVER w AS first_PropertyAddress
-  FROM ({_KEPT_SALES}) k
+  FROM ({HOUSING_KEPT_SALES_SQL}) k
   WINDOW w AS (PARTITION BY ParcelID, SalePrice, SaleDate, LegalReference ORDER BY UniqueID)
 )
 SELECT UniqueID, ParcelID, PropertyAddress, first_UniqueID, first_PropertyAddress,
@@ -210,3 +210,50 @@ SELECT UniqueID, ParcelID, PropertyAddress, first_UniqueID, first_PropertyAddres
          AS spelling_only
 FROM placed WHERE UniqueID <> first_UniqueID
 """
+
+HOUSING_PRICE_OUTLIERS_SQL = f"""
+WITH k AS (
+  SELECT UniqueID, ParcelID, SaleDate, SalePrice, lower(trim(LandUse)) AS land_use,
+         CASE WHEN contains(PropertyAddress, ',') THEN lower(trim(string_split(PropertyAddress, ',')[-1])) END AS city
+  FROM ({HOUSING_KEPT_SALES_SQL}) s WHERE SalePrice IS NOT NULL
+),
+near AS (
+  SELECT UniqueID,
+         last(CASE WHEN SalePrice > 100 THEN SalePrice END IGNORE NULLS) OVER (
+           w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_price,
+         first(CASE WHEN SalePrice > 100 THEN SalePrice END IGNORE NULLS) OVER (
+           w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_price
+  FROM k WHERE ParcelID IS NOT NULL AND SaleDate IS NOT NULL
+  WINDOW w AS (PARTITION BY ParcelID ORDER BY SaleDate, UniqueID)
+),
+typical AS (SELECT city, land_use, median(SalePrice)::DOUBLE AS typical_price FROM k WHERE city IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT k.UniqueID, ParcelID, SaleDate, SalePrice, previous_price, next_price, typical_price
+  FROM k LEFT JOIN near USING (UniqueID)
+  LEFT JOIN typical t ON k.city = t.city AND k.land_use IS NOT DISTINCT FROM t.land_use
+),
+judged AS (
+  SELECT *,
+         coalesce(previous_price, next_price) IS NOT NULL
+           AND coalesce(SalePrice > 10 * previous_price OR previous_price > 10 * SalePrice, true)
+           AND coalesce(SalePrice > 10 * next_price OR next_price > 10 * SalePrice, true) AS far_from_parcel,
+         coalesce(SalePrice > 10 * typical_price OR typical_price > 10 * SalePrice, false) AS far_from_typical
+  FROM r
+)
+SELECT * FROM judged WHERE far_from_parcel OR far_from_typical
+"""
+
+_OF_LATEST = "arg_max({c}, ROW(SaleDate IS NOT NULL, coalesce(SaleDate, DATE '0001-01-01'), UniqueID)) FILTER ({when})"
+_PROPERTY_FACTS = ["PropertyAddress", "LandUse", "Acreage", "TotalValue", "YearBuilt", "Bedrooms", "FullBath", "HalfBath"]
+
+HOUSING_PROPERTIES_SQL = f"""
+SELECT ParcelID, count(*) AS sales, min(SaleDate) AS first_sale_date, max(SaleDate) AS last_sale_date,
+       {_OF_LATEST.format(c="SalePrice", when="SalePrice > 100")} AS last_price,
+       any_value(o.name) AS OwnerName, any_value(o.address) AS OwnerAddress,
+       {", ".join(f'{_OF_LATEST.format(c=c, when=f"{c} IS NOT NULL")} AS {c}' for c in _PROPERTY_FACTS)}
+FROM ({HOUSING_KEPT_SALES_SQL}) k LEFT JOIN (
+  SELECT ParcelID, OwnerName AS name, OwnerAddress AS address FROM ({HOUSING_KEPT_SALES_SQL}) k2 WHERE OwnerName IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ParcelID ORDER BY SaleDate DESC NULLS LAST, UniqueID DESC) = 1
+) o USING (ParcelID)
+WHERE ParcelID IS NOT NULL GROUP BY ParcelID
+"""
