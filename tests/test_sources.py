@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from compare import assert_rows_equal, rows_of
 from vantage.schemas import HOUSING_SALES, MOVIES
 from vantage.sources.csv_files import read_csv_typed
+from vantage.sources.csv_inferred import load_csv_inferred
 from vantage.sources.staging import StagingTable
 from vantage.sources.tables import read_table
 
@@ -149,3 +151,35 @@ def test_views_and_positional_renames(spark, tiny_root):
     assert scan_table(spark, "daily_places").count() == deaths.count()
     assert drop_view_if_exists(spark, "daily_places") is True
     assert drop_view_if_exists(spark, "daily_places") is False
+
+
+def _profile_of(spark, *files):
+    """The column profile and the typed rows of small CSV files made up for the test."""
+    folder = pathlib.Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    (folder / "csv").mkdir()
+    for i, text in enumerate(files):
+        (folder / "csv" / f"{i}.csv").write_text(text, encoding="utf-8")
+    profile = load_csv_inferred(spark, str(folder / "csv"), str(folder / "table"))
+    return {r.column_name: (r.position, r.data_type, r.missing_fraction) for r in profile.collect()}, spark.read.parquet(str(folder / "table"))
+
+
+def test_one_late_row_decides_a_column_type(spark):
+    many = "id,n\n" + "".join(f"{i},{i}\n" for i in range(5000))
+    assert _profile_of(spark, many)[0]["n"] == (2, "bigint", 0.0)
+    assert _profile_of(spark, many, "id,n\n1,1e3\n")[0]["n"][1] == "double"
+    assert _profile_of(spark, many, "id,n\n1,9223372036854775808\n")[0]["n"][1] == "double"
+    profile, table = _profile_of(spark, many, "id,n\n1,12 \n")
+    assert profile["n"][1] == "string" and table.filter("n = '12 '").count() == 1 and table.count() == 5001
+
+
+def test_missing_tokens_and_exact_text(spark):
+    text = 'a.b,quoted,empty,number\n1,"say ""hi"", NA",NA,-.5\n"NULL","null",,1.\nna,  x ,"",NaN\n-nan,é,N/A,3\n'
+    profile, table = _profile_of(spark, text)
+    assert profile == {
+        "a.b": (1, "string", 0.5), "quoted": (2, "string", 0.25), "empty": (3, "double", 1.0), "number": (4, "double", 0.25)
+    }
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(
+        [("1", 'say "hi", NA', None, -0.5), (None, None, None, 1.0), ("na", "  x ", None, None), (None, "é", None, 3.0)], key=str
+    )
+    assert _profile_of(spark, "a,b\n7,x\nNA,x\n")[0]["a"] == (1, "bigint", 0.5)
+    assert _profile_of(spark, "a,b\n")[0] == {"a": (1, "double", None), "b": (2, "double", None)}

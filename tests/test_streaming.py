@@ -8,8 +8,10 @@ second; a third run with nothing new must change nothing.
 
 from __future__ import annotations
 
+import pathlib
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_rows_equal, rows_of
@@ -17,6 +19,7 @@ from vantage.plans import epidemic as epidemic_plan
 from vantage.plans import films as films_plan
 from vantage.plans import housing as housing_plan
 from vantage.sources.tables import read_table
+from vantage.streaming import changelog
 from vantage.streaming import epidemic as epidemic_streams
 from vantage.streaming import films as film_streams
 from vantage.streaming import housing as housing_streams
@@ -129,7 +132,73 @@ def test_incremental_clean_equals_a_full_clean_and_ignores_repeats(spark, odd_ro
     store = housing_streams.IncrementalClean(spark, f"{_work()}/register")
     store.merge(early)
     # A merge that stopped half-way leaves an uncommitted folder behind; it must not count.
-    late.limit(10).write.parquet(f"{store.location}/v-stopped/raw")
+    store.store.write(late.limit(10))
     store.merge(late)
     again = store.merge(late)
     assert_rows_equal(rows_of(again), rows_of(housing_plan.clean(sales)))
+
+
+def _files(folder):
+    return {path: path.stat().st_mtime_ns for path in pathlib.Path(folder).rglob("*.parquet") if "manifest" not in str(path)}
+
+
+def test_corrections_equal_a_clean_of_the_corrected_register(spark, odd_root):
+    sales = read_table(spark, odd_root, "housing_sales")
+    folder = f"{_work()}/register"
+    store = housing_streams.IncrementalClean(spark, folder, buckets=16)
+    store.merge(sales)
+    ends_in = lambda digit: F.col("UniqueID") % 10 == digit
+    corrected = sales.filter(ends_in(1)).withColumns({"SalePrice": F.lit(1000).cast("long"), "PropertyAddress": F.lit(None).cast("string")})
+    withdrawn = sales.filter(ends_in(0)).select("UniqueID")
+    expected = rows_of(housing_plan.clean(sales.filter(~ends_in(0) & ~ends_in(1)).unionByName(corrected)))
+    assert_rows_equal(rows_of(store.merge(corrected, withdrawn)), expected)
+    assert_rows_equal(rows_of(store.merge(corrected, withdrawn)), expected)
+
+    before = _files(folder)
+    nothing = store.merge(sales.limit(0), spark.range(-5, 0).toDF("UniqueID"))
+    assert_rows_equal(rows_of(nothing), expected)
+    assert _files(folder) == before
+
+
+def test_a_small_correction_rewrites_only_its_own_bucket(spark, odd_root, monkeypatch):
+    sales = read_table(spark, odd_root, "housing_sales")
+    folder = f"{_work()}/register"
+    store = housing_streams.IncrementalClean(spark, folder, buckets=16)
+    store.merge(sales)
+    files, buckets = _files(folder), store.store.paths("clean")
+    one = sales.filter("ParcelID is not null").orderBy("UniqueID").limit(1).withColumn("SalePrice", F.lit(7).cast("long"))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the change became visible")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(store.store, "commit", stop)
+        store.merge(one)
+    assert store.store.paths("clean") == buckets
+
+    store.merge(one)
+    now = store.store.paths("clean")
+    assert len(buckets) > 5 and sum(now[b] != buckets[b] for b in buckets) == 1
+    assert files.items() <= _files(folder).items()
+    changed = sales.join(one, "UniqueID", "left_anti").unionByName(one)
+    assert_rows_equal(rows_of(store.read()), rows_of(housing_plan.clean(changed)))
+
+
+def test_a_stream_stopped_in_mid_batch_resumes_without_loss(spark, odd_root, monkeypatch):
+    sales = read_table(spark, odd_root, "housing_sales")
+    work = _work()
+    for part in _halves(sales, "UniqueID"):
+        part.coalesce(1).write.mode("append").parquet(f"{work}/source")
+    write, calls = changelog.write_batch, []
+
+    def stop_after_writing(batch, batch_id, table):
+        write(batch, batch_id, table)
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("stopped before the batch was committed")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped before"):
+        patched.setattr(changelog, "write_batch", stop_after_writing)
+        housing_streams.run_dedup_stream(spark, f"{work}/source", f"{work}/table", f"{work}/checkpoint")
+    housing_streams.run_dedup_stream(spark, f"{work}/source", f"{work}/table", f"{work}/checkpoint")
+    assert_rows_equal(rows_of(housing_streams.read_dedup_stream(spark, f"{work}/table")), rows_of(housing_plan.deduplicate(sales)))

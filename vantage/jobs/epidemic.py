@@ -122,9 +122,11 @@ def covid_daily_latest(spark: SparkSession, root: str) -> DataFrame:
     """The current daily table: each location and day at its newest published version.
 
     The feed is upserted into a current-state table keyed by (location, date)
-    in a fresh folder of the shared work folder, which is returned.
+    in a fresh folder of the shared work folder, which is returned. A month's rows are
+    stored together, so a delivery of recent days leaves older months as they are.
     """
-    table = CurrentStateTable(spark, new_work_dir(spark, "covid_daily_latest"), plan.DAILY_KEY, "reported_at")
+    folder = new_work_dir(spark, "covid_daily_latest")
+    table = CurrentStateTable(spark, folder, plan.DAILY_KEY, "reported_at", bucket_by=F.trunc("date", "month"))
     return table.upsert(_deaths(spark, root))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vantage.session import new_work_dir
+
 CORRUPT = "_corrupt_record"
 
 # How the feeds write dates, timestamps and flags.
@@ -71,6 +73,7 @@ def read_csv_typed(
     flag_columns: Sequence[str] = (),
     unique: Sequence[str] = (),
     multiline: bool = False,
+    parsed_path: str | None = None,
 ) -> LoadResult:
     """Reads CSV files with a header into ``schema``, quarantining bad rows.
 
@@ -85,6 +88,9 @@ def read_csv_typed(
 
     ``multiline`` allows line breaks inside quoted text, at the cost of one
     task per file; the line is then kept only for rows that do not parse.
+
+    With ``parsed_path`` the files are parsed once, and the parsed rows stored there; else they
+    are parsed again for each use of the result.
     """
     flags = set(flag_columns)
     raw_schema = T.StructType(
@@ -118,6 +124,9 @@ def read_csv_typed(
     for name in required:
         reasons.append(F.when(F.col(name).isNull(), F.lit(f"missing {name}")))
     checked = raw.select(*typed_cols, "_line", "_file", F.coalesce(*reasons).alias("_reason"))
+    if parsed_path:
+        checked.write.parquet(parsed_path)
+        checked = spark.read.schema(checked.schema).parquet(parsed_path)
 
     if unique:
         keys = list(unique)
@@ -158,7 +167,8 @@ def load_csv_table(
     multiline: bool = False,
 ) -> DataFrame:
     """Reads a CSV feed, writes the typed rows and the quarantine as Parquet, returns the typed table."""
-    result = read_csv_typed(spark, path, schema, required, flag_columns, unique, multiline)
+    parsed = new_work_dir(spark, "csv-rows")
+    result = read_csv_typed(spark, path, schema, required, flag_columns, unique, multiline, parsed)
     result.rows.write.mode("errorifexists").parquet(table_path)
     result.quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.schema(schema).parquet(table_path)

@@ -1,54 +1,44 @@
-"""A current-state table kept as Parquet versions: upsert by key, newest version wins."""
+"""A current-state table: upsert by key, newest version wins."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.operators.cleaning import latest_per_key
+from vantage.sources.bucketed_store import BucketedStore
+
+_TABLE = "state"
 
 
 class CurrentStateTable:
     """A table holding one row per key: the row with the greatest ``version`` column.
 
-    Each upsert writes the merged state to a fresh folder under ``location``
-    and then appends one row to the ``versions`` log; readers follow the
-    newest logged folder.  An upsert stopped before its log row is written
-    leaves the previous state current, and upserting the same rows again
-    gives the same state.
+    ``bucket_by`` is computed from the key and decides which rows are stored together; an upsert
+    rewrites only the buckets that its rows fall into. By default these are dealt by the whole
+    key. An upsert that stops midway leaves the previous state current, and upserting the same
+    rows again gives the same state.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], version: str):
-        self.spark = spark
-        self.location = location.rstrip("/")
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        version: str,
+        bucket_by: Column | None = None,
+        buckets: int = 64,
+    ):
         self.keys = list(keys)
         self.version = version
-        self.versions = f"{self.location}/versions"
-
-    def current_path(self) -> str | None:
-        try:
-            log = self.spark.read.parquet(self.versions)
-        except AnalysisException:
-            return None
-        row = log.orderBy(F.col("number").desc()).select("path").first()
-        return row.path if row else None
-
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return None if path is None else self.spark.read.parquet(path)
+        self.store = BucketedStore(spark, location, F.struct(*keys) if bucket_by is None else bucket_by, buckets)
 
     def upsert(self, updates: DataFrame) -> DataFrame:
         """Merges ``updates`` into the state and returns the new state."""
-        previous = self.read()
-        rows = updates if previous is None else previous.unionByName(updates.select(*previous.columns))
-        path = f"{self.location}/state-{uuid.uuid4().hex}"
-        latest_per_key(rows, self.keys, self.version).write.parquet(path)
-        number = 0 if previous is None else self.spark.read.parquet(self.versions).count()
-        self.spark.createDataFrame([(number, path)], "number long, path string").write.mode("append").parquet(
-            self.versions
-        )
-        return self.spark.read.parquet(path)
+        touched = [r[0] for r in updates.select(self.store.bucket()).distinct().collect()]
+        previous = self.store.read(_TABLE, updates.schema, touched)
+        _, paths = self.store.write(latest_per_key(previous.unionByName(updates), self.keys, self.version))
+        self.store.commit({_TABLE: paths}, touched)
+        return self.store.read(_TABLE, updates.schema)

@@ -7,14 +7,12 @@ result for the parcels it touches.  Both jobs rework those parcels alone.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.plans import housing as plan
 from vantage.schemas import HOUSING_SALES
+from vantage.sources.bucketed_store import BucketedStore
 from vantage.streaming import changelog
 
 # ------------------------------------------------------------ streaming deduplication
@@ -43,67 +41,40 @@ def snapshot_dedup_stream(spark: SparkSession, table: str) -> int | None:
 # ------------------------------------------------------------ incremental clean
 
 
-def _same_parcel(df: DataFrame, parcels: DataFrame, how: str) -> DataFrame:
-    cond: Column = df["ParcelID"].eqNullSafe(parcels["__parcel"])
-    return df.join(parcels, cond, how)
-
-
 class IncrementalClean:
-    """A cleaned sale register stored under ``location`` and merged batch by batch.
-
-    Each version keeps the received rows (``raw``) and their clean (``clean``)
-    in a fresh folder; ``versions`` lists committed versions, appended only
-    after both are written, so a merge stopped half-way leaves the previous
-    version current and rerunning it gives the same result.  Rows match by
-    UniqueID, so merging the same batch twice changes nothing.  Only the
-    parcels a batch touches are re-filled and re-deduplicated; the rest of the
-    clean table is copied as it is.
+    """A cleaned sale register stored under ``location`` and kept equal to a full clean of all sales received.
+
+    The received rows (``raw``) and their clean (``clean``) are stored in buckets of whole parcels.
+    As cleaning never looks beyond a parcel, a change only rewrites the buckets of the parcels
+    it touches, and both tables change together. A change that stops midway leaves the register
+    as it was; making it again, or twice, gives the same result.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 64):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.versions = f"{self.location}/versions"
-
-    def current(self) -> str | None:
-        try:
-            log = self.spark.read.parquet(self.versions)
-        except AnalysisException:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("path").first()
-        return row.path if row else None
-
-    def _commit(self, version: int, path: str) -> None:
-        self.spark.createDataFrame([(version, path)], "version long, path string").write.mode("append").parquet(
-            self.versions
-        )
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merges a batch of raw sales and returns the cleaned register after it."""
-        batch = batch.select(*HOUSING_SALES.fieldNames())
-        previous = self.current()
-        path = f"{self.location}/v-{uuid.uuid4().hex}"
-        if previous is None:
-            raw = batch.dropDuplicates(["UniqueID"])
-            raw.write.parquet(f"{path}/raw")
-            raw = self.spark.read.schema(HOUSING_SALES).parquet(f"{path}/raw")
-            plan.clean(raw).write.parquet(f"{path}/clean")
-        else:
-            old_raw = self.spark.read.schema(HOUSING_SALES).parquet(f"{previous}/raw")
-            old_clean = self.spark.read.parquet(f"{previous}/clean")
-            incoming = batch.dropDuplicates(["UniqueID"])
-            ids = incoming.select("UniqueID")
-            replaced = old_raw.join(ids, on="UniqueID", how="left_semi")
-            old_raw.join(ids, on="UniqueID", how="left_anti").unionByName(incoming).write.parquet(f"{path}/raw")
-            raw = self.spark.read.schema(HOUSING_SALES).parquet(f"{path}/raw")
-            touched = (
-                incoming.select(F.col("ParcelID").alias("__parcel"))
-                .union(replaced.select(F.col("ParcelID").alias("__parcel")))
-                .distinct()
-            )
-            redone = plan.clean(_same_parcel(raw, touched, "left_semi"))
-            kept = _same_parcel(old_clean, touched, "left_anti")
-            kept.unionByName(redone).write.parquet(f"{path}/clean")
-        version = 0 if previous is None else self.spark.read.parquet(self.versions).count()
-        self._commit(version, path)
-        return self.spark.read.parquet(f"{path}/clean")
+        self.store = BucketedStore(spark, location, F.col("ParcelID"), buckets)
+        self._clean_schema = plan.clean(spark.createDataFrame([], HOUSING_SALES)).schema
+
+    def read(self) -> DataFrame:
+        """The cleaned register."""
+        return self.store.read("clean", self._clean_schema)
+
+    def merge(self, sales: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+        """Adds new sales, replaces those with a known UniqueID, removes withdrawn ones; returns the cleaned register.
+
+        ``withdrawn`` needs only the column UniqueID, and unknown ones have no effect. A sale that is
+        both withdrawn and in ``sales`` stays.
+        """
+        incoming = sales.select(*HOUSING_SALES.fieldNames()).dropDuplicates(["UniqueID"])
+        ids = incoming.select("UniqueID")
+        if withdrawn is not None:
+            ids = ids.union(withdrawn.select("UniqueID")).distinct()
+        bucket = self.store.bucket().alias("bucket")
+        replaced = self.store.read("raw", HOUSING_SALES).join(ids, "UniqueID", "left_semi")
+        touched = [r[0] for r in replaced.select(bucket).union(incoming.select(bucket)).distinct().collect()]
+        if touched:
+            kept = self.store.read("raw", HOUSING_SALES, touched).join(ids, "UniqueID", "left_anti")
+            raw, raw_paths = self.store.write(kept.unionByName(incoming))
+            _, clean_paths = self.store.write(plan.clean(raw))
+            self.store.commit({"raw": raw_paths, "clean": clean_paths}, touched)
+        return self.read()
