@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +11,15 @@ from pyspark.sql import functions as F
 from compare import assert_matches_sql, assert_rows_equal, rows_of
 from vantage.jobs import films as jobs
 from vantage.operators import encoding, stats
+from vantage.operators.near_text import near_pairs
+from vantage.operators.prediction import predict_amounts
 from vantage.plans import films as plan
 from vantage.plans import films_sql as sql
 from vantage.sources.tables import read_table
 
 CASES = [
+    (jobs.films_near_names, sql.FILMS_NEAR_NAMES_SQL, []),
+    (jobs.films_text_dependence, sql.FILMS_TEXT_DEPENDENCE_SQL, []),
     (jobs.films_clean, sql.FILMS_CLEAN_SQL, ["gross"]),
     (jobs.films_clean_release_year, sql.FILMS_CLEAN_RELEASE_YEAR_SQL, ["gross"]),
     (jobs.films_companies, sql.FILMS_COMPANIES_SQL, ["company"]),
@@ -130,3 +136,53 @@ def test_bootstrap_band_is_repeatable_and_brackets_the_fit(spark, small_root):
     assert len(first) == 20
     inside = sum(1 for _, _, fit, lo, hi in first if lo <= fit <= hi)
     assert inside >= 18
+
+
+def _mean_log_error(guesses, truths):
+    return float(np.abs(np.log(np.asarray(guesses, float)) - np.log(np.asarray(truths, float))).mean())
+
+
+def test_gross_of_later_films_is_predicted_better_than_by_the_median(spark, small_root):
+    films = read_table(spark, small_root, "movies")
+    found = jobs.films_gross_prediction(spark, small_root).toPandas()
+    cleaned = plan.clean_rows(films).filter("gross > 0 and year is not null").select("year", "gross").toPandas()
+    assert len(found) == (cleaned.year >= 2016).sum() and found.predicted_gross.gt(0).all()
+    median = cleaned[cleaned.year < 2016].gross.median()
+    assert _mean_log_error(found.predicted_gross, found.gross) <= 0.9 * _mean_log_error([median] * len(found), found.gross)
+
+
+def test_budgets_are_estimated_without_the_hidden_ones(spark, small_root):
+    films = read_table(spark, small_root, "movies")
+    hidden = F.col("year") % 5 == 0
+    found = plan.budget_estimates(films, hidden).toPandas()
+    assert len(found) == plan.clean_rows(films).count() and found.budget.gt(0).all()
+    assert (found.estimated == (found.given_budget.isna() | (found.year % 5 == 0))).all()
+    assert (found.budget == found.given_budget)[~found.estimated].all()
+    tested = found[found.estimated & found.given_budget.notna()]
+    median = found[~found.estimated].given_budget.median()
+    assert _mean_log_error(tested.budget, tested.given_budget) <= 0.8 * _mean_log_error([median] * len(tested), tested.given_budget)
+    # Other hidden values change nothing.
+    changed = films.withColumn("budget", F.when(hidden, F.col("budget") * 3 + 1).otherwise(F.col("budget")))
+    again = plan.budget_estimates(changed, hidden).toPandas()
+    assert np.allclose(sorted(again.budget), sorted(found.budget), rtol=1e-9)
+
+
+def test_predictions_for_unseen_and_missing_values(spark):
+    known = spark.createDataFrame([(100.0, 5, "a"), (200.0, 10, "a"), (50.0, None, "b")], "y double, x int, c string")
+    asked = spark.createDataFrame([(1, "new"), (None, None), (-3, "a"), (10**9, "a")], "x int, c string")
+    found = [r.predicted for r in predict_amounts(known, asked, "y", ["x"], ["c"]).collect()]
+    assert len(found) == 4 and all(49.999 < p < 200.001 for p in found)
+    assert {r.predicted for r in predict_amounts(known.limit(0), asked, "y", ["x"], ["c"]).collect()} == {1.0}
+
+
+def test_near_pairs_equal_all_pairs(spark):
+    rng = random.Random(8)
+    texts = sorted({"".join(rng.choice("abé") for _ in range(rng.randint(1, 6))) for _ in range(250)})
+
+    def one_edit(a, b):
+        edits = {a[:i] + a[i + 1 :] for i in range(len(a))} | {a[:i] + c + a[i + k :] for i in range(len(a) + 1) for k in (0, 1) for c in "abé"}
+        return b in edits | {a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a) - 1)}
+
+    expected = {(a, b) for a in texts for b in texts if a < b and one_edit(a, b)}
+    found = near_pairs(spark.createDataFrame([("k", t) for t in texts], "k string, t string"), ["k"], "t").collect()
+    assert {(r.a, r.b) for r in found} == expected and len(found) == len(expected)

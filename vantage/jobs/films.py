@@ -5,12 +5,13 @@ Each takes ``(spark, root)``, where ``root`` holds ``movies.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from vantage.operators import encoding, stats
 from vantage.plans import films as plan
 from vantage.schemas import MOVIES
 from vantage.sources.csv_files import read_csv_typed
+from vantage.sources.sinks import write_table
 from vantage.sources.tables import read_table
 
 
@@ -147,3 +148,23 @@ def films_company_totals(spark: SparkSession, root: str) -> DataFrame:
 def films_category_association(spark: SparkSession, root: str) -> DataFrame:
     """The share of the variation in gross and budget that each text column explains."""
     return plan.category_association(_films(spark, root))
+
+
+def films_gross_prediction(spark: SparkSession, root: str, first_test_year: int = 2016) -> DataFrame:
+    """The gross of later films as predicted from earlier ones."""
+    return plan.gross_prediction(_films(spark, root), first_test_year)
+
+
+def run_budget_estimates(films: DataFrame, out_path: str, hidden: Column | None = None) -> DataFrame:
+    """Writes the cleaned films with given or estimated budgets to ``out_path`` and reads them back."""
+    return films.sparkSession.read.parquet(write_table(plan.budget_estimates(films, hidden), out_path))
+
+
+def films_near_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names of people and companies that differ by a single typing error."""
+    return plan.near_names(_films(spark, root))
+
+
+def films_text_dependence(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each pair of text columns depends on each other."""
+    return plan.text_dependence(_films(spark, root))

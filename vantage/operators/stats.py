@@ -332,3 +332,35 @@ def least_squares(df: DataFrame, label: str, features: Sequence[str]) -> DataFra
     terms = ["intercept"] + features
     rows = [(t, c, n) for t, c in zip(terms, coefficients)]
     return df.sparkSession.createDataFrame(rows, "term string, coefficient double, n bigint")
+
+
+def category_dependence(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``feature_x, feature_y, categories_x, categories_y, dependence`` for each pair of columns.
+
+    ``dependence`` is the bias-corrected Cramér's V: 0 for independent columns, 1 if each tells the
+    other. It doesn't change when values are renamed. NULL is a value; the result is NULL where a
+    column has one value or as many as there are rows. Values travel as 64-bit hashes.
+    """
+    names = sorted(columns)
+    value = lambda i: F.xxhash64(F.col(names[i]).isNull(), F.col(names[i]))
+    pair = lambda i, j: F.struct(F.lit(i).alias("x"), F.lit(j).alias("y"), value(i).alias("of_x"), value(j).alias("of_y"))
+    # A column paired with itself gives the counts of its values.
+    pairs = F.array(*[pair(i, j) for i in range(len(names)) for j in range(i, len(names))])
+    cells = df.select(F.inline(pairs)).groupBy("x", "y", "of_x", "of_y").agg(F.count("*").alias("n")).checkpoint()
+    single = cells.filter("x = y")
+    counts = lambda side: single.select(F.col("x").alias(side), F.col("of_x").alias(f"of_{side}"), F.col("n").alias(f"n_{side}"))
+    share = F.col("n").cast("double") * F.col("n") / (F.col("n_x").cast("double") * F.col("n_y"))
+    crossed = cells.filter("x < y").join(counts("x"), ["x", "of_x"]).join(counts("y"), ["y", "of_y"])
+    crossed = crossed.groupBy("x", "y").agg((F.sum(share) - 1).alias("p"))
+    sizes = single.groupBy("x").agg(F.count("*").alias("categories"), F.sum("n").alias("rows"))
+    of = lambda side: sizes.select(F.col("x").alias(side), F.col("categories").alias(f"categories_{side}"), F.col("rows").alias(f"rows_{side}"))
+    r, c, n = (F.col(name).cast("double") for name in ("categories_x", "categories_y", "rows_x"))
+    strength = F.greatest(F.lit(0.0), F.col("p") * (n - 1) - (r - 1) * (c - 1))
+    named = lambda side: F.get(F.lit(names), F.col(side)).alias(f"feature_{side}")
+    return crossed.join(of("x"), "x").join(of("y"), "y").select(
+        named("x"),
+        named("y"),
+        "categories_x",
+        "categories_y",
+        F.sqrt(F.try_divide(strength, F.least((r - 1) * (n - r), (c - 1) * (n - c)))).alias("dependence"),
+    )

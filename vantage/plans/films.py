@@ -8,12 +8,14 @@ statistic runs on it, zero-filled money included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vantage.functions import extract_year, zero_fill_truncate
 from vantage.operators import encoding, profiling, stats
 from vantage.operators.cleaning import drop_exact_duplicates
+from vantage.operators.near_text import near_pairs
+from vantage.operators.prediction import predict_amounts
 
 NUMERIC_FEATURES = ["year", "score", "votes", "budget", "gross", "runtime"]
 TEXT_FEATURES = ["name", "rating", "genre", "released", "director", "writer", "star", "country", "company", "year_correct"]
@@ -194,3 +196,66 @@ def category_association(films: DataFrame) -> DataFrame:
             (1 - F.col("within") / freedom / (F.col("total") / (F.col("n") - 1))).alias("explained_adjusted"),
         )
     )
+
+
+#: What is known of a film before its release, besides its numbers.
+PEOPLE_AND_KIND = ["rating", "genre", "director", "writer", "star", "country", "company"]
+
+
+def gross_prediction(films: DataFrame, first_test_year: int = 2016) -> DataFrame:
+    """``name, year, gross, predicted_gross`` of the films from ``first_test_year`` on, learned from all earlier ones.
+
+    Only what is known before release enters: budget, runtime, year, people, company and kind.
+    """
+    dated = clean_rows(films).filter((F.col("gross") > 0) & F.col("year").isNotNull()).checkpoint()
+    earlier, later = (dated.filter(c) for c in (F.col("year") < first_test_year, F.col("year") >= first_test_year))
+    found = predict_amounts(earlier, later, "gross", ["budget", "runtime", "year"], PEOPLE_AND_KIND, "predicted_gross")
+    return found.select("name", "year", "gross", "predicted_gross")
+
+
+def budget_estimates(films: DataFrame, hidden: Column | None = None) -> DataFrame:
+    """The cleaned films with a budget for each: the given one, or else an estimate from the film's other facts.
+
+    ``hidden`` marks films whose given budget is kept out of all estimates and estimated as
+    well, which shows how far estimates are off.
+    """
+    hidden = F.lit(False) if hidden is None else F.coalesce(hidden, F.lit(False))
+    given = F.when(F.col("budget") > 0, F.col("budget"))
+    cleaned = clean_rows(films).withColumns({"given_budget": given, "estimated": hidden | given.isNull()}).checkpoint()
+    known, unknown = cleaned.filter("not estimated"), cleaned.filter("estimated")
+    numbers = ["gross", "votes", "score", "runtime", "year"]
+    found = predict_amounts(known, unknown, "budget", numbers, PEOPLE_AND_KIND, "estimate")
+    columns = ["name", "year", "gross", "given_budget"]
+    return known.select(*columns, F.col("budget").cast("double").alias("budget"), "estimated").unionByName(
+        found.select(*columns, F.col("estimate").alias("budget"), "estimated")
+    )
+
+
+def near_names(films: DataFrame) -> DataFrame:
+    """``kind, name, variant, films, variant_films``: names of people or companies one typing error apart.
+
+    Names are compared in lower case, without surrounding spaces and, for companies, without an
+    ending ``, Inc.``. The one with more films is the name, the other its variant.
+    """
+    plain = lambda c: F.trim(F.lower(c))
+    people = F.array_distinct(F.array(*[plain(c) for c in ("director", "writer", "star")]))
+    company = F.array(F.regexp_replace(plain("company"), r", inc\.\z", ""))
+    of = lambda kind, names: F.transform(names, lambda n: F.struct(F.lit(kind).alias("kind"), n.alias("name")))
+    names = clean_rows(films).select(F.inline(F.concat(of("person", people), of("company", company))))
+    counts = names.filter("name != ''").groupBy("kind", "name").agg(F.count("*").alias("films")).checkpoint()
+    films_of = lambda side: counts.select("kind", F.col("name").alias(side), F.col("films").alias(f"{side}_films"))
+    pairs = near_pairs(counts, ["kind"], "name").join(films_of("a"), ["kind", "a"]).join(films_of("b"), ["kind", "b"])
+    first = F.col("a_films") >= F.col("b_films")  # on a tie the first by code point
+    either = lambda x, y: F.when(first, F.col(x)).otherwise(F.col(y))
+    return pairs.select(
+        "kind",
+        either("a", "b").alias("name"),
+        either("b", "a").alias("variant"),
+        either("a_films", "b_films").alias("films"),
+        either("b_films", "a_films").alias("variant_films"),
+    )
+
+
+def text_dependence(films: DataFrame) -> DataFrame:
+    """How strongly each pair of text columns of the cleaned films depends on each other: Cramér's V without its bias."""
+    return stats.category_dependence(clean_rows(films), TEXT_FEATURES)

@@ -193,3 +193,39 @@ _CATEGORY_COLUMNS = ("name", "rating", "genre", "released", "director", "writer"
 FILMS_CATEGORY_ASSOCIATION_SQL = f"WITH cleaned AS ({CLEAN_FILMS_SQL})" + "\nUNION ALL\n".join(
     _explained(c, measure) for c in _CATEGORY_COLUMNS for measure in ("gross", "budget")
 )
+
+FILMS_TEXT_DEPENDENCE_SQL = f"""
+WITH f AS MATERIALIZED (SELECT *, row_number() OVER () AS film FROM ({FILMS_CLEAN_SQL}) c),
+v AS MATERIALIZED (
+  SELECT film, feature, category FROM f UNPIVOT INCLUDE NULLS (category FOR feature IN
+    (name, rating, genre, released, director, writer, star, country, company, year_correct))
+),
+m AS (SELECT feature, category, count(*) AS n FROM v GROUP BY ALL),
+s AS (SELECT feature, count(*) AS categories, sum(n) AS n FROM m GROUP BY feature),
+cells AS (
+  SELECT a.feature AS x, b.feature AS y, a.category AS of_x, b.category AS of_y, count(*) AS n
+  FROM v a JOIN v b ON a.film = b.film AND a.feature < b.feature GROUP BY ALL
+),
+p AS (
+  SELECT x, y, sum(c.n::DOUBLE * c.n / (mx.n * my.n)) - 1 AS p
+  FROM cells c JOIN m mx ON x = mx.feature AND of_x IS NOT DISTINCT FROM mx.category
+  JOIN m my ON y = my.feature AND of_y IS NOT DISTINCT FROM my.category GROUP BY x, y
+)
+SELECT x AS feature_x, y AS feature_y, sx.categories AS categories_x, sy.categories AS categories_y,
+       sqrt(greatest(0, p * (sx.n - 1) - (sx.categories - 1.0) * (sy.categories - 1))
+            / nullif(least((sx.categories - 1.0) * (sx.n - sx.categories), (sy.categories - 1.0) * (sy.n - sy.categories)), 0)
+       )::DOUBLE AS dependence
+FROM p JOIN s sx ON x = sx.feature JOIN s sy ON y = sy.feature
+"""
+
+FILMS_NEAR_NAMES_SQL = f"""
+WITH f AS MATERIALIZED (SELECT *, row_number() OVER () AS film FROM ({FILMS_CLEAN_SQL}) c),
+names AS (
+  SELECT 'person' AS kind, film, trim(lower(unnest([director, writer, star]))) AS name FROM f
+  UNION ALL SELECT 'company', film, regexp_replace(trim(lower(company)), ', inc\\.$', '') FROM f
+),
+n AS MATERIALIZED (SELECT kind, name, count(DISTINCT film) AS films FROM names WHERE name <> '' GROUP BY ALL)
+SELECT a.kind, a.name, b.name AS variant, a.films, b.films AS variant_films
+FROM n a JOIN n b ON a.kind = b.kind AND a.name <> b.name AND abs(length(a.name) - length(b.name)) < 2
+WHERE (a.films > b.films OR a.films = b.films AND a.name < b.name) AND damerau_levenshtein(a.name, b.name) = 1
+"""
