@@ -10,23 +10,28 @@ groups, of which only the first 30 are used: sets at the limit of similarity the
 40 signatures, and the chance of sharing none is below one in 10**9.
 
 Each signature has a head, one of its documents drawn at random. Every document is first
-compared with one of its heads, and linked ones are joined into components. Only those still
-apart from other heads are compared with them too, and only those apart even then with all
-that share a signature. A similarity is always computed from the whole texts. Copies count as
-one document from the start.
+compared with one of its heads, and linked ones are joined into components. That settles most
+groups of near copies. Where documents of a signature are still apart, tasks look through them
+for those that may be similar by size and parities, and name one partner for each. What hangs
+together by these is a group to search: its texts are dealt into parts, any two parts that hold
+different components meet in one task, and only links are returned. A similarity is always
+computed from the whole texts. Copies count as one document from the start.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.llm.components import connected_components
+from vantage.llm.set_links import Forest, common_counts
 from vantage.llm.shingles import distinct_hashes, mixed, shingle_hashes
 from vantage.llm.tables import by_size, stored
 
@@ -39,6 +44,11 @@ MOST_GROUPS = 30
 #: Texts that are compared with the same one are dealt into parts of about this many.
 PART_ROWS = 256
 
+#: Documents of one signature that are looked through together.
+SIGNATURE_ROWS = 2048
+#: Shingles and texts in each of the two parts that are compared in one task, about.
+PART_SHINGLES, PART_TEXTS = 400_000, 1000
+
 #: Parities are taken of all shingles, or for larger sets of a half, a quarter and so on, down to this many.
 SAMPLED_SHINGLES = 600
 
@@ -206,6 +216,111 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
     return together.mapInArrow(functools.partial(_keep_similar, words=words, percent=percent), "a bigint, b bigint")
 
 
+def _may_be_similar(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """For rows of facts: the same test as :func:`_plausible`."""
+    most = (x[:, 0] + y[:, 0]) * (100 - percent) / (100 + percent)
+    halvings = np.maximum(x[:, 1], y[:, 1])
+    n = len(_PARITY)
+    own = [np.where((f[:, 1] < halvings)[:, None], f[:, 2 + n :], f[:, 2 : 2 + n]) for f in (x, y)]
+    parities = np.bitwise_count((own[0] ^ own[1]).view(np.uint64)).sum(axis=1)
+    odd = 256 * (1 - np.exp(-most / 2.0**halvings / 256))
+    limit = np.where(halvings == 0, most, odd + 8 * np.sqrt(odd * (1 - odd / 512)))
+    return (np.abs(x[:, 0] - y[:, 0]) <= most) & (parities <= limit)
+
+
+def _find_near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """For rows in order of ``signature, i, j``: pairs that connect all documents with a possible link between components."""
+    key, rest = ["signature", "i", "j"], None
+    for batch in itertools.chain(batches, [None]):
+        rows = [b for b in (rest, batch) if b is not None and b.num_rows]
+        if not rows:
+            continue
+        table = pa.Table.from_batches(rows).combine_chunks()
+        keys = np.column_stack([table[c].to_numpy() for c in key])
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        end = len(keys) if batch is None else int(starts[-1])  # the last group may go on in the next batch
+        rest = table.slice(end).to_batches()[0] if end < len(keys) else None
+        if not end:
+            continue
+        group = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(keys)]))[:end]
+        component, ids = table["component"].to_numpy()[:end], table["doc_id"].to_numpy()[:end]
+        facts = np.column_stack([table[c].to_numpy()[:end] for c in _FACTS])
+        forest = Forest(end)
+        for step in range(1, end):
+            a = np.flatnonzero(group[step:] == group[:-step])
+            if not len(a):
+                break
+            a = a[component[a] != component[a + step]]
+            sizes = facts[a, 0], facts[a + step, 0]
+            a = a[100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)]
+            a = a[_may_be_similar(facts[a], facts[a + step], percent)]
+            forest.join(a, a + step)
+        joined = forest.root != np.arange(end)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[forest.root[joined]])], names=["a", "b"])
+
+
+def _near_sets(members: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that connect all documents which share a signature and may be similar.
+
+    The documents of a signature are dealt into parts, and each two parts meet in one group of rows.
+    """
+    counts = members.groupBy("signature").count().filter("count > 1")
+    parts = counts.select("signature", F.ceil(F.col("count") / SIGNATURE_ROWS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    meeting = F.transform(others, lambda q: F.struct(F.least(part, q).alias("i"), F.greatest(part, q).alias("j")))
+    dealt = members.join(parts, "signature").select("signature", "doc_id", F.inline(meeting))
+    rows = dealt.join(placed.select("doc_id", "component", *_FACTS), "doc_id")
+    rows = rows.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
+    return stored(rows.mapInArrow(functools.partial(_find_near, percent=percent), "a bigint, b bigint").distinct(), "near-sets")
+
+
+def _compare_parts(table: pa.Table, words: int, percent: int) -> pa.Table:
+    """Links ``a, b`` between different components, from the texts of two parts (``side`` 0 and 1) or of one."""
+    sides = [table.filter(pc.equal(table["side"], k)) for k in (0, 1)]
+    sides = [t for t in sides if t.num_rows]
+    sets = [distinct_hashes(*shingle_hashes(t["text"].combine_chunks(), words)) for t in sides]
+    ids, component = (np.concatenate([t[c].to_numpy() for t in sides]) for c in ("doc_id", "component"))
+    first, last = len(sides[0]), len(ids) - len(sides[-1])
+    common = common_counts(sets[0], sets[-1])
+    sizes = [np.diff(offsets) for _, offsets in sets]
+    union = sizes[0][:, None] + sizes[-1][None, :] - common
+    linked = (common > 0) & (100 * common.astype(np.float64) >= percent * union.astype(np.float64))
+    a, b = np.nonzero(linked & (component[:first, None] != component[None, last:]))
+    forest = Forest(len(ids))
+    forest.join(a, b + last)
+    joined = forest.root != np.arange(len(ids))
+    return pa.table({"a": ids[joined], "b": ids[forest.root[joined]]})
+
+
+def _links_in_groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the components of each group: enough of them to connect all that are linked.
+
+    ``members`` has ``group, doc_id, component, n_shingles``. Of a group's components, the one with
+    the most shingles isn't compared with itself. Its texts and all others are dealt into parts;
+    a part of the others meets each part in one task.
+    """
+    size = F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_TEXTS)
+    shares = members.groupBy("group", "component").agg(F.sum("n_shingles").alias("n"))
+    largest = shares.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+    is_main = (F.col("component") == F.col("main")).alias("is_main")
+    members = members.join(largest.filter("components > 1"), "group")
+    members = stored(members.select("group", "doc_id", "component", "n_shingles", is_main), "searched-groups")
+    parts = members.groupBy("group", "is_main").agg(F.ceil(size).cast("int").alias("parts"))
+    of = lambda main, name: F.max(F.when(F.col("is_main") == main, F.col("parts"))).alias(name)
+    dealt = members.join(parts.groupBy("group").agg(of(True, "main_parts"), of(False, "other_parts")), "group")
+    part = lambda parts: F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    upto = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
+    meeting = lambda i, j, side: F.struct(i.alias("i"), j.alias("j"), F.lit(side).alias("side") if isinstance(side, int) else side.alias("side"))
+    own = part("other_parts")
+    with_others = F.transform(upto("other_parts"), lambda q: meeting(F.least(own, q), F.greatest(own, q), (own > q).cast("int")))
+    with_main = F.transform(upto("main_parts"), lambda k: meeting(own, -1 - k, 0))
+    of_main = F.transform(upto("other_parts"), lambda q: meeting(q, -1 - part("main_parts"), 1))
+    tasks = dealt.select("group", "doc_id", "component", F.inline(F.when(F.col("is_main"), of_main).otherwise(F.concat(with_others, with_main))))
+    texts = docs.join(tasks, "doc_id").select("group", "i", "j", "side", "doc_id", "component", "text")
+    return texts.groupBy("group", "i", "j").applyInArrow(lambda t: _compare_parts(t, words, percent), "a bigint, b bigint")
+
+
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -232,53 +347,33 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     order = F.shiftrightunsigned("signature", 24)  # another order of documents for each signature
     alike = Window.partitionBy("signature")
     lowest = F.min(F.col("doc_id").bitwiseXOR(order)).over(alike)
-    members = F.count("*").over(alike).alias("members")
-    shared = emitted.select("signature", "doc_id", lowest.bitwiseXOR(order).alias("head"), members)
-    shared = shared.filter("doc_id != head")
-    shared = stored(shared, "shared-signatures")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Pairs ``a < b`` of different sets that may be similar, from pairs of rows of facts."""
-        a, b = F.col("x.first"), F.col("y.first")
-        pairs = pairs.filter((a != b) & _plausible(percent))
-        return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    shared = emitted.select("signature", "doc_id", lowest.bitwiseXOR(order).alias("head"))
+    shared = stored(shared.filter("doc_id != head"), "shared-signatures")
 
     with_heads = shared.select("doc_id", "head").distinct()
     with_heads = with_heads.join(facts.alias("x"), "doc_id").join(facts.alias("y"), F.col("head") == F.col("y.doc_id"))
-    tested = stored(compared(with_heads), "head-pairs")
+    a, b = F.col("x.first"), F.col("y.first")
+    one_each = with_heads.filter((a != b) & _plausible(percent)).groupBy(F.greatest(a, b).alias("b")).agg(F.min(F.least(a, b)).alias("a"))
+    one_each = stored(one_each.select("a", "b"), "head-pairs")
     same_sets = facts.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a != b")
-    one_each = tested.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _verified(known, one_each, words, percent).unionByName(same_sets)
     components = stored(connected_components(links), "first-components")
 
-    # Pairs with the other heads, where these are still apart.
-    of = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
-    open_pairs = tested.join(one_each, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
-    open_pairs = open_pairs.filter(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b")
-    more = _verified(known, stored(open_pairs, "open-pairs"), words, percent)
-    components = connected_components(components.toDF("a", "b").unionByName(more))
-
-    # Those that are still apart from the head of a signature are compared with all that share it.
+    # Documents that share a signature with others of another component.
     component = F.coalesce("component", "doc_id").alias("component")
     placed = facts.join(components, F.col("doc_id") == F.col("node"), "left").select(facts["*"], component)
     placed = stored(placed, "placed-sets")
     heads = placed.select(F.col("doc_id").alias("head"), F.col("component").alias("head_component"))
-    crowded = shared.filter("members > 2")  # of two, the head was the only one to compare with
-    # Copies stand for nothing new here: each set takes part once per signature, as its first document.
     own_set = placed.select("doc_id", "first", "component")
-    judged = crowded.join(own_set, "doc_id").join(heads, "head").filter("component != head_component")
-    apart = stored(judged.select("signature", F.col("first").alias("doc_id")).distinct(), "still-apart")
-    open_ones = crowded.join(apart.select("signature").distinct(), "signature", "left_semi")
-    their_heads = open_ones.select("signature", F.col("head").alias("doc_id")).distinct()
-    everyone = open_ones.select("signature", "doc_id").unionByName(their_heads).join(own_set, "doc_id")
-    everyone = everyone.select("signature", F.col("first").alias("doc_id")).distinct()
-    same_signature = F.col("x.signature") == F.col("y.signature")
-    others = apart.join(placed, "doc_id").alias("x").join(
-        everyone.join(placed, "doc_id").alias("y"),
-        same_signature & (F.col("x.component") != F.col("y.component")) & _plausible(percent),
-    )
-    rest = stored(compared(others).join(tested, ["a", "b"], "left_anti"), "remaining-pairs")
-    more = _verified(known, rest, words, percent)
-    components = connected_components(components.toDF("a", "b").unionByName(more))
+    judged = shared.join(own_set, "doc_id").join(heads, "head")
+    is_open = judged.filter("component != head_component").select("signature").distinct()
+    members = shared.select("signature", "doc_id").unionByName(shared.select("signature", F.col("head").alias("doc_id")))
+    # Copies stand for nothing new here: each set takes part once per signature, as its first document.
+    members = members.join(is_open, "signature", "left_semi").join(own_set, "doc_id").select("signature", "first").distinct()
+    members = stored(members.withColumnRenamed("first", "doc_id"), "open-signatures")
+    groups = connected_components(_near_sets(members, placed, percent)).toDF("doc_id", "group")
+    groups = groups.unionByName(groups.select(F.col("group").alias("doc_id"), "group").distinct())
+    more = _links_in_groups(known, placed.join(groups, "doc_id"), words, percent)
+    components = connected_components(components.toDF("a", "b").unionByName(stored(more, "more-links")))
     joined = described.select("doc_id", "n_shingles").join(components, F.col("doc_id") == F.col("node"), "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
