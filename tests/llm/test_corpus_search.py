@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from vantage.llm.components import connected_components
 from vantage.llm.decontamination import find_leaked_items
 from vantage.llm.jaccard_join import similar_components
 from vantage.llm.line_dedup import remove_repeated_lines
+from vantage.llm.set_links import common_counts
 
 
 def prose(seed, n):
@@ -103,3 +106,35 @@ def test_long_passages_of_short_lines_are_removed(docs_of):
     poem = "".join(f"{a[:4]} {b[:4]} {c[:4]}\n" for a, b, c in zip(words, words, words, strict=True))
     rows = remove_repeated_lines(docs_of("One.\n" + poem, "Two.\n" + poem)).collect()
     assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {0: ("One.\n" + poem, 0), 1: ("Two.\n", 100)}
+
+
+def test_texts_just_too_different_are_not_linked_and_some_links_among_them_are_found(docs_of):
+    base, make = prose(900, 250), random.Random(9)
+    texts = []
+    for i in range(120):  # any two of these differ in more words than the limit allows
+        copy = list(base)
+        for at in make.sample(range(250), 7):
+            copy[at] = f"own{i}x{at}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(text.split()[:-1]) for text in texts[5:15]]
+    components, _ = expected_components(texts, 4, 85)
+    assert {r.doc_id: r.component_id for r in similar_components(docs_of(*texts), 4, 85).collect()} == dict(enumerate(components))
+
+
+def test_common_counts_equal_set_intersections():
+    make = np.random.default_rng(5)
+    sides = [[np.unique(make.integers(0, 30_000, make.integers(0, 9000))).astype(np.uint64) for _ in range(7)] for _ in "ab"]
+    flat = [(np.concatenate(side), np.r_[0, np.cumsum([len(x) for x in side])]) for side in sides]
+    assert common_counts(*flat).tolist() == [[len(np.intersect1d(a, b)) for b in sides[1]] for a in sides[0]]
+
+
+def test_repeated_passages_in_odd_rows(spark):
+    passage = " ".join(prose(950, 80))
+    texts = [(3, passage), (3, passage), (3, "Other. " + passage), (5, passage), (None, "é " * 40_000 + passage), (9, "x" * 500_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "7 as version", "8 as own", "9 as n_lines")
+    rows = remove_repeated_lines(docs).collect()
+    left = {i: sorted(len(r.text.split()) for r in rows if r.doc_id == i) for i in (None, 3, 5, 9)}
+    # The row without an id comes first and keeps the passage. A few words may stay at either end of later ones.
+    assert left[None][0] >= 80 and left[9] == [1] and left[5][0] <= 20 and left[3][-1] <= 21
+    assert left[3][0] == left[3][1] and {(r.version, r.own) for r in rows} == {(7, 8)}
+    assert remove_repeated_lines(docs.limit(0)).count() == 0

@@ -7,12 +7,14 @@ carriage return, with A-Z lower-cased. All hashes have 64 bits.
 from __future__ import annotations
 
 import functools
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.arange(1, 257, dtype=np.uint64)
+_EXACT_VALUES = np.arange(1, 257, dtype=np.uint64)
+_BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[65:91] += 32
 _IS_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Bytes that are hashed together; a longer word is hashed alone.
@@ -36,14 +38,37 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts: the texts' bytes, and each word's first byte, end and hash.
+
+    ``bounds`` tells where each text begins in the bytes, ``texts`` where its words do (one more each for the end).
+    """
+
+    data: np.ndarray
+    bounds: np.ndarray
+    texts: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and where each text's words begin (one more for the end)."""
+    words = located_words(texts)
+    return words.hashes, words.texts
+
+
+def located_words(texts: pa.Array, fold_case: bool = True) -> Words:
+    """All words with their places. Without ``fold_case`` A-Z differ from a-z."""
+    values = _BYTE_VALUES if fold_case else _EXACT_VALUES
     texts = texts.fill_null("").cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        none = np.zeros(0, np.int64)
+        return Words(data, bounds, np.zeros(len(bounds), np.int64), none, none, np.zeros(0, np.uint64))
 
     gap = _IS_GAP[data]
     after_gap, before_gap = np.r_[True, gap[:-1]], np.r_[gap[1:], True]
@@ -59,10 +84,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             continue
         start, end = begins[first], ends[last - 1]
         up, down = _powers(max(2 * _BLOCK, 1 << int(end - start).bit_length()))
-        sums = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUES[data[start:end]] * up[: end - start])]
+        sums = np.r_[np.uint64(0), np.cumsum(values[data[start:end]] * up[: end - start])]
         own = slice(first, last)
         hashes[own] = (sums[ends[own] - start] - sums[begins[own] - start]) * down[begins[own] - start]
-    return mixed(hashes), np.searchsorted(begins, bounds)
+    return Words(data, bounds, np.searchsorted(begins, bounds), begins, ends, mixed(hashes))
 
 
 def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
