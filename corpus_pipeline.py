@@ -1,6 +1,8 @@
 """From raw documents to sharded training data: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage takes all documents that the one before it kept, and its result is stored.
+Each stage takes all documents that the one before it kept, and its result is stored. All but
+the last return the columns they were given. A row without ``doc_id`` is known by its text, and
+rows with one ``doc_id`` are judged as one document. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,34 +20,52 @@ from vantage.llm.tables import stored
 from vantage.sources import read_table
 
 
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, text``; without a ``doc_id`` of its own, a row gets one above all others, made from its text."""
+    from_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), from_text).alias("doc_id"), "text")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. A NULL or empty text doesn't."""
     return docs.filter(quality_report(F.col("text"))["kept"])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the lowest id of each group of similar ones (five words, 80 %)."""
-    others = similar_components(docs, words=5, percent=80).filter("doc_id != component_id").select("doc_id")
-    return docs.join(stored(others, "similar-documents"), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the lowest id of each group of similar ones (five words, 80 %).
+
+    Of repeated rows with the same ``doc_id`` and text, one stays. Texts without words are similar to nothing.
+    """
+    rows = _with_ids(docs)
+    found = similar_components(rows.select("doc_id", "text"), words=5, percent=80).groupBy("doc_id")
+    found = stored(found.agg(F.min("component_id").alias("first"), F.count("*").alias("n")), "similar-documents")
+    kept = rows.join(found.filter("doc_id != first").select("doc_id"), "doc_id", "left_anti")
+    repeated = found.filter("doc_id = first and n > 1").select("doc_id")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.select("row.*")
 
 
 def drop_leaked_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without benchmark items."""
-    leaks = find_leaked_items(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaked-documents"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without benchmark items. A NULL or empty text has none."""
+    rows = _with_ids(docs)
+    leaks = find_leaked_items(rows.select("doc_id", "text"), read_table(spark, root, "benchmark"))
+    leaks = stored(leaks.select("doc_id").distinct(), "leaked-documents")
+    return rows.join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents sampled for the target mixture of sources, languages and topics.
 
-    ``copies`` says how often training should read a document.
+    ``copies`` says how often training should read a document. NULL as a source or language is one of its own.
     """
     mixed = mix_documents(docs, MIX_TARGETS, size=MIX_SIZE).filter("mix.sampled")
     return mixed.withColumn("copies", F.col("mix.copies")).drop("mix")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with their shard among 40 and their slot in it."""
+    """The documents with their shard among 40 and their slot in it. Rows with one ``doc_id`` share a shard."""
     return assign_shards(docs, even_tree(regions=4, racks=2, shards=5))
 
 

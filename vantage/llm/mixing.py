@@ -17,11 +17,20 @@ from pyspark.sql import functions as F
 
 from vantage.llm.tables import stored
 
-#: The first topic of which a lower-cased text contains a term; else "general".
+#: The first topic of which a lower-cased text contains a term; else "general". English, French, German, Spanish.
 TOPIC_TERMS = {
-    "legal": ("license", "copyright", "warranty", "hereby"),
-    "technical": ("http", "function", "install", "server"),
-    "commerce": ("price", "discount", "shipping", "order now"),
+    "legal": (
+        "license", "copyright", "warranty", "hereby", "licence", "droits d'auteur", "par la présente",
+        "lizenz", "urheberrecht", "gewährleistung", "hiermit", "licencia", "derechos de autor", "por la presente",
+    ),
+    "technical": (
+        "http", "function", "install", "server", "logiciel", "serveur", "fonction", "software", "funktion",
+        "datenbank", "servidor", "función", "instalar",
+    ),
+    "commerce": (
+        "price", "discount", "shipping", "order now", "livraison", "remise", "commandez", "rabatt", "versandkosten",
+        "jetzt bestellen", "precio", "descuento", "envío gratis",
+    ),
 }
 
 #: A marginal's targets: shares by value (others get none), or the power to which the actual shares are raised (1: as they are).
@@ -74,7 +83,9 @@ def rake(cells: DataFrame, targets: Targets, sweeps: int = 200, tolerance: float
     return fitted.select(*cells.columns, share.alias("share"))
 
 
-def mix_documents(docs: DataFrame, targets: Targets, seed: int = 0, size: float | None = None) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, targets: Targets, seed: int = 0, size: float | None = None, topic: Column | None = None
+) -> DataFrame:
     """``docs`` with a struct column ``mix``: source, lang, topic, tokens, weight, probability, sampled, copies.
 
     ``size`` is the expected size of the sample as a share of the tokens in ``docs``. ``copies`` says
@@ -85,24 +96,28 @@ def mix_documents(docs: DataFrame, targets: Targets, seed: int = 0, size: float
     Tokens are estimated as a quarter of the text's bytes, at least 1. ``source`` and
     ``lang`` are those of the document, NULL counting as empty. How often a document is sampled
     depends on its ``doc_id`` and ``seed`` alone, given its weight; expected tokens of the
-    sample have the target shares. A column named ``mix`` is replaced.
+    sample have the target shares. ``topic`` is a column of ``docs``, such as a classifier's
+    result; without one, topics are told by ``TOPIC_TERMS``. A column named ``mix`` is replaced.
     """
     known = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
     tokens = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4), F.lit(1)).cast("long")
     parts = {"source": known("source"), "lang": known("lang"), "topic": topic_of(F.coalesce("text", F.lit("")))}
+    if topic is not None:
+        parts["topic"] = F.coalesce(topic.cast("string"), F.lit(""))
     cells = docs.select(*[c.alias(n) for n, c in parts.items()], tokens.alias("tokens"))
     cells = stored(cells.groupBy(*parts).agg(F.sum("tokens").alias("tokens")), "mixture-tokens")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     raked = rake(cells, {name: targets[name] for name in reversed(parts)})
     rates = raked.select(*parts, (F.col("share") * F.lit(float(total)) / F.col("tokens")).alias("weight"))
-    marked = docs.drop("mix").withColumn("_own", F.struct(*[c.alias(n) for n, c in parts.items()], tokens.alias("tokens")))
-    keys = [F.col(f"_own.{n}") == rates[n] for n in parts]
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) * F.lit(2.0**-53)
+    own = F.struct(*[c.alias(n) for n, c in parts.items()], tokens.alias("tokens"))
+    marked = docs.select(F.struct("*").alias("row"), own.alias("own"))
+    keys = [F.col(f"own.{n}") == rates[n] for n in parts]
+    draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(seed)), 11) * F.lit(2.0**-53)
     if size is None:
         size = 1 / max(rates.agg(F.max("weight")).first()[0] or 0.0, 1e-300)
     expected = rates["weight"] * F.lit(float(size))
     copies = F.floor(expected) + (draw < expected - F.floor(expected)).cast("long")
     probability = F.least(expected, F.lit(1.0)).alias("probability")
-    mix = F.struct("_own.*", rates["weight"], probability, (copies > 0).alias("sampled"), copies.alias("copies"))
-    columns = [marked[c] for c in docs.columns if c != "mix"]
+    mix = F.struct("own.*", rates["weight"], probability, (copies > 0).alias("sampled"), copies.alias("copies"))
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "mix"]
     return marked.join(rates, keys).select(*columns, mix.alias("mix"))

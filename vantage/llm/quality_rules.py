@@ -24,7 +24,11 @@ STOP_WORDS = (
     "als auf aus bei das dem den der die ein eine er für im ist mit nicht sich sie und von war wie zu "
     "al como con del el es lo los las más no para por sin su sus una y"
 ).split()
-_STOP_WORDS_AS_WRITTEN = STOP_WORDS + [w.capitalize() for w in STOP_WORDS]
+_STOP_WORDS_AS_WRITTEN = [form for w in STOP_WORDS for form in (w, w.capitalize(), w.upper())]
+
+#: Letters that these four languages don't use. A text with such a share of them is in another one, whose stop words aren't known.
+_OTHER_LETTERS = r"[\p{L}&&[^A-Za-zªµºÀ-ÖØ-öø-ÿŒœŸẞ]]"
+MAX_OTHER_LETTERS = 0.01
 
 #: Rule, measure, lowest and highest value that passes (None: no limit).
 THRESHOLDS = (
@@ -105,6 +109,7 @@ def _counts(text: Column) -> Column:
             n_lines.alias("lines"),
             _repeated_words(words).alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: w.isin(_STOP_WORDS_AS_WRITTEN))).alias("n_stop_words"),
+            F.regexp_count(text, F.lit(_OTHER_LETTERS)).alias("n_other_letters"),
         )
 
     return _bind(F.split(spaced, " "), of_pieces)
@@ -115,7 +120,9 @@ def _verdict(c: Column) -> Column:
     measures = {
         "mean_word_chars": F.try_divide(c["word_chars"], c["n_words"]),
         "symbols_per_word": F.try_divide(c["n_symbols"], c["n_words"]),
-        "stop_word_share": F.try_divide(c["n_stop_words"], c["n_words"]),
+        "stop_word_share": F.when(c["n_other_letters"] > MAX_OTHER_LETTERS * c["word_chars"], F.lit(1.0)).otherwise(
+            F.try_divide(c["n_stop_words"], c["n_words"])
+        ),
         "dup_line_share": F.try_divide(c["lines"]["dup"], c["lines"]["n"]),
     }
     checks = []

@@ -64,11 +64,13 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id", blocks:
     each block, a table of shards x blocks rows, gives each block its first slot. Columns
     named ``shard`` or ``slot`` are replaced.
     """
-    placed = docs.withColumns({"shard": shard_of(F.col(key), tree), "_block": F.pmod(F.hash(key), F.lit(blocks))})
-    sizes = placed.groupBy("shard", "_block").agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("shard").orderBy("_block")) - F.col("_rows")
-    first = sizes.select("shard", "_block", before.alias("_first"))
-    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(key))
-    numbered = placed.withColumn("_within", within).join(F.broadcast(first), ["shard", "_block"])
-    slot = (F.col("_first") + F.col("_within") - 1).cast("long").alias("slot")
-    return numbered.select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", slot)
+    place = {"key": F.col(key), "shard": shard_of(F.col(key), tree), "block": F.pmod(F.hash(key), F.lit(blocks))}
+    placed = docs.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in place.items()])
+    sizes = placed.groupBy("shard", "block").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("block")) - F.col("rows")
+    first = sizes.select("shard", "block", before.alias("first"))
+    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("key"))
+    numbered = placed.withColumn("within", within).join(F.broadcast(first), ["shard", "block"])
+    slot = (F.col("first") + F.col("within") - 1).cast("long").alias("slot")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return numbered.select(*kept, "shard", slot)
