@@ -16,6 +16,7 @@ _SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+MIN_STOP_WORDS = 0.02
 
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -34,7 +35,7 @@ MAX_OTHER_LETTERS = 0.01
 THRESHOLDS = (
     ("word_length", "mean_word_chars", 2.0, 20.0),
     ("symbols", "symbols_per_word", None, 0.25),
-    ("stop_words", "stop_word_share", 0.02, None),
+    ("stop_words", "stop_word_share", MIN_STOP_WORDS, None),
     ("repeated_lines", "dup_line_share", None, 0.5),
 )
 
@@ -95,6 +96,11 @@ def _counts(text: Column) -> Column:
     def of_pieces(pieces: Column) -> Column:
         return _bind(F.array_remove(pieces, ""), lambda words: of_words(words, F.size(pieces) - 1))
 
+    def other_letters(n_stop_words: Column, words: Column) -> Column:
+        """Counted only where stop words are too few, as most texts have enough."""
+        few = n_stop_words < MIN_STOP_WORDS * F.size(words)
+        return F.when(few, F.regexp_count(text, F.lit(_OTHER_LETTERS))).otherwise(F.lit(0))
+
     def of_words(words: Column, n_gaps: Column) -> Column:
         n_lines = _bind(
             lines,
@@ -108,8 +114,10 @@ def _counts(text: Column) -> Column:
             (F.size(F.split(text, _SYMBOLS)) - 1).cast("long").alias("n_symbols"),
             n_lines.alias("lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: w.isin(_STOP_WORDS_AS_WRITTEN))).alias("n_stop_words"),
-            F.regexp_count(text, F.lit(_OTHER_LETTERS)).alias("n_other_letters"),
+            _bind(
+                F.size(F.filter(words, lambda w: w.isin(_STOP_WORDS_AS_WRITTEN))),
+                lambda n: F.struct(n.alias("n"), other_letters(n, words).alias("other_letters")),
+            ).alias("stop_words"),
         )
 
     return _bind(F.split(spaced, " "), of_pieces)
@@ -120,8 +128,8 @@ def _verdict(c: Column) -> Column:
     measures = {
         "mean_word_chars": F.try_divide(c["word_chars"], c["n_words"]),
         "symbols_per_word": F.try_divide(c["n_symbols"], c["n_words"]),
-        "stop_word_share": F.when(c["n_other_letters"] > MAX_OTHER_LETTERS * c["word_chars"], F.lit(1.0)).otherwise(
-            F.try_divide(c["n_stop_words"], c["n_words"])
+        "stop_word_share": F.when(c["stop_words"]["other_letters"] > MAX_OTHER_LETTERS * c["word_chars"], F.lit(1.0)).otherwise(
+            F.try_divide(c["stop_words"]["n"], c["n_words"])
         ),
         "dup_line_share": F.try_divide(c["lines"]["dup"], c["lines"]["n"]),
     }
