@@ -307,7 +307,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )
 
-    templates = stored(template_places(node_statistics(pages)), "site-templates")
+    statistics = stored(node_statistics(pages), "page-nodes")
+    templates = stored(template_places(statistics), "site-templates")
     joined = _join_templates(_with_host(pages), templates).select("page_id", "url", "html", "places")
     page_id = pages.schema["page_id"].dataType.simpleString()
     return joined.mapInArrow(extract, f"page_id {page_id}, url string, text string")
