@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from vantage.llm import jaccard_join
 from vantage.llm.components import connected_components
 from vantage.llm.decontamination import find_leaked_items
 from vantage.llm.jaccard_join import similar_components
@@ -57,6 +58,33 @@ def test_components_match_all_pairs(docs_of):
     }
 
 
+def test_copies_add_nothing_to_the_search(docs_of, monkeypatch):
+    rows = {}
+
+    def counted(df, label, stored=jaccard_join.stored):
+        found = stored(df, label)
+        rows.setdefault(label, []).append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    # Made-up texts: ten pairs that differ in a last word.
+    texts = [" ".join(prose(i, 100)) + end for i in range(10) for end in ("", " end")]
+    for copies in (1, 4):
+        found = {r.doc_id: r.component_id for r in similar_components(docs_of(*texts * copies)).collect()}
+        assert found == {i: i % 20 // 2 * 2 for i in range(20 * copies)}
+    assert rows["shared-signatures"][0] == rows["shared-signatures"][1] > 0
+
+
+def test_long_texts_leave_out_few_signatures_and_only_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FREQUENT", 2)
+    # Signatures 0 to 9 have three documents each, of which one is short; 10 has two.
+    rows = [(s, d, size) for s in range(10) for d, size in ((1, 5000), (2, 5000), (3, 20))] + [(10, 1, 5000), (10, 2, 5000)]
+    kept = jaccard_join._without_frequent(spark.createDataFrame(rows, "signature long, doc_id long, n_shingles long"), 80)
+    kept = {(r.signature, r.doc_id) for r in kept.collect()}
+    left_out = jaccard_join.LEFT_OUT_SIGNATURES
+    assert kept == {(s, 3) for s in range(10)} | {(s, d) for s in range(left_out, 11) for d in (1, 2)}
+
+
 def test_no_documents_have_no_components(docs_of):
     assert similar_components(docs_of("a").filter("doc_id < 0")).count() == 0
 

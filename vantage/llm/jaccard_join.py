@@ -16,6 +16,10 @@ for those that may be similar by size and parities, and name one partner for eac
 together by these is a group to search: its texts are dealt into parts, any two parts that hold
 different components meet in one task, and only links are returned. A similarity is always
 computed from the whole texts. Copies count as one document from the start.
+
+Common phrases make some signatures frequent, and looking through their documents takes time by
+the square of their number. Long texts that are similar share many signatures, so each may leave
+out a few frequent ones there.
 """
 
 from __future__ import annotations
@@ -46,6 +50,8 @@ PART_ROWS = 256
 
 #: Documents of one signature that are looked through together.
 SIGNATURE_ROWS = 2048
+#: A long text leaves out its most frequent signatures, up to so many, if each has more documents than this.
+LEFT_OUT_SIGNATURES, FREQUENT = 4, 500
 #: Shingles and texts in each of the two parts that are compared in one task, about.
 PART_SHINGLES, PART_TEXTS = 400_000, 1000
 
@@ -114,8 +120,8 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Of each text: the size of its shingle set, a 128-bit hash of the set, and 512 parities.
+def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Of each text: the size of its shingle set, a 128-bit hash of the set, 512 parities, and its signatures.
 
     A parity tells whether the number of shingles in one of 512 parts is odd. Sets differ in
     at least as many shingles as they do in parities. Those of a large set come from a sample
@@ -144,19 +150,15 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             for k in range(len(_PARITY)):
                 parities.append(per_text(np.bitwise_xor, np.where(part >> np.uint64(6) == k, own, np.uint64(0))))
         keys = [per_text(np.add, mixed(hashes, seed)) for seed in (105, 106)]
+        found, sets = signatures(hashes, offsets, percent)
+        ends = np.r_[0, np.cumsum(np.bincount(sets, minlength=len(sizes)))].astype(np.int32)
+        own = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[np.argsort(sets, kind="stable")].view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *keys, pa.array(sizes), pa.array(halvings.astype(np.int64)), *parities],
-            names=["doc_id", "set_key", "set_key2", *_FACTS],
+            [batch["doc_id"], *keys, pa.array(sizes), pa.array(halvings.astype(np.int64)), *parities, own],
+            names=["doc_id", "set_key", "set_key2", *_FACTS, "signatures"],
         )
 
 
-def _emit_signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches, "text", BATCH_BYTES):
-        found, sets = signatures(*distinct_hashes(*shingle_hashes(batch["text"], words)), percent)
-        ids = batch["doc_id"].take(pa.array(sets))
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), ids], names=["signature", "doc_id"])
-
-
 def _is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two ascending arrays of distinct hashes have the wanted similarity."""
     if not len(a) or not len(b):
@@ -229,7 +231,7 @@ def _may_be_similar(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _find_near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """For rows in order of ``signature, i, j``: pairs that connect all documents with a possible link between components."""
+    """For rows in order of ``signature, i, j, n_shingles``: pairs that connect all documents with a possible link between components."""
     key, rest = ["signature", "i", "j"], None
     for batch in itertools.chain(batches, [None]):
         rows = [b for b in (rest, batch) if b is not None and b.num_rows]
@@ -245,20 +247,34 @@ def _find_near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         group = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(keys)]))[:end]
         component, ids = table["component"].to_numpy()[:end], table["doc_id"].to_numpy()[:end]
         facts = np.column_stack([table[c].to_numpy()[:end] for c in _FACTS])
-        forest = Forest(end)
+        forest, size = Forest(end), facts[:, 0]
+        within = np.arange(end)  # rows whose later ones in the group aren't yet too large for them
         for step in range(1, end):
-            a = np.flatnonzero(group[step:] == group[:-step])
-            if not len(a):
+            within = within[: np.searchsorted(within, end - step)]
+            within = within[(group[within] == group[within + step]) & (100 * size[within] >= percent * size[within + step])]
+            if not len(within):
                 break
-            a = a[component[a] != component[a + step]]
-            sizes = facts[a, 0], facts[a + step, 0]
-            a = a[100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)]
+            a = within[component[within] != component[within + step]]
             a = a[_may_be_similar(facts[a], facts[a + step], percent)]
             forest.join(a, a + step)
         joined = forest.root != np.arange(end)
         yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[forest.root[joined]])], names=["a", "b"])
 
 
+def _without_frequent(members: DataFrame, percent: int) -> DataFrame:
+    """The rows ``signature, doc_id, n_shingles`` without the most frequent signatures of long texts.
+
+    A pair loses at most ``LEFT_OUT_SIGNATURES`` of those it shares. Shorter texts may share only one and keep all.
+    """
+    lows, groups, used, _ = size_bands(percent)
+    long_from = int(lows[np.argmax(groups > used)])
+    counts = members.groupBy("signature").agg(F.count("*").alias("n"))
+    most_frequent = Window.partitionBy("doc_id").orderBy(F.desc("n"), "signature")
+    ranked = members.join(counts, "signature").withColumn("rank", F.row_number().over(most_frequent))
+    left_out = (F.col("n") > FREQUENT) & (F.col("rank") <= LEFT_OUT_SIGNATURES) & (F.col("n_shingles") >= long_from)
+    return ranked.filter(~left_out).select("signature", "doc_id")
+
+
 def _near_sets(members: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` that connect all documents which share a signature and may be similar.
 
@@ -271,7 +287,7 @@ def _near_sets(members: DataFrame, placed: DataFrame, percent: int) -> DataFrame
     meeting = F.transform(others, lambda q: F.struct(F.least(part, q).alias("i"), F.greatest(part, q).alias("j")))
     dealt = members.join(parts, "signature").select("signature", "doc_id", F.inline(meeting))
     rows = dealt.join(placed.select("doc_id", "component", *_FACTS), "doc_id")
-    rows = rows.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
+    rows = rows.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j", "n_shingles")
     return stored(rows.mapInArrow(functools.partial(_find_near, percent=percent), "a bigint, b bigint").distinct(), "near-sets")
 
 
@@ -332,18 +348,19 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.filter(F.col("doc_id").isNotNull())
-    columns = ["doc_id", "set_key", "set_key2", *_FACTS]
-    describe = functools.partial(_describe, words=words)
-    described = stored(docs.mapInArrow(describe, ", ".join(f"{c} bigint" for c in columns)), "shingle-sets")
+    columns = ", ".join(f"{c} bigint" for c in ["doc_id", "set_key", "set_key2", *_FACTS])
+    describe = functools.partial(_describe, words=words, percent=percent)
+    described = stored(docs.mapInArrow(describe, f"{columns}, signatures array<bigint>"), "shingle-sets")
 
-    # Documents with equal sets are one: the first of them.
+    # Documents with equal sets are one: the first of them. Only it has signatures and takes part in the search.
     key = ["n_shingles", "set_key", "set_key2"]
     filled = described.filter("n_shingles > 0 and doc_id is not null")
-    firsts = filled.groupBy(*key).agg(F.min("doc_id").alias("first"))
-    facts = stored(filled.join(firsts, key).select("doc_id", "first", *_FACTS), "shingle-facts")
+    firsts = stored(filled.groupBy(*key).agg(F.min("doc_id").alias("first")), "first-documents")
+    same_sets = filled.select("doc_id", *key).join(firsts, key).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a != b")
+    own = filled.join(firsts.withColumnRenamed("first", "doc_id"), [*key, "doc_id"], "left_semi")
+    facts = stored(own.select("doc_id", *_FACTS), "shingle-facts")
+    emitted = own.select(F.explode("signatures").alias("signature"), "doc_id")
 
-    emit = functools.partial(_emit_signatures, words=words, percent=percent)
-    emitted = known.mapInArrow(emit, "signature bigint, doc_id bigint")
     order = F.shiftrightunsigned("signature", 24)  # another order of documents for each signature
     alike = Window.partitionBy("signature")
     lowest = F.min(F.col("doc_id").bitwiseXOR(order)).over(alike)
@@ -352,10 +369,9 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     with_heads = shared.select("doc_id", "head").distinct()
     with_heads = with_heads.join(facts.alias("x"), "doc_id").join(facts.alias("y"), F.col("head") == F.col("y.doc_id"))
-    a, b = F.col("x.first"), F.col("y.first")
+    a, b = F.col("x.doc_id"), F.col("y.doc_id")
     one_each = with_heads.filter((a != b) & _plausible(percent)).groupBy(F.greatest(a, b).alias("b")).agg(F.min(F.least(a, b)).alias("a"))
     one_each = stored(one_each.select("a", "b"), "head-pairs")
-    same_sets = facts.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a != b")
     links = _verified(known, one_each, words, percent).unionByName(same_sets)
     components = stored(connected_components(links), "first-components")
 
@@ -364,13 +380,11 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     placed = facts.join(components, F.col("doc_id") == F.col("node"), "left").select(facts["*"], component)
     placed = stored(placed, "placed-sets")
     heads = placed.select(F.col("doc_id").alias("head"), F.col("component").alias("head_component"))
-    own_set = placed.select("doc_id", "first", "component")
-    judged = shared.join(own_set, "doc_id").join(heads, "head")
+    judged = shared.join(placed.select("doc_id", "component"), "doc_id").join(heads, "head")
     is_open = judged.filter("component != head_component").select("signature").distinct()
     members = shared.select("signature", "doc_id").unionByName(shared.select("signature", F.col("head").alias("doc_id")))
-    # Copies stand for nothing new here: each set takes part once per signature, as its first document.
-    members = members.join(is_open, "signature", "left_semi").join(own_set, "doc_id").select("signature", "first").distinct()
-    members = stored(members.withColumnRenamed("first", "doc_id"), "open-signatures")
+    members = members.join(is_open, "signature", "left_semi").join(placed.select("doc_id", "n_shingles"), "doc_id").distinct()
+    members = stored(_without_frequent(stored(members, "open-signatures"), percent), "searched-signatures")
     groups = connected_components(_near_sets(members, placed, percent)).toDF("doc_id", "group")
     groups = groups.unionByName(groups.select(F.col("group").alias("doc_id"), "group").distinct())
     more = _links_in_groups(known, placed.join(groups, "doc_id"), words, percent)
