@@ -63,6 +63,17 @@ def test_sale_register_quarantine(spark):
     assert sum("more than once" in r for r in reasons) == 2
 
 
+def test_the_check_for_repeated_keys_does_not_shuffle_the_rows(spark):
+    # Made-up lines for the test.
+    feed, folder = _csv(["id,name", "1,a", "2,b", "2,c", "3,d"]), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = StructType.fromDDL("id bigint, name string")
+    result = read_csv_typed(spark, feed, schema, unique=["id"], parsed_path=f"{folder}/parsed")
+    assert sorted(r.id for r in result.rows.collect()) == [1, 3]
+    assert sorted(r.line for r in result.quarantine.collect()) == ["2,b", "2,c"]
+    for rows in (result.rows, result.quarantine):
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_days_without_place_or_date_are_quarantined_with_their_line(spark):
     # Made-up feed lines for the test.
     schema = "location string, date date, new_cases bigint"

@@ -89,8 +89,8 @@ def read_csv_typed(
     ``multiline`` allows line breaks inside quoted text, at the cost of one
     task per file; the line is then kept only for rows that do not parse.
 
-    With ``parsed_path`` the files are parsed once, and the parsed rows stored there; else they
-    are parsed again for each use of the result.
+    With ``parsed_path`` the files are parsed once, and the parsed rows stored there (repeated keys
+    beside them); else they are parsed again for each use of the result.
     """
     flags = set(flag_columns)
     raw_schema = T.StructType(
@@ -137,6 +137,10 @@ def read_csv_typed(
             .filter(F.col("count") > 1)
             .select(*keys, F.lit(True).alias("_repeated"))
         )
+        if parsed_path:
+            # Spark then knows how few these are before it plans the join, and needn't shuffle all rows for it.
+            repeated.write.parquet(f"{parsed_path}-repeated")
+            repeated = spark.read.schema(repeated.schema).parquet(f"{parsed_path}-repeated")
         checked = checked.join(repeated, on=keys, how="left").withColumn(
             "_reason",
             F.coalesce(
