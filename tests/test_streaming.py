@@ -184,6 +184,25 @@ def test_a_small_correction_rewrites_only_its_own_bucket(spark, odd_root, monkey
     assert_rows_equal(rows_of(store.read()), rows_of(housing_plan.clean(changed)))
 
 
+def test_sales_that_stay_as_they_are_are_rewritten_without_a_shuffle(spark, odd_root, monkeypatch):
+    sales = read_table(spark, odd_root, "housing_sales").dropDuplicates(["UniqueID"])
+    store = housing_streams.IncrementalClean(spark, f"{_work()}/register", buckets=4)
+    store.merge(sales)
+    write, in_place = store.store.write, []
+
+    def watched(rows, in_place_rows=None, **kwargs):
+        in_place.append(kwargs.get("in_place", in_place_rows))
+        return write(rows, in_place[-1])
+
+    monkeypatch.setattr(store.store, "write", watched)
+    corrected = sales.filter("UniqueID % 10 = 1").withColumn("SalePrice", F.lit(1000).cast("long"))
+    store.merge(corrected)
+    assert len(in_place) == 2  # the raw sales and the clean ones
+    for rows in in_place:
+        assert rows.count() > sales.count() / 2
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stream_stopped_in_mid_batch_resumes_without_loss(spark, odd_root, monkeypatch):
     sales = read_table(spark, odd_root, "housing_sales")
     work = _work()

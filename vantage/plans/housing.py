@@ -120,19 +120,17 @@ def deduplicate(sales: DataFrame) -> DataFrame:
 
 
 def clean(sales: DataFrame, drop: Sequence[str] = REPLACED_COLUMNS) -> DataFrame:
-    """The whole cleaning: fill, split both addresses, label the flag, deduplicate, drop.
+    """The whole cleaning: fill, deduplicate, split both addresses, label the flag, drop.
 
     Order matters: the fill changes a column of the sale key, so a sale can
     become a repeat only after it, and the split reads the filled address.
     """
-    return (
-        sales.transform(fill_address)
-        .transform(split_property_address)
-        .transform(split_owner_address)
-        .transform(label_vacant)
-        .transform(deduplicate)
-        .drop(*drop)
-    )
+    return sales.transform(fill_address).transform(deduplicate).transform(split_and_label, drop)
+
+
+def split_and_label(sales: DataFrame, drop: Sequence[str] = REPLACED_COLUMNS) -> DataFrame:
+    """The steps of :func:`clean` that look at one sale alone: split both addresses, label the flag, drop."""
+    return sales.transform(split_property_address).transform(split_owner_address).transform(label_vacant).drop(*drop)
 
 
 def owner_split_differences(sales: DataFrame) -> DataFrame:

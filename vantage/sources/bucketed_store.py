@@ -54,11 +54,17 @@ class BucketedStore:
         paths = [path for b, path in sorted(self.paths(table).items()) if buckets is None or b in buckets]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, rows: DataFrame) -> tuple[DataFrame, dict[int, str]]:
-        """Stores rows in fresh buckets that no reader sees yet; returns them and their folders."""
+    def write(self, rows: DataFrame, in_place: DataFrame | None = None) -> tuple[DataFrame, dict[int, str]]:
+        """Stores rows in fresh buckets that no reader sees yet; returns them and their folders.
+
+        ``in_place`` are further rows, still in the tasks that read them from this store. Each of
+        these tasks holds few buckets, so they are written without a shuffle.
+        """
         folder = f"{self.location}/buckets-{uuid.uuid4().hex}"
         # Rebalancing gathers a bucket's rows in few files and splits buckets that are very large.
         dealt = rows.withColumn(BUCKET, self.bucket()).hint("rebalance", BUCKET)
+        if in_place is not None:
+            dealt = dealt.unionByName(in_place.withColumn(BUCKET, self.bucket()))
         dealt.write.partitionBy(BUCKET).parquet(folder)
         stored = self.spark.read.schema(StructType([*rows.schema.fields]).add(BUCKET, "integer")).parquet(folder)
         filled = [r[0] for r in stored.select(BUCKET).distinct().collect()]

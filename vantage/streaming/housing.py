@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from vantage.plans import housing as plan
 from vantage.schemas import HOUSING_SALES
+from vantage.session import new_work_dir
 from vantage.sources.bucketed_store import BucketedStore
 from vantage.streaming import changelog
 
+#: Lists of up to so many numbers are sent to every task (about 100 MB).
+BROADCAST_ROWS = 3_000_000
+
 # ------------------------------------------------------------ streaming deduplication
 
 
@@ -65,16 +69,47 @@ class IncrementalClean:
         ``withdrawn`` needs only the column UniqueID, and unknown ones have no effect. A sale that is
         both withdrawn and in ``sales`` stays.
         """
-        incoming = sales.select(*HOUSING_SALES.fieldNames()).dropDuplicates(["UniqueID"])
+        incoming = sales.select(*HOUSING_SALES.fieldNames())
+        if not incoming.groupBy("UniqueID").count().filter("count > 1").isEmpty():
+            incoming = incoming.dropDuplicates(["UniqueID"])
         ids = incoming.select("UniqueID")
         if withdrawn is not None:
             ids = ids.union(withdrawn.select("UniqueID")).distinct()
         bucket = self.store.bucket().alias("bucket")
-        replaced = self.store.read("raw", HOUSING_SALES).join(ids, "UniqueID", "left_semi")
-        touched = [r[0] for r in replaced.select(bucket).union(incoming.select(bucket)).distinct().collect()]
+        replaced = self.store.read("raw", HOUSING_SALES).select("UniqueID", bucket).join(ids, "UniqueID", "left_semi")
+        replaced, few = self._listed(replaced)
+        touched = [r[0] for r in replaced.select("bucket").union(incoming.select(bucket)).distinct().collect()]
         if touched:
-            kept = self.store.read("raw", HOUSING_SALES, touched).join(ids, "UniqueID", "left_anti")
-            raw, raw_paths = self.store.write(kept.unionByName(incoming))
-            _, clean_paths = self.store.write(plan.clean(raw))
-            self.store.commit({"raw": raw_paths, "clean": clean_paths}, touched)
+            kept = self.store.read("raw", HOUSING_SALES, touched)
+            if few:
+                kept = kept.join(F.broadcast(replaced.select("UniqueID")), "UniqueID", "left_anti")
+                raw, raw_paths = self.store.write(incoming, in_place=kept)
+            else:
+                raw, raw_paths = self.store.write(incoming.unionByName(kept.join(replaced, "UniqueID", "left_anti")))
+            self.store.commit({"raw": raw_paths, "clean": self._write_clean(raw)}, touched)
         return self.read()
+
+    def _listed(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """The rows, stored in the work folder, and whether they are few enough to be sent to every task."""
+        path = new_work_dir(self.store.spark, "register-list")
+        rows.write.parquet(path)
+        listed = self.store.spark.read.schema(rows.schema).parquet(path)
+        return listed, listed.count() <= BROADCAST_ROWS
+
+    def _write_clean(self, raw: DataFrame) -> dict[int, str]:
+        """Stores the clean of whole buckets.
+
+        Most sales have an address and no repeat. These are told by a hash of the sale key, and
+        stay in the tasks that read them; only the others are shuffled.
+        """
+        gap = F.col("PropertyAddress").isNull() & F.col("ParcelID").isNotNull()
+        hashed = lambda sales: sales.withColumn("sale", F.xxhash64(*plan.SALE_KEY))
+        filled = hashed(plan.fill_address(raw.withColumn("gap", gap)))
+        repeated, few = self._listed(filled.groupBy("sale").count().filter("count > 1").select("sale"))
+        if not few:
+            return self.store.write(plan.clean(raw))[1]
+        repeated = F.broadcast(repeated)
+        single = hashed(raw.filter(~gap)).join(repeated, "sale", "left_anti").drop("sale")
+        others = filled.join(repeated.withColumn("repeated", F.lit(True)), "sale", "left").filter("gap or repeated")
+        others = plan.deduplicate(others.select(*HOUSING_SALES.fieldNames()))
+        return self.store.write(plan.split_and_label(others), in_place=plan.split_and_label(single))[1]
