@@ -203,6 +203,17 @@ def test_sales_that_stay_as_they_are_are_rewritten_without_a_shuffle(spark, odd_
         assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_changes_too_many_to_send_to_every_task_give_the_same_register(spark, odd_root, monkeypatch):
+    monkeypatch.setattr(housing_streams, "BROADCAST_ROWS", -1)
+    sales = read_table(spark, odd_root, "housing_sales")
+    store = housing_streams.IncrementalClean(spark, f"{_work()}/register", buckets=4)
+    store.merge(sales)
+    ends_in = lambda digit: F.col("UniqueID") % 10 == digit
+    found = store.merge(sales.filter(ends_in(1)).withColumn("SalePrice", F.lit(7).cast("long")), sales.filter(ends_in(0)))
+    price = F.when(ends_in(1), 7).otherwise(F.col("SalePrice")).cast("long")
+    assert_rows_equal(rows_of(found), rows_of(housing_plan.clean(sales.filter(~ends_in(0)).withColumn("SalePrice", price))))
+
+
 def test_a_stream_stopped_in_mid_batch_resumes_without_loss(spark, odd_root, monkeypatch):
     sales = read_table(spark, odd_root, "housing_sales")
     work = _work()
