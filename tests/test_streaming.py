@@ -110,6 +110,24 @@ def test_dedup_stream_keeps_the_earliest_recorded_sale(spark, odd_root):
     )
 
 
+def test_dedup_stream_compares_only_sales_that_may_have_a_repeat(spark, odd_root, monkeypatch):
+    sales = read_table(spark, odd_root, "housing_sales").dropDuplicates(["UniqueID"])
+    repeats = sales.limit(20).withColumn("UniqueID", -1 - F.col("UniqueID"))
+    sales = sales.unionByName(repeats)
+    work, expected, compared = _work(), rows_of(housing_plan.deduplicate(sales)), []
+    sales.coalesce(1).write.parquet(f"{work}/source")
+    deduplicate = housing_plan.deduplicate
+
+    def watched(rows):
+        compared.append(rows.count())
+        return deduplicate(rows)
+
+    monkeypatch.setattr(housing_plan, "deduplicate", watched)
+    housing_streams.run_dedup_stream(spark, f"{work}/source", f"{work}/table", f"{work}/checkpoint")
+    assert_rows_equal(rows_of(housing_streams.read_dedup_stream(spark, f"{work}/table")), expected)
+    assert len(compared) == 2 and max(compared) < sales.count() / 2
+
+
 def test_missing_profile_stream(spark, odd_root):
     films = read_table(spark, odd_root, "movies")
     first, second = _halves(films.withColumn("__k", F.xxhash64(*films.columns)), "__k")

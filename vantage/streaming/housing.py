@@ -7,6 +7,8 @@ result for the parcels it touches.  Both jobs rework those parcels alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,38 @@ from vantage.streaming import changelog
 #: Lists of up to so many numbers are sent to every task (about 100 MB).
 BROADCAST_ROWS = 3_000_000
 
+
+def _listed(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, stored in the work folder, and whether they are few enough to be sent to every task."""
+    path = new_work_dir(rows.sparkSession, "register-list")
+    rows.write.parquet(path)
+    listed = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return listed, listed.count() <= BROADCAST_ROWS
+
+
+def _by_repeats(sales: DataFrame) -> tuple[Callable[[DataFrame, str], DataFrame], bool]:
+    """Finds the sale keys that ``sales`` holds more than once, shuffling only a hash of each key.
+
+    Returns a function that joins rows to them (``left_semi``: sales that may have a repeat,
+    ``left_anti``: those that have none), and whether they are few enough for that.
+    """
+    sale = F.xxhash64(*plan.SALE_KEY).alias("sale")
+    repeated, few = _listed(sales.select(sale).groupBy("sale").count().filter("count > 1").select("sale"))
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return rows.select("*", sale).join(F.broadcast(repeated), "sale", how).drop("sale")
+
+    return joined, few
+
+
+def _deduplicate(sales: DataFrame) -> DataFrame:
+    """The same rows as :func:`plan.deduplicate`; sales without a repeat are neither sorted nor shuffled."""
+    joined, few = _by_repeats(sales)
+    if not few:
+        return plan.deduplicate(sales)
+    return joined(sales, "left_anti").unionByName(plan.deduplicate(joined(sales, "left_semi")))
+
+
 # ------------------------------------------------------------ streaming deduplication
 
 
@@ -26,7 +60,7 @@ def run_dedup_stream(spark: SparkSession, source: str, table: str, checkpoint: s
     """Logs, per batch, the earliest-recorded row of each sale key the batch contains."""
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(plan.deduplicate(batch), batch_id, table)
+        changelog.write_batch(_deduplicate(batch), batch_id, table)
 
     stream = spark.readStream.schema(HOUSING_SALES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     return changelog.run_available(stream.writeStream.foreachBatch(keep_first), checkpoint)
@@ -34,12 +68,12 @@ def run_dedup_stream(spark: SparkSession, source: str, table: str, checkpoint: s
 
 def read_dedup_stream(spark: SparkSession, table: str) -> DataFrame:
     """The kept rows: the lowest UniqueID of each sale key over everything received."""
-    return changelog.read_current(spark, table, plan.deduplicate).select(*HOUSING_SALES.fieldNames())
+    return changelog.read_current(spark, table, _deduplicate).select(*HOUSING_SALES.fieldNames())
 
 
 def snapshot_dedup_stream(spark: SparkSession, table: str) -> int | None:
     """Stores the current kept rows so that later reads start from them."""
-    return changelog.snapshot(spark, table, plan.deduplicate)
+    return changelog.snapshot(spark, table, _deduplicate)
 
 
 # ------------------------------------------------------------ incremental clean
@@ -77,7 +111,7 @@ class IncrementalClean:
             ids = ids.union(withdrawn.select("UniqueID")).distinct()
         bucket = self.store.bucket().alias("bucket")
         replaced = self.store.read("raw", HOUSING_SALES).select("UniqueID", bucket).join(ids, "UniqueID", "left_semi")
-        replaced, few = self._listed(replaced)
+        replaced, few = _listed(replaced)
         touched = [r[0] for r in replaced.select("bucket").union(incoming.select(bucket)).distinct().collect()]
         if touched:
             kept = self.store.read("raw", HOUSING_SALES, touched)
@@ -89,13 +123,6 @@ class IncrementalClean:
             self.store.commit({"raw": raw_paths, "clean": self._write_clean(raw)}, touched)
         return self.read()
 
-    def _listed(self, rows: DataFrame) -> tuple[DataFrame, bool]:
-        """The rows, stored in the work folder, and whether they are few enough to be sent to every task."""
-        path = new_work_dir(self.store.spark, "register-list")
-        rows.write.parquet(path)
-        listed = self.store.spark.read.schema(rows.schema).parquet(path)
-        return listed, listed.count() <= BROADCAST_ROWS
-
     def _write_clean(self, raw: DataFrame) -> dict[int, str]:
         """Stores the clean of whole buckets.
 
@@ -105,7 +132,7 @@ class IncrementalClean:
         gap = F.col("PropertyAddress").isNull() & F.col("ParcelID").isNotNull()
         hashed = lambda sales: sales.withColumn("sale", F.xxhash64(*plan.SALE_KEY))
         filled = hashed(plan.fill_address(raw.withColumn("gap", gap)))
-        repeated, few = self._listed(filled.groupBy("sale").count().filter("count > 1").select("sale"))
+        repeated, few = _listed(filled.groupBy("sale").count().filter("count > 1").select("sale"))
         if not few:
             return self.store.write(plan.clean(raw))[1]
         repeated = F.broadcast(repeated)
